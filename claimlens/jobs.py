@@ -11,9 +11,11 @@ session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from claimlens import schemas
 from claimlens.operators import cleaning
-from claimlens.plans import reports
+from claimlens.plans import dimension, quality, reports, summaries
 from claimlens.sources import tables
 
 
@@ -49,3 +51,215 @@ def city_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_prescribers_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per state, fact rows with the five highest distinct claim counts (20-50 years)."""
     return reports.top_prescribers_by_state(clean_facts(spark, data_dir))
+
+
+# --- shared inputs -----------------------------------------------------------
+
+def _raw_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _claims(spark, data_dir, used_only=False)
+
+
+def _clean_with_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    claims = tables.bind_columns(
+        spark.read.parquet(tables.table_path(data_dir, "prescriber_claims")),
+        schemas.with_column(schemas.CLAIMS_USED, "service_year", schemas.INT),
+    )
+    return cleaning.clean_prescribers(claims, extra=["service_year"])
+
+
+def _clean_with_raw_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.clean_prescribers_with_raw_count(_claims(spark, data_dir))
+
+
+def _kept_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.drop_missing(_claims(spark, data_dir), ["npi", "drug_name"])
+
+
+# --- summaries ---------------------------------------------------------------
+
+def city_claim_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fact state and city as written: prescribers, claims and rows before the join."""
+    return summaries.city_claim_summary(clean_facts(spark, data_dir))
+
+
+def state_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state: prescribers, rows, claims, day supply and cost."""
+    return summaries.state_summary(clean_facts(spark, data_dir))
+
+
+def specialty_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per specialty: prescribers, claims, cost and cost per claim."""
+    return summaries.specialty_summary(clean_facts(spark, data_dir))
+
+
+def drug_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per drug name: prescribers, claims, day supply, cost and cost per day."""
+    return summaries.drug_summary(clean_facts(spark, data_dir))
+
+
+def prescriber_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per prescriber: distinct drugs and states, rows, claims and cost."""
+    return summaries.prescriber_summary(clean_facts(spark, data_dir))
+
+
+def cost_share_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's share of the national drug cost."""
+    return summaries.cost_share_by_state(cleaning.clean_rows_without_imputation(_claims(spark, data_dir)))
+
+
+def claims_by_year_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state, total claims of each service year 2019-2023 side by side."""
+    return summaries.claims_by_year_pivot(_clean_with_year(spark, data_dir))
+
+
+def state_city_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims and prescribers by state and city with state subtotals and a grand total."""
+    return summaries.state_city_rollup(clean_facts(spark, data_dir))
+
+
+def year_over_year_state_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state and service year: claims and the change from the previous year present."""
+    return summaries.year_over_year_state_claims(_clean_with_year(spark, data_dir))
+
+
+def cumulative_claims_by_arrival_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state and UTC arrival day: raw claims that day and the running total."""
+    return summaries.cumulative_claims_by_arrival_day(_raw_claims(spark, data_dir))
+
+
+def experience_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distribution of parsed experience over prescribers and fact rows."""
+    return summaries.experience_histogram(cleaning.clean_rows_without_imputation(_claims(spark, data_dir)))
+
+
+def imputation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state: rows kept, filled from the prescriber mean, and still empty."""
+    return summaries.imputation_audit(_clean_with_raw_count(spark, data_dir))
+
+
+def prescriber_claim_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per prescriber: the mean used to fill missing counts and how many rows it fills."""
+    return summaries.prescriber_claim_means(_kept_claims(spark, data_dir))
+
+
+def top_drugs_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state, drugs with the five highest distinct total claims, ties kept."""
+    return summaries.top_drugs_by_state(clean_facts(spark, data_dir))
+
+
+def specialty_top_drugs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per specialty, drugs with the three highest distinct total claims, ties kept."""
+    return summaries.specialty_top_drugs(clean_facts(spark, data_dir))
+
+
+def top_prescribers_by_total_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state, prescribers with the five highest distinct summed claims (20-50 years)."""
+    return summaries.top_prescribers_by_total_claims(clean_facts(spark, data_dir))
+
+
+def dense_rank_claims_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every clean row in the experience range with its dense claim rank in its state."""
+    return summaries.dense_rank_claims_by_state(clean_facts(spark, data_dir))
+
+
+def drug_claim_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per drug, the least-squares trend of yearly claims and its 2024 value."""
+    return summaries.drug_claim_trend(_clean_with_year(spark, data_dir))
+
+
+# --- dimension checks ----------------------------------------------------------
+
+def zip_token_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city row, the number of space-separated zip tokens."""
+    return dimension.zip_token_count(_cities(spark, data_dir, used_only=False))
+
+
+def zip_codes_exploded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per city and listed zip code."""
+    return dimension.zip_codes_exploded(_cities(spark, data_dir, used_only=False))
+
+
+def repeated_city_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(state, city) keys on several clean city rows."""
+    return dimension.repeated_city_keys(clean_cities(spark, data_dir))
+
+
+def unmatched_fact_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact (state, city) pairs the exact join drops, with volume and a normalised-match flag."""
+    return dimension.unmatched_fact_cities(clean_cities(spark, data_dir), clean_facts(spark, data_dir))
+
+
+def cities_without_prescribers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """City rows the city report omits because no clean fact matches them."""
+    cities = _cities(spark, data_dir, used_only=False)
+    with_id = cities.select("city_id", F.upper("city").alias("city"), "state_id")
+    return dimension.cities_without_prescribers(with_id, cleaning.clean_rows_without_imputation(_claims(spark, data_dir)))
+
+
+def city_report_normalized_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The city report with trimmed, upper-cased join keys on both sides."""
+    return dimension.city_report_normalized_keys(clean_cities(spark, data_dir), clean_facts(spark, data_dir))
+
+
+# --- validation and data quality -------------------------------------------------
+
+def raw_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count of each raw input."""
+    return quality.row_counts({
+        "cities": _cities(spark, data_dir, used_only=False),
+        "prescriber_claims": _raw_claims(spark, data_dir),
+        "claim_csv_lines": tables.read_claim_csv_lines(spark, data_dir),
+        "landing_files": tables.read_landing_files(spark, data_dir),
+    })
+
+
+def preview_raw_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten arbitrary raw fact rows."""
+    return quality.preview(_raw_claims(spark, data_dir), 10)
+
+
+def claims_declared_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eleven used fact columns bound by name with declared types."""
+    return _claims(spark, data_dir, used_only=True)
+
+
+def drop_missing_ids_drugs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw fact rows with both a prescriber id and a drug name."""
+    return quality.drop_missing_ids_drugs(_raw_claims(spark, data_dir))
+
+
+def extract_years_of_exp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct raw experience text and the integer derived from it."""
+    return quality.extract_years_of_exp(_raw_claims(spark, data_dir))
+
+
+def duplicate_claim_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows occurring more than once with every column equal."""
+    return quality.duplicate_claim_rows(_raw_claims(spark, data_dir))
+
+
+def dedup_redelivered_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows collapsed across re-deliveries, keeping the first arrival."""
+    return quality.dedup_redelivered_claims(_raw_claims(spark, data_dir))
+
+
+def drug_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drug names spelt several ways that differ only in case or edge blanks."""
+    return quality.drug_name_variants(_raw_claims(spark, data_dir))
+
+
+def possible_duplicate_prescribers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full names under several prescriber ids in the same state and city."""
+    return quality.possible_duplicate_prescribers(cleaning.clean_rows_without_imputation(_claims(spark, data_dir)))
+
+
+def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type, row count and missing values of every column of the raw and clean inputs."""
+    cities = _cities(spark, data_dir, used_only=False)
+    claims = _raw_claims(spark, data_dir)
+    return quality.column_profile({
+        "cities": cities,
+        "prescriber_claims": claims,
+        "clean_cities": cleaning.clean_cities(cities),
+        "clean_prescribers": cleaning.clean_prescribers(claims),
+    })

@@ -151,3 +151,12 @@ def clean_prescribers_with_raw_count(claims: DataFrame) -> DataFrame:
     kept = drop_missing(claims, ["npi", "drug_name"]).withColumn("raw_trx_cnt", F.col("total_claim_count"))
     renamed = rename_claims(kept, ["raw_trx_cnt"])
     return impute_group_mean(renamed, "trx_cnt", ["presc_id"])
+
+
+def clean_rows_without_imputation(claims: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """The clean rows with the raw claim count, for jobs that never read ``trx_cnt``.
+
+    Same rows and other columns as :func:`clean_prescribers`, without the
+    mean join, so jobs about cost, names or experience skip that work.
+    """
+    return rename_claims(drop_missing(claims, ["npi", "drug_name"]), extra)

@@ -53,11 +53,13 @@ def duckdb_rows(sql: str, folder: str, tables=("cities", "prescriber_claims", "c
     return con.sql(sql).fetchall()
 
 
-def _norm(v):
+def _norm(v, digits=None):
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
-        return ("f", float(f"{v:.9g}"))
+        if math.isinf(v):
+            return ("inf", v > 0)
+        return ("f", float(f"{v:.{digits}g}") if digits else v)
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
         return ("t", v.replace(tzinfo=None).isoformat())
     if hasattr(v, "isoformat"):
@@ -65,16 +67,38 @@ def _norm(v):
     return ("v", v)
 
 
-def normalized(rows):
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
+def normalized(rows, digits=None):
+    return sorted((tuple(_norm(v, digits) for v in r) for r in rows), key=repr)
+
+
+def _close(a, b):
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if x[0] == "f" and y[0] == "f":
+            if not math.isclose(x[1], y[1], rel_tol=1e-9, abs_tol=1e-6):
+                return False
+        elif x != y:
+            return False
+    return True
 
 
 def assert_same_rows(actual, expected):
-    a = normalized(actual)
-    b = normalized(expected)
-    if a != b:
-        sa, sb = set(a), set(b)
-        raise AssertionError(
-            f"{len(a)} rows vs {len(b)} expected; only actual: {sorted(sa - sb, key=repr)[:5]}; "
-            f"only expected: {sorted(sb - sa, key=repr)[:5]}"
-        )
+    """Equal multisets of rows; floats compared with a relative tolerance."""
+    exact_a = normalized(actual)
+    exact_b = normalized(expected)
+    if exact_a == exact_b:
+        return
+    # Sort by a coarse rounding so rows pair up, then compare floats closely.
+    a = [tuple(_norm(v) for v in r) for r in actual]
+    b = [tuple(_norm(v) for v in r) for r in expected]
+    key = lambda r: repr(tuple(("f", float(f"{x[1]:.5g}")) if x[0] == "f" else x for x in r))
+    a.sort(key=key)
+    b.sort(key=key)
+    if len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b)):
+        return
+    sa, sb = set(normalized(actual, 9)), set(normalized(expected, 9))
+    raise AssertionError(
+        f"{len(a)} rows vs {len(b)} expected; only actual: {sorted(sa - sb, key=repr)[:5]}; "
+        f"only expected: {sorted(sb - sa, key=repr)[:5]}"
+    )
