@@ -134,10 +134,12 @@ def cost_share_by_state(clean: DataFrame) -> DataFrame:
 
 COST_SHARE_BY_STATE_SQL = with_clean("""
 , per_state AS (
-  SELECT presc_state, sum(total_drug_cost) AS total_cost FROM clean_facts
-  WHERE total_drug_cost IS NOT NULL AND total_drug_cost <> 'NaN'::DOUBLE GROUP BY presc_state
+  SELECT presc_state,
+         sum(total_drug_cost) FILTER (WHERE total_drug_cost <> 'NaN'::DOUBLE) AS total_cost,
+         count(total_drug_cost) FILTER (WHERE total_drug_cost <> 'NaN'::DOUBLE) AS counted
+  FROM clean_facts GROUP BY presc_state
 )
-SELECT presc_state, total_cost, total_cost / sum(total_cost) OVER () AS cost_share FROM per_state
+SELECT presc_state, total_cost, total_cost / sum(total_cost) OVER () AS cost_share FROM per_state WHERE counted > 0
 """)
 
 
