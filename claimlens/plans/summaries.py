@@ -132,14 +132,15 @@ def cost_share_by_state(clean: DataFrame) -> DataFrame:
     return per_state.withColumn("cost_share", F.when(grand != 0, F.col("total_cost") / grand))
 
 
-COST_SHARE_BY_STATE_SQL = with_clean("""
+# DuckDB compares some stored NaN values inconsistently; their text form is reliable.
+NOT_NAN_COST_SQL = "lower(CAST(total_drug_cost AS VARCHAR)) NOT LIKE '%nan%'"
+
+COST_SHARE_BY_STATE_SQL = with_clean(f"""
 , per_state AS (
-  SELECT presc_state,
-         sum(total_drug_cost) FILTER (WHERE total_drug_cost <> 'NaN'::DOUBLE) AS total_cost,
-         count(total_drug_cost) FILTER (WHERE total_drug_cost <> 'NaN'::DOUBLE) AS counted
-  FROM clean_facts GROUP BY presc_state
+  SELECT presc_state, sum(total_drug_cost) AS total_cost FROM clean_facts
+  WHERE total_drug_cost IS NOT NULL AND {NOT_NAN_COST_SQL} GROUP BY presc_state
 )
-SELECT presc_state, total_cost, total_cost / sum(total_cost) OVER () AS cost_share FROM per_state WHERE counted > 0
+SELECT presc_state, total_cost, total_cost / sum(total_cost) OVER () AS cost_share FROM per_state
 """)
 
 
