@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from claimlens import schemas
 from claimlens.operators import cleaning
-from claimlens.plans import dimension, quality, reports, summaries
+from claimlens.plans import dimension, quality, reports, statistics, summaries
 from claimlens.sources import tables
 
 
@@ -263,3 +263,40 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         "clean_cities": cleaning.clean_cities(cities),
         "clean_prescribers": cleaning.clean_prescribers(claims),
     })
+
+
+# --- statistics, estimates and sampling ----------------------------------------
+
+def drug_cost_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median and 90th percentile of row cost per drug name."""
+    return statistics.drug_cost_percentiles(cleaning.clean_rows_without_imputation(_claims(spark, data_dir)))
+
+
+def drug_cost_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean rows whose cost per day is far from the drug's usual value (robust z > 3.5)."""
+    return statistics.drug_cost_outliers(clean_facts(spark, data_dir))
+
+
+def approx_drug_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch-estimated median and 90th percentile of row cost per drug name."""
+    return statistics.approx_drug_cost_quantiles(cleaning.clean_rows_without_imputation(_claims(spark, data_dir)))
+
+
+def approx_distinct_prescribers_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct prescribers per fact state and city."""
+    return statistics.approx_distinct_prescribers_by_city(cleaning.clean_rows_without_imputation(_claims(spark, data_dir)))
+
+
+def approx_city_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The city report with estimated distinct prescribers."""
+    return statistics.approx_city_report(clean_cities(spark, data_dir), clean_facts(spark, data_dir))
+
+
+def approx_top_drugs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty drugs with the most claims nationwide."""
+    return statistics.approx_top_drugs(clean_facts(spark, data_dir))
+
+
+def stratified_claim_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A reproducible one-percent sample of clean rows within each state."""
+    return statistics.stratified_claim_sample(_claims(spark, data_dir), fraction=0.01, seed=42)

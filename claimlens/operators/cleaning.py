@@ -26,18 +26,6 @@ from claimlens.functions import first_digits_int, full_name
 
 COUNTRY = "USA"
 
-# Raw claim columns renamed by the cleaning: raw name -> clean name.
-CLAIM_RENAMES = {
-    "npi": "presc_id",
-    "nppes_provider_city": "presc_city",
-    "nppes_provider_state": "presc_state",
-    "specialty_description": "presc_spclt",
-    "drug_name": "drug_name",
-    "total_claim_count": "trx_cnt",
-    "total_day_supply": "total_day_supply",
-    "total_drug_cost": "total_drug_cost",
-}
-
 CLEAN_PRESCRIBER_COLUMNS = [
     "presc_id", "presc_city", "presc_state", "presc_spclt", "years_of_exp", "drug_name",
     "trx_cnt", "total_day_supply", "total_drug_cost", "country_name", "presc_fullname",
@@ -111,10 +99,11 @@ def round_half_away(value: Column) -> Column:
     return F.round(value, 0).cast("int")
 
 
-def impute_group_mean(df: DataFrame, value: str, keys: list[str]) -> DataFrame:
+def impute_group_mean(df: DataFrame, value: str, keys: list[str], stats_source: DataFrame | None = None) -> DataFrame:
     """Fill NULL ``value`` with the rounded mean of its group's known values.
 
-    The group mean is computed over every row of ``df``. Rows with a known
+    The group mean is computed over every row of ``stats_source`` (default
+    ``df`` itself; a sample passes its full population here). Rows with a known
     value pass through untouched; only the rows with a NULL value are joined
     to the per-group means, so the join shuffles the minority of rows and the
     hot group's known rows are never shuffled. Adaptive execution broadcasts
@@ -123,7 +112,8 @@ def impute_group_mean(df: DataFrame, value: str, keys: list[str]) -> DataFrame:
     """
     out_cols = df.columns
     value_type = dict(df.dtypes)[value]
-    means = df.groupBy(*keys).agg(F.avg(value).alias("__mean"))
+    source = df if stats_source is None else stats_source
+    means = source.groupBy(*keys).agg(F.avg(value).alias("__mean"))
     known = df.where(F.col(value).isNotNull())
     missing = (
         df.where(F.col(value).isNull())
