@@ -10,13 +10,15 @@ session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens import schemas
 from claimlens.operators import cleaning
 from claimlens.plans import dimension, quality, reports, statistics, summaries
-from claimlens.sources import tables
+from claimlens.sources import csv_lines, landing, tables
 
 
 def _cities(spark: SparkSession, data_dir: str, used_only: bool = True) -> DataFrame:
@@ -300,3 +302,29 @@ def approx_top_drugs(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified_claim_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A reproducible one-percent sample of clean rows within each state."""
     return statistics.stratified_claim_sample(_claims(spark, data_dir), fraction=0.01, seed=42)
+
+
+# --- staging folders and delivered CSV files -------------------------------------
+
+# Checkpoint time of the restartable load: folders ready after it are new.
+LANDING_CHECKPOINT = dt.datetime(2023, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def detect_landing_format(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per staging folder: Parquet, CSV, or why it cannot be read."""
+    return landing.classify_folders(tables.read_landing_files(spark, data_dir))
+
+
+def new_landing_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete, readable staging folders that became ready after the checkpoint time."""
+    return landing.ready_folders(tables.read_landing_files(spark, data_dir), LANDING_CHECKPOINT)
+
+
+def csv_claims_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed fact rows of the delivered CSV files, bound by header name."""
+    return csv_lines.good_claim_rows(csv_lines.parse_claim_lines(tables.read_claim_csv_lines(spark, data_dir)))
+
+
+def csv_claims_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered CSV lines that cannot become fact rows, with the reason."""
+    return csv_lines.quarantined_lines(csv_lines.parse_claim_lines(tables.read_claim_csv_lines(spark, data_dir)))
