@@ -11,13 +11,15 @@ session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens import schemas
 from claimlens.operators import cleaning
-from claimlens.plans import dimension, quality, reports, statistics, summaries
+from claimlens.plans import delivery, dimension, quality, reports, statistics, summaries
+from claimlens.session import join_path, work_dir
 from claimlens.sources import csv_lines, landing, tables
 
 
@@ -328,3 +330,81 @@ def csv_claims_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_claims_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered CSV lines that cannot become fact rows, with the reason."""
     return csv_lines.quarantined_lines(csv_lines.parse_claim_lines(tables.read_claim_csv_lines(spark, data_dir)))
+
+
+# --- deliveries ---------------------------------------------------------------------
+
+# An in-process database for the JDBC sink when no external database is given.
+EMBEDDED_JDBC_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
+
+
+def delivery_targets(spark: SparkSession, purpose: str) -> delivery.DeliveryTargets:
+    """Fresh output locations under the session's shared checkpoint folder, one set per call."""
+    root = work_dir(spark, purpose)
+    name = f"claims_{uuid.uuid4().hex[:10]}"
+    return delivery.DeliveryTargets(
+        output_dir=join_path(root, "exports"),
+        snapshot_dir=join_path(root, "snapshots"),
+        database=name,
+        database_location=join_path(root, "catalog", f"{name}.db"),
+        jdbc_url=f"jdbc:derby:memory:{name};create=true",
+        jdbc_properties={"driver": EMBEDDED_JDBC_DRIVER},
+    )
+
+
+def city_report_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole city-report job; returns the dated catalog copy written by this run."""
+    return delivery.city_report_delivery(
+        spark, _cities(spark, data_dir), _claims(spark, data_dir),
+        delivery_targets(spark, "city-report-delivery"), dt.datetime.now(),
+    )
+
+
+def top_prescriber_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole top-prescriber job; returns the dated catalog copy written by this run."""
+    return delivery.top_prescriber_delivery(
+        spark, _claims(spark, data_dir), delivery_targets(spark, "top-prescriber-delivery"), dt.datetime.now(),
+    )
+
+
+def prescriber_reports_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nightly run of both reports; returns the manifest of the writes."""
+    return delivery.run_reports(
+        spark, _cities(spark, data_dir), _claims(spark, data_dir),
+        delivery_targets(spark, "prescriber-reports-run"), dt.datetime.now(),
+    )
+
+
+# Run dates of the rerun demonstrations: the second date runs twice.
+RERUN_TIMES = [
+    dt.datetime(2024, 3, 1, 6, 0, 0),
+    dt.datetime(2024, 3, 2, 6, 0, 0),
+    dt.datetime(2024, 3, 2, 6, 30, 0),
+]
+
+
+def rerun_replace_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three city deliveries in replace mode on two dates; the repeated date keeps one copy."""
+    return delivery.repeated_catalog_deliveries(
+        spark, _cities(spark, data_dir), _claims(spark, data_dir),
+        delivery_targets(spark, "rerun-replace"), RERUN_TIMES, replace=True,
+    )
+
+
+def catalog_append_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three catalog appends of the city report on two dates; the repeated date holds two copies."""
+    return delivery.repeated_catalog_deliveries(
+        spark, _cities(spark, data_dir), _claims(spark, data_dir),
+        delivery_targets(spark, "catalog-append"), RERUN_TIMES, replace=False, sinks=("catalog",),
+    )
+
+
+def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A nightly run that stopped after its file and catalog writes, restarted with the same run time."""
+    cities, claims = _cities(spark, data_dir), _claims(spark, data_dir)
+    targets = delivery_targets(spark, "restart-after-stop")
+    run_ts = dt.datetime.now().replace(microsecond=0)
+    # The stopped attempt: some writes done, no database write, no snapshot.
+    delivery.run_reports(spark, cities, claims, targets, run_ts, replace=True, sinks=("file", "catalog"))
+    delivery.run_reports(spark, cities, claims, targets, run_ts, replace=True)
+    return delivery.catalog_partition(spark, targets, delivery.CITY_REPORT, run_ts.strftime("%Y-%m-%d"))
