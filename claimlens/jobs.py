@@ -21,6 +21,7 @@ from claimlens.operators import cleaning
 from claimlens.plans import delivery, dimension, quality, reports, statistics, summaries
 from claimlens.session import join_path, work_dir
 from claimlens.sources import csv_lines, landing, tables
+from claimlens.streaming import claims as streams
 
 
 def _cities(spark: SparkSession, data_dir: str, used_only: bool = True) -> DataFrame:
@@ -408,3 +409,77 @@ def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     delivery.run_reports(spark, cities, claims, targets, run_ts, replace=True, sinks=("file", "catalog"))
     delivery.run_reports(spark, cities, claims, targets, run_ts, replace=True)
     return delivery.catalog_partition(spark, targets, delivery.CITY_REPORT, run_ts.strftime("%Y-%m-%d"))
+
+
+# --- streams ------------------------------------------------------------------------------
+# Each job streams the table's files from the data folder (new files are new
+# input), runs until the available input is processed, and returns the
+# result kept by the stream's sink. Checkpoints and outputs live under the
+# shared checkpoint folder, so the same call can be restarted.
+
+def _claims_stream(data_dir: str) -> streams.StreamSource:
+    return streams.StreamSource(data_dir, schemas.CLAIMS, pattern="prescriber_claims*.parquet",
+                                max_files_per_trigger=1)
+
+
+def _stream_dirs(spark: SparkSession, purpose: str) -> tuple[str, str]:
+    root = work_dir(spark, purpose)
+    return join_path(root, "output"), join_path(root, "checkpoint")
+
+
+def streaming_city_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The city report maintained over the claim stream, joined to the static dimension."""
+    out, ckpt = _stream_dirs(spark, "stream-city-report")
+    streams.run_to_end(streams.start_city_report(spark, _claims_stream(data_dir), out, ckpt))
+    return streams.current_city_report(spark, out, clean_cities(spark, data_dir))
+
+
+def streaming_top_prescribers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top-prescriber report maintained over the claim stream."""
+    out, ckpt = _stream_dirs(spark, "stream-top-prescribers")
+    streams.run_to_end(streams.start_top_prescribers(spark, _claims_stream(data_dir), out, ckpt))
+    return streams.current_top_prescribers(spark, out)
+
+
+def streaming_dedup_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The claim stream without exact repeats, as written by the exactly-once file sink."""
+    out, ckpt = _stream_dirs(spark, "stream-dedup")
+    streams.run_to_end(streams.start_dedup_claims(spark, _claims_stream(data_dir), out, ckpt))
+    return spark.read.schema(schemas.CLAIMS).parquet(out)
+
+
+def streaming_daily_state_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running per-state daily counts of received rows and claims."""
+    out, ckpt = _stream_dirs(spark, "stream-daily-state")
+    streams.run_to_end(streams.start_daily_state_claims(spark, _claims_stream(data_dir), out, ckpt))
+    return streams.current_daily_state_claims(spark, out)
+
+
+def streaming_hourly_arrivals_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closed hourly arrival counts per state under a two-hour watermark."""
+    out, ckpt = _stream_dirs(spark, "stream-hourly")
+    streams.run_to_end(streams.start_hourly_arrivals(spark, _claims_stream(data_dir), out, ckpt))
+    return spark.read.parquet(out)
+
+
+def streaming_file_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running per-source-file counts and arrival span."""
+    out, ckpt = _stream_dirs(spark, "stream-file-counts")
+    streams.run_to_end(streams.start_file_row_counts(spark, _claims_stream(data_dir), out, ckpt))
+    return streams.current_file_row_counts(spark, out)
+
+
+def late_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source file, rows that arrived behind the stream's two-hour watermark."""
+    out, ckpt = _stream_dirs(spark, "stream-late-audit")
+    streams.run_to_end(streams.start_late_arrival_audit(spark, _claims_stream(data_dir), out, ckpt))
+    return streams.current_late_arrivals(spark, out)
+
+
+def csv_landing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed CSV claim files parsed continuously; returns the typed rows (quarantine kept beside them)."""
+    out, ckpt = _stream_dirs(spark, "stream-csv-landing")
+    source = streams.StreamSource(data_dir, schemas.CLAIM_CSV_LINES, pattern="claim_csv_lines*.parquet",
+                                  max_files_per_trigger=1)
+    streams.run_to_end(streams.start_csv_landing(spark, source, out, ckpt))
+    return streams.current_csv_rows(spark, out)
