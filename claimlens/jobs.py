@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from claimlens import schemas
 from claimlens.operators import cleaning
-from claimlens.plans import delivery, dimension, quality, reports, statistics, summaries
+from claimlens.plans import delivery, dimension, matching, quality, reports, statistics, summaries
 from claimlens.session import join_path, work_dir
 from claimlens.sources import csv_lines, landing, tables
 from claimlens.streaming import claims as streams
@@ -483,3 +483,21 @@ def csv_landing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
                                   max_files_per_trigger=1)
     streams.run_to_end(streams.start_csv_landing(spark, source, out, ckpt))
     return streams.current_csv_rows(spark, out)
+
+
+# --- entity matching --------------------------------------------------------------------
+
+def similar_prescribers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each prescriber's three most similar others by Jaccard of drug sets (at least 0.5)."""
+    return matching.similar_prescribers(cleaning.clean_rows_without_imputation(_claims(spark, data_dir)))
+
+
+def similar_prescribers_minhash(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Similar prescribers with MinHash-banded candidate generation."""
+    return matching.similar_prescribers_minhash(cleaning.clean_rows_without_imputation(_claims(spark, data_dir)))
+
+
+def fuzzy_city_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dimension cities 1-2 edits away from fact cities that match nothing after normalising."""
+    return matching.fuzzy_city_matches(_cities(spark, data_dir),
+                                       cleaning.clean_rows_without_imputation(_claims(spark, data_dir)))
