@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from claimlens import schemas
 from claimlens.operators import cleaning
-from claimlens.plans import delivery, dimension, matching, quality, reports, statistics, summaries
+from claimlens.plans import delivery, dimension, matching, models, quality, reports, statistics, summaries
 from claimlens.session import join_path, work_dir
 from claimlens.sources import csv_lines, landing, tables
 from claimlens.streaming import claims as streams
@@ -501,3 +501,26 @@ def fuzzy_city_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dimension cities 1-2 edits away from fact cities that match nothing after normalising."""
     return matching.fuzzy_city_matches(_cities(spark, data_dir),
                                        cleaning.clean_rows_without_imputation(_claims(spark, data_dir)))
+
+
+# --- learned models ------------------------------------------------------------------------
+
+def claim_count_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted claim counts for rows missing one and for held-out rows."""
+    claims = tables.bind_columns(spark.read.parquet(tables.table_path(data_dir, "prescriber_claims")), schemas.CLAIMS)
+    return models.claim_count_model(claims)
+
+
+def specialty_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Specialty predicted from prescribed drugs for held-out prescribers."""
+    return models.specialty_classifier(cleaning.clean_rows_without_imputation(_claims(spark, data_dir)))
+
+
+def prescriber_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """k-means clusters of prescribers by their share of claims per drug."""
+    return models.prescriber_clusters(spark, clean_facts(spark, data_dir))
+
+
+def claim_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Peer-relative unusualness of each prescriber within its specialty and state."""
+    return models.claim_anomaly_scores(clean_facts(spark, data_dir))
