@@ -49,8 +49,12 @@ def clean_prescribers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def city_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per matching city: zip count, distinct prescribers and total claims."""
-    return reports.city_report(clean_cities(spark, data_dir), clean_facts(spark, data_dir))
+    """Per matching city: zip count, distinct prescribers and total claims.
+
+    Computed from per-(prescriber, state, city) partial sums, so the facts are
+    aggregated map-side and never joined row by row.
+    """
+    return reports.city_report_from_raw(_cities(spark, data_dir), _claims(spark, data_dir))
 
 
 def top_prescribers_by_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.functions import token_count
-from claimlens.operators.cleaning import clean_cities, clean_prescribers
+from claimlens.operators.cleaning import clean_cities, clean_prescribers, drop_missing, round_half_away
 from claimlens.operators.ranking import top_k_with_ties
 
 CITY_REPORT_COLUMNS = ["city", "state_name", "county_name", "population", "zip_counts", "trx_counts", "presc_counts"]
@@ -67,8 +67,63 @@ def top_prescribers_by_state(clean_facts: DataFrame, low: int = EXPERIENCE_LOW,
     return top_k_with_ties(in_range, ["presc_state"], "trx_cnt", k)
 
 
+def prescriber_city_partials(claims: DataFrame) -> DataFrame:
+    """Per (prescriber, state, city) of the kept raw rows: sum and number of known counts, and missing counts.
+
+    Everything the city report needs, in one partially aggregated pass.
+    """
+    kept = drop_missing(claims, ["npi", "drug_name"])
+    return kept.groupBy(
+        F.col("npi").alias("presc_id"),
+        F.col("nppes_provider_state").alias("presc_state"),
+        F.col("nppes_provider_city").alias("presc_city"),
+    ).agg(
+        F.sum("total_claim_count").cast("long").alias("known_sum"),
+        F.count("total_claim_count").alias("known_rows"),
+        F.count_if(F.col("total_claim_count").isNull()).alias("missing_rows"),
+    )
+
+
+def fill_value(known_sum: str = "known_sum", known_rows: str = "known_rows"):
+    """Aggregate: the rounded mean of all known counts from summed partials; NULL when none is known."""
+    known = F.sum(known_rows)
+    return F.when(known > 0, round_half_away(F.sum(known_sum) / known)).alias("fill")
+
+
+def city_report_from_partials(clean_city_rows: DataFrame, partials: DataFrame) -> DataFrame:
+    """The city report from per-(prescriber, state, city) partials.
+
+    A prescriber's missing counts are filled with the rounded mean of all of
+    its known counts, so a partial contributes known_sum + missing_rows * fill
+    (NULL when the prescriber has no known count at all). The facts are read
+    once and aggregated map-side; no fact row is joined to anything.
+    """
+    parts = partials.groupBy("presc_id", "presc_state", "presc_city").agg(
+        F.sum("known_sum").alias("known_sum"),
+        F.sum("known_rows").alias("known_rows"),
+        F.sum("missing_rows").alias("missing_rows"),
+    )
+    means = parts.groupBy("presc_id").agg(fill_value())
+    filled = parts.join(means, on="presc_id", how="inner").withColumn(
+        "trx",
+        F.when(F.col("known_rows") > 0,
+               F.col("known_sum") + F.coalesce(F.col("fill"), F.lit(0)) * F.col("missing_rows"))
+        .when(F.col("fill").isNotNull(), F.col("fill") * F.col("missing_rows")),
+    )
+    summary = filled.groupBy("presc_state", "presc_city").agg(
+        F.count(F.lit(1)).alias("presc_counts"),
+        F.sum("trx").cast("long").alias("trx_counts"),
+    )
+    dim = clean_city_rows.withColumn("zip_counts", token_count(F.col("zips")))
+    joined = dim.join(
+        summary, (dim["state_id"] == summary["presc_state"]) & (dim["city"] == summary["presc_city"]), "inner"
+    )
+    return joined.select(*CITY_REPORT_COLUMNS)
+
+
 def city_report_from_raw(cities: DataFrame, claims: DataFrame) -> DataFrame:
-    return city_report(clean_cities(cities), clean_prescribers(claims))
+    """The city report straight from the raw inputs through prescriber partials."""
+    return city_report_from_partials(clean_cities(cities), prescriber_city_partials(claims))
 
 
 def top_prescribers_from_raw(claims: DataFrame) -> DataFrame:

@@ -38,15 +38,17 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from claimlens import schemas
-from claimlens.functions import token_count, utc_date
-from claimlens.operators.cleaning import drop_missing, rename_claims, round_half_away
+from claimlens.functions import utc_date
+from claimlens.operators.cleaning import drop_missing, rename_claims
 from claimlens.operators.ranking import top_k_with_ties
 from claimlens.plans.reports import (
-    CITY_REPORT_COLUMNS,
     EXPERIENCE_HIGH,
     EXPERIENCE_LOW,
     TOP_K,
     TOP_PRESCRIBER_COLUMNS,
+    city_report_from_partials,
+    fill_value,
+    prescriber_city_partials,
 )
 from claimlens.session import join_path
 from claimlens.sources import csv_lines
@@ -221,57 +223,18 @@ PRESCRIBER_CITY_SCHEMA = T.StructType([
 ])
 
 
-def _prescriber_city_partials(claims: DataFrame) -> DataFrame:
-    kept = rename_claims(drop_missing(claims, ["npi", "drug_name"]))
-    return kept.groupBy("presc_id", "presc_state", "presc_city").agg(
-        F.sum("trx_cnt").cast("long").alias("known_sum"),
-        F.count("trx_cnt").alias("known_rows"),
-        F.count_if(F.col("trx_cnt").isNull()).alias("missing_rows"),
-    )
-
-
-def _fill_value():
-    """Rounded mean of all known counts from summed partials; NULL when none is known."""
-    known = F.sum("known_rows")
-    return F.when(known > 0, round_half_away(F.sum("known_sum") / known)).alias("fill")
-
-
 def start_city_report(spark: SparkSession, source: StreamSource, out: str, checkpoint: str,
                       available_now: bool = True) -> StreamingQuery:
     """Keep per-(prescriber, state, city) partial sums of each batch; see :func:`current_city_report`."""
     return _start_batches(
-        source.read(spark), lambda df, bid: write_batch(_prescriber_city_partials(df), out, bid),
+        source.read(spark), lambda df, bid: write_batch(prescriber_city_partials(df), out, bid),
         checkpoint, "append", available_now,
     )
 
 
 def current_city_report(spark: SparkSession, out: str, clean_city_rows: DataFrame) -> DataFrame:
-    """The city report over every row received so far, equal to the batch report over the same rows.
-
-    A prescriber's missing counts are filled with the rounded mean of all its
-    known counts received so far, so the per-city total is
-    known_sum + missing_rows * fill, NULL when nothing is known.
-    """
-    parts = read_batches(spark, out, PRESCRIBER_CITY_SCHEMA).groupBy("presc_id", "presc_state", "presc_city").agg(
-        F.sum("known_sum").alias("known_sum"),
-        F.sum("known_rows").alias("known_rows"),
-        F.sum("missing_rows").alias("missing_rows"),
-    )
-    means = parts.groupBy("presc_id").agg(_fill_value())
-    filled = parts.join(means, on="presc_id", how="inner").withColumn(
-        "trx",
-        F.when(F.col("known_rows") > 0, F.col("known_sum") + F.coalesce(F.col("fill"), F.lit(0)) * F.col("missing_rows"))
-        .when(F.col("fill").isNotNull(), F.col("fill") * F.col("missing_rows")),
-    )
-    summary = filled.groupBy("presc_state", "presc_city").agg(
-        F.count(F.lit(1)).alias("presc_counts"),
-        F.sum("trx").cast("long").alias("trx_counts"),
-    )
-    dim = clean_city_rows.withColumn("zip_counts", token_count(F.col("zips")))
-    joined = dim.join(
-        summary, (dim["state_id"] == summary["presc_state"]) & (dim["city"] == summary["presc_city"]), "inner"
-    )
-    return joined.select(*CITY_REPORT_COLUMNS)
+    """The city report over every row received so far, equal to the batch report over the same rows."""
+    return city_report_from_partials(clean_city_rows, read_batches(spark, out, PRESCRIBER_CITY_SCHEMA))
 
 
 PRESCRIBER_MEAN_SCHEMA = T.StructType([
@@ -317,7 +280,7 @@ def current_top_prescribers(spark: SparkSession, out: str, k: int = TOP_K) -> Da
     """The top-prescriber report over every row received so far."""
     rows_schema = _report_rows_schema()
     means = read_batches(spark, join_path(out, "means"), PRESCRIBER_MEAN_SCHEMA).groupBy("presc_id").agg(
-        _fill_value()
+        fill_value()
     )
     known = read_batches(spark, join_path(out, "known"), rows_schema).drop("batch_id")
     missing = read_batches(spark, join_path(out, "missing"), rows_schema).drop("batch_id")
