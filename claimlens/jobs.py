@@ -528,3 +528,13 @@ def prescriber_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def claim_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Peer-relative unusualness of each prescriber within its specialty and state."""
     return models.claim_anomaly_scores(clean_facts(spark, data_dir))
+
+
+def drug_generic_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drug names coded with several generic names."""
+    return quality.drug_generic_consistency(_raw_claims(spark, data_dir))
+
+
+def prescriber_state_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prescribers listed under several states, with their rows and claims per state."""
+    return quality.prescriber_state_moves(clean_facts(spark, data_dir))

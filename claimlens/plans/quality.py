@@ -204,3 +204,52 @@ def column_profile(named: dict[str, DataFrame]) -> DataFrame:
             )
         )
     return reduce(DataFrame.unionByName, parts)
+
+
+def drug_generic_consistency(raw_claims: DataFrame) -> DataFrame:
+    """Drug names (exact text) coded with two or more distinct generic names, with rows per drug."""
+    named = raw_claims.where(F.col("drug_name").isNotNull())
+    return (
+        named.groupBy("drug_name")
+        .agg(
+            F.count_distinct("generic_name").alias("generic_names"),
+            F.min("generic_name").alias("first_generic"),
+            F.max("generic_name").alias("last_generic"),
+            F.count(F.lit(1)).alias("raw_rows"),
+        )
+        .where(F.col("generic_names") >= 2)
+    )
+
+
+DRUG_GENERIC_CONSISTENCY_SQL = """
+SELECT drug_name, count(DISTINCT generic_name) AS generic_names, min(generic_name) AS first_generic,
+       max(generic_name) AS last_generic, count(*) AS raw_rows
+FROM prescriber_claims WHERE drug_name IS NOT NULL
+GROUP BY drug_name HAVING count(DISTINCT generic_name) >= 2
+"""
+
+
+def prescriber_state_moves(clean: DataFrame) -> DataFrame:
+    """Prescribers whose clean rows name two or more states, with rows and claims per state.
+
+    Such prescribers are counted in every state's report, so their totals
+    appear more than once across states.
+    """
+    per_state = clean.where(F.col("presc_state").isNotNull()).groupBy("presc_id", "presc_state").agg(
+        F.count(F.lit(1)).alias("fact_rows"), F.sum("trx_cnt").alias("trx_counts")
+    )
+    movers = per_state.groupBy("presc_id").agg(F.count(F.lit(1)).alias("states")).where(F.col("states") >= 2)
+    return per_state.join(movers, on="presc_id", how="inner").select(
+        "presc_id", "presc_state", "states", "fact_rows", "trx_counts"
+    )
+
+
+PRESCRIBER_STATE_MOVES_SQL = with_clean("""
+, per_state AS (
+  SELECT presc_id, presc_state, count(*) AS fact_rows, CAST(sum(trx_cnt) AS BIGINT) AS trx_counts
+  FROM clean_facts WHERE presc_state IS NOT NULL GROUP BY presc_id, presc_state
+), movers AS (
+  SELECT presc_id, count(*) AS states FROM per_state GROUP BY presc_id HAVING count(*) >= 2
+)
+SELECT p.presc_id, p.presc_state, m.states, p.fact_rows, p.trx_counts FROM per_state p JOIN movers m USING (presc_id)
+""")
