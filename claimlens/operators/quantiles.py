@@ -47,48 +47,51 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, probs: dict[st
     stats = rows.groupBy("__g").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("__v", fractions, accuracy).alias("__q"),
-    )
-    bracketed = F.col("n") >= F.lit(min_bracketed)
-    specs = F.array(*[
-        F.struct(
-            F.lit(i).alias("pi"),
-            F.lit(p).alias("p"),
-            F.when(bracketed, F.col("__q")[2 * i]).alias("lo"),
-            F.when(bracketed, F.col("__q")[2 * i + 1]).alias("hi"),
-        )
-        for i, (_, p) in enumerate(items)
-    ])
-    targets = (
-        stats.select("__g", "n", F.explode(specs).alias("__s"))
-        .select("__g", "n", "__s.*")
-        .withColumn("h", F.col("p") * (F.col("n") - 1))
-        .withColumn("r", F.floor("h").cast("long"))
-        .withColumn("frac", F.col("h") - F.col("r"))
-    )
-    joined = rows.join(targets, on="__g", how="inner")
-    part = ["__g", "pi"]
+    ).withColumn("__bracketed", F.col("n") >= F.lit(min_bracketed))
+    joined = rows.join(stats, on="__g", how="inner")
 
-    below = joined.groupBy(*part).agg(
-        F.count_if(F.col("lo").isNotNull() & (F.col("__v") < F.col("lo"))).alias("below")
-    )
-    candidates = joined.where(
-        F.col("lo").isNull() | ((F.col("__v") >= F.col("lo")) & (F.col("__v") <= F.col("hi")))
+    # Small groups: one bucket (-1) holding all rows, ranked once for every p.
+    # Large groups: one bucket per p holding only the rows inside its bracket.
+    in_bracket = F.array(*[
+        F.when((F.col("__v") >= F.col("__q")[2 * i]) & (F.col("__v") <= F.col("__q")[2 * i + 1]), F.lit(i))
+        for i in range(len(items))
+    ])
+    buckets = F.when(F.col("__bracketed"), F.filter(in_bracket, lambda b: b.isNotNull())).otherwise(F.array(F.lit(-1)))
+    candidates = joined.select("__g", "n", "__q", "__v", F.explode(buckets).alias("__b"))
+    below_each = F.array(*[
+        F.struct(F.lit(i).alias("__b"), (F.col("__v") < F.col("__q")[2 * i]).alias("__lt")) for i in range(len(items))
+    ])
+    below = (
+        joined.where(F.col("__bracketed"))
+        .select("__g", F.explode(below_each).alias("__e"))
+        .groupBy("__g", F.col("__e.__b").alias("__b"))
+        .agg(F.count_if(F.col("__e.__lt")).alias("below"))
     )
-    w = Window.partitionBy(*part).orderBy("__v")
+    w = Window.partitionBy("__g", "__b").orderBy("__v")
     ranked = candidates.withColumn("__rn", F.row_number().over(w) - 1)
-    positioned = ranked.join(below, on=part, how="inner").withColumn("pos", F.col("below") + F.col("__rn"))
-    picked = positioned.where((F.col("pos") == F.col("r")) | (F.col("pos") == F.col("r") + 1))
-    per_prob = picked.groupBy(*part, "n", "frac").agg(
-        F.max(F.when(F.col("pos") == F.col("r"), F.col("__v"))).alias("x0"),
-        F.max(F.when(F.col("pos") == F.col("r") + 1, F.col("__v"))).alias("x1"),
-    )
-    interpolated = per_prob.withColumn(
-        "pct",
-        F.when(F.col("frac") > 0, F.col("x0") + F.col("frac") * (F.col("x1") - F.col("x0"))).otherwise(F.col("x0")),
-    )
-    out = interpolated.groupBy("__g", "n").agg(
-        *[F.max(F.when(F.col("pi") == i, F.col("pct"))).alias(name) for i, (name, _) in enumerate(items)]
+    positioned = ranked.join(below, on=["__g", "__b"], how="left").withColumn(
+        "pos", F.coalesce(F.col("below"), F.lit(0)) + F.col("__rn")
     )
+    # For each p: the 0-based positions floor(h) and floor(h) + 1, h = p * (n - 1).
+    targets = []
+    for i, (_, p) in enumerate(items):
+        h = F.lit(p) * (F.col("n") - 1)
+        r = F.floor(h)
+        targets.append((i, h, r))
+    needed = None
+    for i, _, r in targets:
+        mine = (F.col("__b") == -1) | (F.col("__b") == i)
+        c = mine & ((F.col("pos") == r) | (F.col("pos") == r + 1))
+        needed = c if needed is None else needed | c
+    picked = positioned.where(needed)
+    aggs = []
+    for (name, _), (i, h, r) in zip(items, targets):
+        mine = (F.col("__b") == -1) | (F.col("__b") == i)
+        x0 = F.max(F.when(mine & (F.col("pos") == r), F.col("__v")))
+        x1 = F.max(F.when(mine & (F.col("pos") == r + 1), F.col("__v")))
+        frac = F.first(h - r)
+        aggs.append(F.when(frac > 0, x0 + frac * (x1 - x0)).otherwise(x0).alias(name))
+    out = picked.groupBy("__g", "n").agg(*aggs)
     return out.select(*[F.col("__g")[k].alias(k) for k in keys], "n", *[name for name, _ in items])
 
 
