@@ -14,8 +14,9 @@ Jobs and their state:
 * ``dedup_claims`` drops exact repeats with ``dropDuplicates`` over all
   columns (state holds one key per distinct row, kept until the stream ends
   because late re-deliveries may arrive weeks later) into the file sink.
-* ``hourly_arrivals`` counts rows per state and closed hour with a two-hour
-  watermark; later rows are dropped by design.
+* ``hourly_arrivals`` counts rows per state and hour with a two-hour
+  watermark: an hour is emitted once, when the watermark passes its end, and
+  a row arriving after its hour was closed is dropped.
 * ``late_arrival_audit`` counts, per source file, rows whose time lies behind
   the watermark the stream had reached before their batch.
 * ``city_report`` and ``top_prescribers`` keep the claim-count imputation
@@ -148,7 +149,12 @@ def start_dedup_claims(spark: SparkSession, source: StreamSource, out: str, chec
 
 def start_hourly_arrivals(spark: SparkSession, source: StreamSource, out: str, checkpoint: str,
                           available_now: bool = True) -> StreamingQuery:
-    """Rows per state and hour of ``received_at``, emitted once the hour closes under a 2-hour watermark."""
+    """Rows per state and hour of ``received_at``, emitted once the hour closes under a 2-hour watermark.
+
+    The watermark is the greatest ``received_at`` seen in earlier batches
+    minus two hours. A late row still counts while its hour is open and is
+    dropped once the watermark has passed the hour's end.
+    """
     counts = (
         source.read(spark)
         .withWatermark("received_at", WATERMARK_DELAY)

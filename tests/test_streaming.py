@@ -124,3 +124,41 @@ def test_csv_landing_exactly_once_across_restarts(spark, scratch):
     assert_same_rows(streams.current_csv_rows(spark, out).collect(), jobs.csv_claims_ingest(spark, folder).collect())
     assert_same_rows(streams.current_csv_quarantine(spark, out).collect(),
                      jobs.csv_claims_quarantine(spark, folder).collect())
+
+
+def _claim_rows(spark, rows):
+    """Invented claim rows: (state, source_file, received_at) with other columns defaulted."""
+    import datetime as dt
+
+    full = []
+    for state, source, ts in rows:
+        full.append((1, "L", "F", "C", state, "S", "S", "D", "G", None, 11, 1.0, 30, 1.0, "= 30.0", 2023, source,
+                     dt.datetime.fromisoformat(ts).replace(tzinfo=dt.timezone.utc)))
+    return spark.createDataFrame(full, schemas.CLAIMS)
+
+
+def test_watermark_drops_and_audits_late_rows(spark, scratch):
+    dest = os.path.join(scratch, "late-landing")
+    batches = [
+        [("OH", "f1", "2024-01-01 10:10:00"), ("OH", "f1", "2024-01-01 10:50:00")],
+        [("OH", "f2", "2024-01-01 13:30:00"), ("OH", "f2", "2024-01-01 12:40:00")],
+        # The watermark is now 13:30 - 2h = 11:30: 11:20 and 10:20 are behind it, 12:05 is not.
+        [("OH", "f3", "2024-01-01 11:20:00"), ("OH", "f3", "2024-01-01 10:20:00"),
+         ("OH", "f3", "2024-01-01 12:05:00"), ("TX", "f3", "2024-01-01 16:00:00")],
+    ]
+    audit_out, audit_ckpt = os.path.join(scratch, "audit"), os.path.join(scratch, "audit-ckpt")
+    hourly_out, hourly_ckpt = os.path.join(scratch, "hourly"), os.path.join(scratch, "hourly-ckpt")
+    source = _source(dest)
+    for i, rows in enumerate(batches):
+        _claim_rows(spark, rows).coalesce(1).write.parquet(os.path.join(scratch, f"stage{i}"))
+        part = [f for f in os.listdir(os.path.join(scratch, f"stage{i}")) if f.endswith(".parquet")][0]
+        os.makedirs(dest, exist_ok=True)
+        os.rename(os.path.join(scratch, f"stage{i}", part), os.path.join(dest, f"prescriber_claims-{i:03d}.parquet"))
+        streams.run_to_end(streams.start_late_arrival_audit(spark, source, audit_out, audit_ckpt))
+        streams.run_to_end(streams.start_hourly_arrivals(spark, source, hourly_out, hourly_ckpt))
+    audit = {r.source_file: (r.fact_rows, r.late_rows) for r in streams.current_late_arrivals(spark, audit_out).collect()}
+    assert audit == {"f1": (2, 0), "f2": (2, 0), "f3": (4, 2)}
+    hourly = {(r.nppes_provider_state, r.hour_start.hour): r.arrivals for r in spark.read.parquet(hourly_out).collect()}
+    # An hour is emitted once, after the watermark (finally 16:00 - 2h = 14:00) passes its end. A late row
+    # still counts while its hour is open (11:20) and is dropped once its hour has closed (10:20).
+    assert hourly == {("OH", 10): 2, ("OH", 11): 1, ("OH", 12): 2, ("OH", 13): 1}
