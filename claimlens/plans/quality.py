@@ -253,3 +253,27 @@ PRESCRIBER_STATE_MOVES_SQL = with_clean("""
 )
 SELECT p.presc_id, p.presc_state, m.states, p.fact_rows, p.trx_counts FROM per_state p JOIN movers m USING (presc_id)
 """)
+
+
+def _profile_sql() -> str:
+    datasets = [
+        ("cities", "cities", schemas.CITIES),
+        ("prescriber_claims", "prescriber_claims", schemas.CLAIMS),
+        ("clean_cities", "clean_cities", schemas.CLEAN_CITIES),
+        ("clean_prescribers", "clean_facts", schemas.CLEAN_PRESCRIBERS),
+    ]
+    parts = []
+    for dataset, relation, schema in datasets:
+        for f in schema.fields:
+            missing = f"{f.name} IS NULL"
+            if f.dataType.simpleString() in ("double", "float"):
+                missing += f" OR lower(CAST({f.name} AS VARCHAR)) LIKE '%nan%'"
+            parts.append(
+                f"SELECT '{dataset}' AS dataset, '{f.name}' AS column_name, '{f.dataType.simpleString()}' AS data_type, "
+                f"count(*) AS row_count, count(*) FILTER (WHERE {missing}) AS missing_count FROM {relation}"
+            )
+    return with_clean("\nUNION ALL\n".join(parts), cities=True)
+
+
+# One row per dataset and column, generated from the declared schemas.
+COLUMN_PROFILE_SQL = _profile_sql()

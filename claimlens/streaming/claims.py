@@ -320,3 +320,21 @@ def current_csv_rows(spark: SparkSession, out: str) -> DataFrame:
 
 def current_csv_quarantine(spark: SparkSession, out: str) -> DataFrame:
     return read_batches(spark, join_path(out, "quarantine"), schemas.CSV_QUARANTINE).drop("batch_id")
+
+
+# --- SQL statements of the final stream results (DuckDB dialect) ----------------------
+
+DEDUP_CLAIMS_SQL = "SELECT DISTINCT * FROM prescriber_claims"
+
+DAILY_STATE_CLAIMS_SQL = """
+SELECT nppes_provider_state,
+       CAST(DATE '1970-01-01' + CAST(floor(epoch_us(received_at) / 86400000000) AS INTEGER) AS DATE) AS arrival_date,
+       count(*) AS fact_rows, CAST(sum(total_claim_count) AS BIGINT) AS day_claims
+FROM prescriber_claims GROUP BY ALL
+"""
+
+FILE_ROW_COUNTS_SQL = """
+SELECT source_file, count(*) AS fact_rows, CAST(sum(total_claim_count) AS BIGINT) AS total_claims,
+       min(received_at) AS first_received_at, max(received_at) AS last_received_at
+FROM prescriber_claims GROUP BY source_file
+"""
