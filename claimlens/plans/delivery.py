@@ -33,7 +33,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens import schemas
 from claimlens.operators.cleaning import clean_cities, clean_prescribers
 from claimlens.plans import quality
 from claimlens.plans.reports import city_report, top_prescribers_by_state
@@ -205,9 +204,6 @@ def repeated_catalog_deliveries(spark: SparkSession, cities: DataFrame, claims:
     return spark.table(targets.table(CITY_REPORT))
 
 
-def city_report_columns_with_date() -> list[str]:
-    return [f.name for f in schemas.CITY_REPORT.fields] + [outputs.DATE_COLUMN]
-
 
 # --- SQL statements of the fixed-date rerun results --------------------------
 

@@ -42,7 +42,3 @@ def latest_per_key(changes: DataFrame, keys: list[str]) -> DataFrame:
     )
     return latest.select(*keys, *[F.col(f"__latest.{c}").alias(c) for c in values])
 
-
-def progress_before(progress: DataFrame, batch_id: int) -> DataFrame:
-    """Rows of a progress log written by batches before ``batch_id``."""
-    return progress.where(F.col(BATCH_COLUMN) < F.lit(batch_id))
