@@ -327,14 +327,19 @@ def new_landing_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.ready_folders(tables.read_landing_files(spark, data_dir), LANDING_CHECKPOINT)
 
 
+def _ingest_csv(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    out = join_path(work_dir(spark, "csv-ingest"), "parsed")
+    return csv_lines.ingest_claim_lines(spark, tables.read_claim_csv_lines(spark, data_dir), out)
+
+
 def csv_claims_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed fact rows of the delivered CSV files, bound by header name."""
-    return csv_lines.good_claim_rows(csv_lines.parse_claim_lines(tables.read_claim_csv_lines(spark, data_dir)))
+    """Typed fact rows of the delivered CSV files, bound by header name; bad lines go to a quarantine table."""
+    return _ingest_csv(spark, data_dir)[0]
 
 
 def csv_claims_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivered CSV lines that cannot become fact rows, with the reason."""
-    return csv_lines.quarantined_lines(csv_lines.parse_claim_lines(tables.read_claim_csv_lines(spark, data_dir)))
+    """Delivered CSV lines that cannot become fact rows, with the reason, as written by the ingest."""
+    return _ingest_csv(spark, data_dir)[1]
 
 
 # --- deliveries ---------------------------------------------------------------------
