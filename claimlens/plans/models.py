@@ -64,7 +64,8 @@ def claim_count_model(claims: DataFrame) -> DataFrame:
     train = kept.where(F.col("total_claim_count").isNotNull() & (F.col("npi") % HOLDOUT_MOD != 0)
                        & (F.col("total_claim_count") > 0))
     both = ["total_30_day_fill_count", "total_day_supply"]
-    usable = {c: (F.col(c).isNotNull() & (F.col(c) > 0)) for c in both}
+    # NaN compares greater than every number in Spark, so it is excluded explicitly.
+    usable = {c: (F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double")) & (F.col(c) > 0)) for c in both}
     beta_both = _fit_log_linear(train.where(usable[both[0]] & usable[both[1]]), "total_claim_count", both)
     beta_fill = _fit_log_linear(train.where(usable[both[0]]), "total_claim_count", both[:1])
     beta_days = _fit_log_linear(train.where(usable[both[1]]), "total_claim_count", both[1:])
@@ -76,9 +77,9 @@ def claim_count_model(claims: DataFrame) -> DataFrame:
         .otherwise(F.lit(float(median)))
     )
     targets = kept.where(F.col("total_claim_count").isNull() | (F.col("npi") % HOLDOUT_MOD == 0))
-    return targets.select(
-        *IDENTITY_COLUMNS, F.greatest(F.lit(1), F.round(raw, 0).cast("int")).alias("predicted_claims")
-    )
+    # Clamp before the cast so no prediction can overflow an int, in either ANSI mode.
+    bounded = F.least(F.greatest(F.round(raw, 0), F.lit(1.0)), F.lit(float(2**31 - 1)))
+    return targets.select(*IDENTITY_COLUMNS, bounded.cast("int").alias("predicted_claims"))
 
 
 # --- specialty classification ------------------------------------------------------------
