@@ -54,7 +54,8 @@ def drug_cost_outliers(clean: DataFrame) -> DataFrame:
     deviations = with_m.select("drug_name", F.abs(F.col("cost_per_day") - F.col("m")).alias("dev"))
     mads = exact_percentiles(deviations, ["drug_name"], "dev", {"mad": 0.5}).select("drug_name", "mad")
     scored = with_m.join(mads, on="drug_name", how="inner").withColumn(
-        "robust_z", (F.col("cost_per_day") - F.col("m")) / (F.lit(MAD_SCALE) * F.col("mad"))
+        "robust_z",
+        F.when(F.col("mad") > 0, (F.col("cost_per_day") - F.col("m")) / (F.lit(MAD_SCALE) * F.col("mad"))),
     )
     return scored.where((F.col("mad") > 0) & (F.abs("robust_z") > OUTLIER_Z)).select(
         "presc_id", "drug_name", "trx_cnt", "total_day_supply", "total_drug_cost", "cost_per_day", "robust_z"
