@@ -7,6 +7,7 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from claimlens import jobs
 from claimlens.sources import csv_lines, landing
@@ -178,3 +179,37 @@ def test_declared_read_binds_by_name(spark, scratch):
     out = jobs.claims_declared_read(spark, folder)
     assert [f.simpleString() for f in out.schema.fields][0] == "npi:bigint"
     assert out.count() == pq.ParquetFile(os.path.join(folder, "prescriber_claims.parquet")).metadata.num_rows
+
+
+def test_golden_rows_through_csv_folders(spark, scratch):
+    from claimlens import schemas
+    from claimlens.operators import cleaning
+    from claimlens.plans import reports
+    from tests.fixtures import CITY_ROWS, CLAIM_ROWS, EXPECTED_CITY_REPORT, EXPECTED_TOP_PRESCRIBERS
+
+    cities = spark.createDataFrame(CITY_ROWS, schemas.CITY_USED)
+    claims = spark.createDataFrame(CLAIM_ROWS, schemas.CLAIMS_USED)
+    # Reordered columns and an extra one: binding must go by header name.
+    cities_csv = cities.select("zips", "population", "county_name", "state_name", "state_id", "city",
+                               F.lit("x").alias("extra"))
+    opts = {"header": True, "ignoreTrailingWhiteSpace": False, "ignoreLeadingWhiteSpace": False}
+    cities_csv.write.options(**opts).csv(os.path.join(scratch, "city_dimension_parquet"))
+    claims.select(*reversed(claims.columns)).write.options(**opts).csv(os.path.join(scratch, "claims"))
+    read_cities = landing.read_detected(spark, os.path.join(scratch, "city_dimension_parquet"), schemas.CITY_USED)
+    read_claims = landing.read_detected(spark, os.path.join(scratch, "claims"), schemas.CLAIMS_USED)
+    city = reports.city_report(cleaning.clean_cities(read_cities), cleaning.clean_prescribers(read_claims))
+    # CSV reads '' as NULL, so the empty zip list of the Polk row counts as NULL.
+    expected_city = [r if r[2] != "POLK" else (*r[:4], None, *r[5:]) for r in EXPECTED_CITY_REPORT]
+    assert_same_rows(city.collect(), expected_city)
+    top = reports.top_prescribers_by_state(cleaning.clean_prescribers(read_claims))
+    # CSV also reads the empty-name prescriber's '' full name parts as NULL, which concat_ws skips alike.
+    assert_same_rows(top.collect(), EXPECTED_TOP_PRESCRIBERS)
+
+
+def test_csv_zip_codes_keep_leading_zeros(spark, scratch):
+    from claimlens import schemas
+
+    rows = [("A", "PR", "Puerto Rico", "X", 10, "00601"), ("B", "PR", "Puerto Rico", "Y", 20, "00602")]
+    spark.createDataFrame(rows, schemas.CITY_USED).write.option("header", True).csv(os.path.join(scratch, "c"))
+    read = landing.read_detected(spark, os.path.join(scratch, "c"), schemas.CITY_USED)
+    assert sorted(r.zips for r in read.collect()) == ["00601", "00602"]
