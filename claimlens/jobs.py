@@ -2,10 +2,12 @@
 
 The folder holds one Parquet file per table (``cities.parquet``,
 ``prescriber_claims.parquet``, ``claim_csv_lines.parquet`` and
-``landing_files.parquet``). Every job reads the whole tables it needs, binds
-columns by name with declared types and returns an unevaluated DataFrame.
-Jobs that write (deliveries, streams) write under a new folder inside the
-session's ``spark.checkpoint.dir``.
+``landing_files.parquet``). Every job reads the whole tables it needs and
+binds columns by name with declared types. Most jobs return an unevaluated
+DataFrame; jobs that write (deliveries, streams, the CSV ingest) or learn
+(models, clusters, MinHash signatures) run their Spark jobs first and return
+what they wrote or derived. Their outputs and checkpoints go under a new
+folder inside the session's ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
