@@ -61,17 +61,24 @@ HOUR_WINDOW = "1 hour"
 
 @dataclass(frozen=True)
 class StreamSource:
-    """A folder whose Parquet files arrive over time; ``pattern`` selects file names."""
+    """A folder whose Parquet files arrive over time; ``pattern`` selects file names.
+
+    With ``recursive`` the files may also land in subfolders (for example one
+    folder per delivery, as Spark writes them).
+    """
 
     folder: str
     schema: T.StructType
     pattern: str = "*.parquet"
     max_files_per_trigger: int | None = None
+    recursive: bool = False
 
     def read(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream.schema(self.schema).option("pathGlobFilter", self.pattern)
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
+        if self.recursive:
+            reader = reader.option("recursiveFileLookup", "true")
         return reader.parquet(self.folder)
 
 
