@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from claimlens.operators.cleaning import clean_cities, clean_prescribers
 from claimlens.plans import quality
-from claimlens.plans.reports import city_report, top_prescribers_by_state
+from claimlens.plans.reports import TOP_PRESCRIBER_COLUMNS, city_report, top_prescribers_by_state
 from claimlens.session import checkpoint_dir, join_path
 from claimlens.sinks import outputs
 
@@ -96,7 +96,9 @@ def build_reports(spark: SparkSession, claims: DataFrame, cities: DataFrame | No
                   which: tuple[str, ...] = (CITY_REPORT, TOP_PRESCRIBERS)) -> dict[str, DataFrame]:
     """Compute the requested reports from one cleaning of the facts; each returned report is checkpointed."""
     checkpoint_dir(spark)
-    clean = clean_prescribers(claims).persist(StorageLevel.MEMORY_AND_DISK)
+    # Only the columns the two reports read are kept in the cache.
+    needed = sorted(set(TOP_PRESCRIBER_COLUMNS) | {"presc_city"})
+    clean = clean_prescribers(claims).select(*needed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         out: dict[str, DataFrame] = {}
         if CITY_REPORT in which:
