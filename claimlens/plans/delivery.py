@@ -8,12 +8,13 @@ Execution plan of a run:
 
 1. The raw inputs' row counts are computed in one job and logged with their
    schemas.
-2. The clean facts are persisted (memory and disk) so both reports read the
-   input once; a lost cached block is recomputed from lineage.
-3. Each report is checkpointed to the shared ``spark.checkpoint.dir``. The
-   reports are small, and checkpointing cuts their lineage so every sink
-   writes identical rows and a lost executor during the writes never
-   re-runs the cleaning. The clean facts are released afterwards.
+2. The clean facts are computed once and written as a Parquet table under
+   the shared ``spark.checkpoint.dir``; both reports read that table, so the
+   raw input is cleaned once and a lost executor never re-runs the cleaning.
+   (Caching them instead is available.)
+3. Each report is checkpointed to the same shared folder. The reports are
+   small, and checkpointing cuts their lineage so every sink writes identical
+   rows.
 4. Files, catalog table and database table are written; only when all of
    them succeeded are the snapshots published. Any failure propagates, so a
    failed run publishes no snapshot.
@@ -36,7 +37,7 @@ from pyspark.sql import functions as F
 from claimlens.operators.cleaning import clean_cities, clean_prescribers
 from claimlens.plans import quality
 from claimlens.plans.reports import TOP_PRESCRIBER_COLUMNS, city_report, top_prescribers_by_state
-from claimlens.session import checkpoint_dir, join_path
+from claimlens.session import checkpoint_dir, join_path, work_dir
 from claimlens.sinks import outputs
 
 log = logging.getLogger(__name__)
@@ -93,12 +94,29 @@ def log_raw_inputs(named: dict[str, DataFrame]) -> dict[str, int]:
 
 
 def build_reports(spark: SparkSession, claims: DataFrame, cities: DataFrame | None,
-                  which: tuple[str, ...] = (CITY_REPORT, TOP_PRESCRIBERS)) -> dict[str, DataFrame]:
-    """Compute the requested reports from one cleaning of the facts; each returned report is checkpointed."""
+                  which: tuple[str, ...] = (CITY_REPORT, TOP_PRESCRIBERS),
+                  materialize: str = "table") -> dict[str, DataFrame]:
+    """Compute the requested reports from one cleaning of the facts; each returned report is checkpointed.
+
+    ``materialize`` decides how the clean facts are shared by the reports:
+    ``"table"`` (default) writes them once as a Parquet table in a new folder
+    under the shared checkpoint folder and reads that table back, which cuts
+    the lineage, so a lost executor never re-runs the cleaning; ``"cache"``
+    persists them in executor memory and disk instead.
+    """
     checkpoint_dir(spark)
-    # Only the columns the two reports read are kept in the cache.
+    # Only the columns the two reports read are kept.
     needed = sorted(set(TOP_PRESCRIBER_COLUMNS) | {"presc_city"})
-    clean = clean_prescribers(claims).select(*needed).persist(StorageLevel.MEMORY_AND_DISK)
+    clean = clean_prescribers(claims).select(*needed)
+    cached = None
+    if materialize == "table":
+        folder = work_dir(spark, "clean-facts")
+        clean.write.parquet(folder)
+        clean = spark.read.parquet(folder)
+    elif materialize == "cache":
+        clean = cached = clean.persist(StorageLevel.MEMORY_AND_DISK)
+    else:
+        raise ValueError(f"unknown materialization {materialize!r}")
     try:
         out: dict[str, DataFrame] = {}
         if CITY_REPORT in which:
@@ -109,7 +127,8 @@ def build_reports(spark: SparkSession, claims: DataFrame, cities: DataFrame | No
             out[TOP_PRESCRIBERS] = top_prescribers_by_state(clean).checkpoint(eager=True)
         return out
     finally:
-        clean.unpersist()
+        if cached is not None:
+            cached.unpersist()
 
 
 def deliver_report(spark: SparkSession, name: str, report: DataFrame, targets: DeliveryTargets,

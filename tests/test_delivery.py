@@ -135,3 +135,13 @@ def test_delivery_jobs_on_tables(spark):
         "2024-03-01": len(report), "2024-03-02": 2 * len(report)}
     restarted = jobs.restart_after_stop(spark, folder)
     assert_same_rows(restarted.drop("delivery_date").collect(), report)
+
+
+def test_clean_facts_table_and_cache_give_the_same_reports(spark):
+    folder = data_dir("odd")
+    cities, claims = jobs._cities(spark, folder), jobs._claims(spark, folder)
+    by_table = delivery.build_reports(spark, claims, cities, materialize="table")
+    by_cache = delivery.build_reports(spark, claims, cities, materialize="cache")
+    for name in (delivery.CITY_REPORT, delivery.TOP_PRESCRIBERS):
+        assert_same_rows(by_table[name].collect(), by_cache[name].collect())
+    assert_same_rows(by_table[delivery.CITY_REPORT].collect(), jobs.city_report(spark, folder).collect())
