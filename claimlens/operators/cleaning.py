@@ -61,6 +61,15 @@ def drop_missing(df: DataFrame, required: list[str]) -> DataFrame:
     return df if cond is None else df.where(cond)
 
 
+def range_filter(df: DataFrame, column: str, low, high) -> DataFrame:
+    """Rows with ``low <= column <= high``; both bounds inclusive and NULL fails.
+
+    A plain ``between`` predicate, so Catalyst can push it towards the scan
+    where the column comes straight from the input.
+    """
+    return df.where(F.col(column).between(low, high))
+
+
 def rename_claims(claims: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """One projection of the raw claims into the clean layout, before imputation.
 

@@ -17,7 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.functions import token_count
-from claimlens.operators.cleaning import clean_cities, clean_prescribers, drop_missing, round_half_away
+from claimlens.operators.cleaning import (
+    clean_cities,
+    clean_prescribers,
+    drop_missing,
+    range_filter,
+    round_half_away,
+)
 from claimlens.operators.ranking import top_k_with_ties
 
 CITY_REPORT_COLUMNS = ["city", "state_name", "county_name", "population", "zip_counts", "trx_counts", "presc_counts"]
@@ -57,7 +63,7 @@ def city_report(clean_city_rows: DataFrame, clean_facts: DataFrame) -> DataFrame
 
 def experience_range(clean_facts: DataFrame, low: int = EXPERIENCE_LOW, high: int = EXPERIENCE_HIGH) -> DataFrame:
     """Rows with ``low <= years_of_exp <= high``; NULL experience fails."""
-    return clean_facts.where(F.col("years_of_exp").between(low, high))
+    return range_filter(clean_facts, "years_of_exp", low, high)
 
 
 def top_prescribers_by_state(clean_facts: DataFrame, low: int = EXPERIENCE_LOW, high: int = EXPERIENCE_HIGH,
