@@ -30,7 +30,8 @@ Jobs and their state:
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,6 +83,29 @@ class StreamSource:
         return reader.parquet(self.folder)
 
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Start a stateful stream with ``partitions`` state-store partitions.
+
+    A stream fixes its number of state partitions when it first starts (from
+    the shuffle-partition setting, then kept in its checkpoint), and adaptive
+    execution does not resize stateful operators. The setting is changed only
+    while the query starts, which copies the session configuration, and is
+    restored right after. By default the stream gets one state partition per
+    core of the cluster.
+    """
+    n = partitions or spark.sparkContext.defaultParallelism
+    previous = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, previous)
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an available-now query to finish; re-raise its failure."""
     query.awaitTermination()
@@ -115,12 +139,13 @@ FILE_COUNTS_SCHEMA = T.StructType([
 
 
 def start_daily_state_claims(spark: SparkSession, source: StreamSource, out: str, checkpoint: str,
-                             available_now: bool = True) -> StreamingQuery:
+                             available_now: bool = True, partitions: int | None = None) -> StreamingQuery:
     """Running per-state daily row and claim counts; a late row counts on its own arrival day."""
     agg = source.read(spark).groupBy(
         "nppes_provider_state", utc_date(F.col("received_at")).alias("arrival_date")
     ).agg(F.count(F.lit(1)).alias("fact_rows"), F.sum("total_claim_count").alias("day_claims"))
-    return _start_batches(agg, lambda df, bid: write_batch(df, out, bid), checkpoint, "update", available_now)
+    with state_partitions(spark, partitions):
+        return _start_batches(agg, lambda df, bid: write_batch(df, out, bid), checkpoint, "update", available_now)
 
 
 def current_daily_state_claims(spark: SparkSession, out: str) -> DataFrame:
@@ -128,7 +153,7 @@ def current_daily_state_claims(spark: SparkSession, out: str) -> DataFrame:
 
 
 def start_file_row_counts(spark: SparkSession, source: StreamSource, out: str, checkpoint: str,
-                          available_now: bool = True) -> StreamingQuery:
+                          available_now: bool = True, partitions: int | None = None) -> StreamingQuery:
     """Running per-source-file row and claim counts and arrival span."""
     agg = source.read(spark).groupBy("source_file").agg(
         F.count(F.lit(1)).alias("fact_rows"),
@@ -136,7 +161,8 @@ def start_file_row_counts(spark: SparkSession, source: StreamSource, out: str, c
         F.min("received_at").alias("first_received_at"),
         F.max("received_at").alias("last_received_at"),
     )
-    return _start_batches(agg, lambda df, bid: write_batch(df, out, bid), checkpoint, "update", available_now)
+    with state_partitions(spark, partitions):
+        return _start_batches(agg, lambda df, bid: write_batch(df, out, bid), checkpoint, "update", available_now)
 
 
 def current_file_row_counts(spark: SparkSession, out: str) -> DataFrame:
@@ -146,16 +172,17 @@ def current_file_row_counts(spark: SparkSession, out: str) -> DataFrame:
 # --- deduplication and watermarked windows into the file sink ------------------------
 
 def start_dedup_claims(spark: SparkSession, source: StreamSource, out: str, checkpoint: str,
-                       available_now: bool = True) -> StreamingQuery:
+                       available_now: bool = True, partitions: int | None = None) -> StreamingQuery:
     """Pass the claim stream on without exact repeats (all columns compared; NaN equals NaN)."""
     deduped = source.read(spark).dropDuplicates()
     writer = deduped.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    with state_partitions(spark, partitions):
+        return writer.start()
 
 
 def start_hourly_arrivals(spark: SparkSession, source: StreamSource, out: str, checkpoint: str,
-                          available_now: bool = True) -> StreamingQuery:
+                          available_now: bool = True, partitions: int | None = None) -> StreamingQuery:
     """Rows per state and hour of ``received_at``, emitted once the hour closes under a 2-hour watermark.
 
     The watermark is the greatest ``received_at`` seen in earlier batches
@@ -177,7 +204,8 @@ def start_hourly_arrivals(spark: SparkSession, source: StreamSource, out: str, c
     writer = counts.writeStream.outputMode("append").format("parquet").option("path", out) \
         .option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    with state_partitions(spark, partitions):
+        return writer.start()
 
 
 # --- late-arrival audit with the stream's own progress ---------------------------------

@@ -162,3 +162,14 @@ def test_watermark_drops_and_audits_late_rows(spark, scratch):
     # An hour is emitted once, after the watermark (finally 16:00 - 2h = 14:00) passes its end. A late row
     # still counts while its hour is open (11:20) and is dropped once its hour has closed (10:20).
     assert hourly == {("OH", 10): 2, ("OH", 11): 1, ("OH", 12): 2, ("OH", 13): 1}
+
+
+def test_state_partitions_leave_the_session_setting_unchanged(spark, scratch, claims_landing):
+    folder, dest, staged = claims_landing
+    _release(staged, dest, "prescriber_claims", 4)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    out, ckpt = os.path.join(scratch, "daily"), os.path.join(scratch, "daily-ckpt")
+    query = streams.start_daily_state_claims(spark, _source(dest), out, ckpt, partitions=3)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    streams.run_to_end(query)
+    assert streams.current_daily_state_claims(spark, out).count() > 0
