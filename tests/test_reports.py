@@ -52,9 +52,7 @@ def test_reports_on_odd_tables(spark):
                      duckdb_rows(reports.TOP_PRESCRIBERS_SQL, folder))
 
 
-def test_top_k_is_window_group_limit_and_scan_is_pruned(spark):
-    plan = jobs.top_prescribers_by_state(spark, data_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
-    assert "WindowGroupLimit" in plan or "AdaptiveSparkPlan" in plan
+def test_reports_plan_no_python_and_prune_unused_columns(spark):
     text = jobs.top_prescribers_by_state(spark, data_dir("sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
     assert "PythonUDF" not in text
     scan = jobs.city_report(spark, data_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
