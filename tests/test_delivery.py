@@ -145,3 +145,12 @@ def test_clean_facts_table_and_cache_give_the_same_reports(spark):
     for name in (delivery.CITY_REPORT, delivery.TOP_PRESCRIBERS):
         assert_same_rows(by_table[name].collect(), by_cache[name].collect())
     assert_same_rows(by_table[delivery.CITY_REPORT].collect(), jobs.city_report(spark, folder).collect())
+
+
+def test_jdbc_overwrite_replaces_the_table(spark):
+    url = f"jdbc:derby:memory:o_{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": jobs.EMBEDDED_JDBC_DRIVER}
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    outputs.append_jdbc(df, url, "t", props)
+    assert outputs.append_jdbc(df.limit(1), url, "t", props, mode="overwrite") == 1
+    assert spark.read.jdbc(url, "t", properties=props).count() == 1
