@@ -35,6 +35,7 @@ def _claims(spark: SparkSession, data_dir: str, used_only: bool = True) -> DataF
 
 
 def clean_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean claim facts (the shared input of most jobs)."""
     return cleaning.clean_prescribers(_claims(spark, data_dir))
 
 
