@@ -2,7 +2,8 @@
 
 Example::
 
-    spark-submit --py-files claimlens.zip claimlens/cli.py --cities hdfs:///staging/city_dimension/load_date=2024-05-06 \
+    spark-submit --py-files claimlens.zip claimlens/cli.py \
+        --cities hdfs:///staging/city_dimension/load_date=2024-05-06 \
         --claims hdfs:///staging/prescriber_fact/load_date=2024-05-06 --output hdfs:///reports \
         --snapshots abfss://exports@acct.dfs.core.windows.net/prescriber --database prescriber \
         --jdbc-url jdbc:postgresql://db:5432/prescriber --jdbc-user etl --jdbc-password-env PGPASSWORD

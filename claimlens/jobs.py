@@ -205,7 +205,8 @@ def cities_without_prescribers(spark: SparkSession, data_dir: str) -> DataFrame:
     """City rows the city report omits because no clean fact matches them."""
     cities = _cities(spark, data_dir, used_only=False)
     with_id = cities.select("city_id", F.upper("city").alias("city"), "state_id")
-    return dimension.cities_without_prescribers(with_id, cleaning.clean_rows_without_imputation(_claims(spark, data_dir)))
+    clean = cleaning.clean_rows_without_imputation(_claims(spark, data_dir))
+    return dimension.cities_without_prescribers(with_id, clean)
 
 
 def city_report_normalized_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -296,7 +297,8 @@ def approx_drug_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_prescribers_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct prescribers per fact state and city."""
-    return statistics.approx_distinct_prescribers_by_city(cleaning.clean_rows_without_imputation(_claims(spark, data_dir)))
+    clean = cleaning.clean_rows_without_imputation(_claims(spark, data_dir))
+    return statistics.approx_distinct_prescribers_by_city(clean)
 
 
 def approx_city_report(spark: SparkSession, data_dir: str) -> DataFrame:

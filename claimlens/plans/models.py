@@ -221,6 +221,8 @@ def prescriber_clusters(spark: SparkSession, clean: DataFrame, k: int = 8, max_i
 # --- peer-relative anomaly scores -------------------------------------------------------------
 
 ANOMALY_FEATURES = ["claims_per_row", "cost_per_claim", "days_per_claim", "distinct_drugs"]
+# Normal-consistency constant of the median absolute deviation.
+MAD_SCALE = 1.4826
 MIN_PEERS = 5
 
 
@@ -257,7 +259,8 @@ def claim_anomaly_scores(clean: DataFrame) -> DataFrame:
     )
     scored = dev.join(mad, on=peer, how="inner")
     zs = [
-        F.when(F.col(f"d_{c}") > 0, (F.col(c) - F.col(f"m_{c}")) / (F.lit(1.4826) * F.col(f"d_{c}"))).otherwise(F.lit(0.0))
+        F.when(F.col(f"d_{c}") > 0, (F.col(c) - F.col(f"m_{c}")) / (F.lit(MAD_SCALE) * F.col(f"d_{c}")))
+        .otherwise(F.lit(0.0))
         for c in ANOMALY_FEATURES
     ]
     zsq = [F.coalesce(z * z, F.lit(0.0)) for z in zs]

@@ -269,7 +269,8 @@ def _profile_sql() -> str:
             if f.dataType.simpleString() in ("double", "float"):
                 missing += f" OR lower(CAST({f.name} AS VARCHAR)) LIKE '%nan%'"
             parts.append(
-                f"SELECT '{dataset}' AS dataset, '{f.name}' AS column_name, '{f.dataType.simpleString()}' AS data_type, "
+                f"SELECT '{dataset}' AS dataset, '{f.name}' AS column_name, "
+                f"'{f.dataType.simpleString()}' AS data_type, "
                 f"count(*) AS row_count, count(*) FILTER (WHERE {missing}) AS missing_count FROM {relation}"
             )
     return with_clean("\nUNION ALL\n".join(parts), cities=True)

@@ -156,7 +156,8 @@ def test_watermark_drops_and_audits_late_rows(spark, scratch):
         os.rename(os.path.join(scratch, f"stage{i}", part), os.path.join(dest, f"prescriber_claims-{i:03d}.parquet"))
         streams.run_to_end(streams.start_late_arrival_audit(spark, source, audit_out, audit_ckpt))
         streams.run_to_end(streams.start_hourly_arrivals(spark, source, hourly_out, hourly_ckpt))
-    audit = {r.source_file: (r.fact_rows, r.late_rows) for r in streams.current_late_arrivals(spark, audit_out).collect()}
+    audit = {r.source_file: (r.fact_rows, r.late_rows)
+             for r in streams.current_late_arrivals(spark, audit_out).collect()}
     assert audit == {"f1": (2, 0), "f2": (2, 0), "f3": (4, 2)}
     hourly = {(r.nppes_provider_state, r.hour_start.hour): r.arrivals for r in spark.read.parquet(hourly_out).collect()}
     # An hour is emitted once, after the watermark (finally 16:00 - 2h = 14:00) passes its end. A late row
