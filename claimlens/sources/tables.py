@@ -18,15 +18,22 @@ from claimlens import schemas
 
 
 def bind_columns(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select ``schema``'s columns by name, cast to their declared types."""
+    """Select ``schema``'s columns by name, cast to their declared types.
+
+    Text that does not parse as the declared type (a CSV field such as
+    '123X' for a number) becomes NULL whatever the session's ANSI setting;
+    casts between typed columns are plain casts.
+    """
     current = {f.name: f.dataType for f in df.schema.fields}
     cols = []
     for field in schema.fields:
         if field.name not in current:
             raise ValueError(f"input lacks column {field.name!r}; has {sorted(current)}")
         c = F.col(field.name)
-        if current[field.name] != field.dataType:
-            c = c.cast(field.dataType)
+        source = current[field.name]
+        if source != field.dataType:
+            from_text = isinstance(source, T.StringType) and not isinstance(field.dataType, T.StringType)
+            c = c.try_cast(field.dataType) if from_text else c.cast(field.dataType)
         cols.append(c.alias(field.name))
     return df.select(*cols)
 

@@ -213,3 +213,15 @@ def test_csv_zip_codes_keep_leading_zeros(spark, scratch):
     spark.createDataFrame(rows, schemas.CITY_USED).write.option("header", True).csv(os.path.join(scratch, "c"))
     read = landing.read_detected(spark, os.path.join(scratch, "c"), schemas.CITY_USED)
     assert sorted(r.zips for r in read.collect()) == ["00601", "00602"]
+
+
+def test_declared_csv_read_turns_bad_numbers_into_null(spark, scratch):
+    from claimlens import schemas
+
+    # Invented rows with an unparseable population.
+    rows = [("A", "PR", "P", "X", "12", "00601"), ("B", "PR", "P", "Y", "12X", "00602")]
+    spark.createDataFrame(rows, "city string, state_id string, state_name string, county_name string, "
+                                "population string, zips string").write.option("header", True).csv(
+        os.path.join(scratch, "c"))
+    read = landing.read_detected(spark, os.path.join(scratch, "c"), schemas.CITY_USED)
+    assert sorted((r.city, r.population) for r in read.collect()) == [("A", 12), ("B", None)]
