@@ -287,7 +287,9 @@ def drug_cost_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drug_cost_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean rows whose cost per day is far from the drug's usual value (robust z > 3.5)."""
-    return statistics.drug_cost_outliers(clean_facts(spark, data_dir))
+    claims = _claims(spark, data_dir)
+    return statistics.drug_cost_outliers(cleaning.clean_prescribers(claims),
+                                         basis=cleaning.clean_rows_without_imputation(claims))
 
 
 def approx_drug_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimlens.session import checkpoint_dir
+
 DEFAULT_ACCURACY = 2000
 
 
@@ -44,10 +46,13 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, probs: dict[st
     # One struct key per group: struct equality treats NULL fields as equal,
     # so NULL group values survive the internal joins.
     rows = df.select(F.struct(*keys).alias("__g"), F.col(value).alias("__v"))
+    # One row per group; checkpointing it means the two later passes over the
+    # rows (ranking inside brackets, counting below them) reuse it.
+    checkpoint_dir(df.sparkSession)
     stats = rows.groupBy("__g").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("__v", fractions, accuracy).alias("__q"),
-    ).withColumn("__bracketed", F.col("n") >= F.lit(min_bracketed))
+    ).withColumn("__bracketed", F.col("n") >= F.lit(min_bracketed)).checkpoint(eager=True)
     joined = rows.join(stats, on="__g", how="inner")
 
     # Small groups: one bucket (-1) holding all rows, ranked once for every p.

@@ -43,17 +43,34 @@ GROUP BY drug_name
 """)
 
 
-def drug_cost_outliers(clean: DataFrame) -> DataFrame:
-    """Rows whose cost per day of supply lies more than 3.5 robust z-scores from the drug's median."""
-    rows = _costed(clean).where(F.col("total_day_supply") > 0).select(
-        "presc_id", "drug_name", "trx_cnt", "total_day_supply", "total_drug_cost",
-        (F.col("total_drug_cost") / F.col("total_day_supply")).alias("cost_per_day"),
+def drug_cost_outliers(clean: DataFrame, basis: DataFrame | None = None) -> DataFrame:
+    """Rows whose cost per day of supply lies more than 3.5 robust z-scores from the drug's median.
+
+    ``basis`` may give the same rows without the claim-count imputation (cost
+    and supply are untouched by it); the per-drug median and median absolute
+    deviation are then computed from it, and the imputed ``clean`` rows are
+    read once, for the flagged output. Both per-drug tables are small and are
+    checkpointed, so no pass over the rows is repeated.
+    """
+    def per_day(frame: DataFrame) -> DataFrame:
+        return _costed(frame).where(F.col("total_day_supply") > 0).withColumn(
+            "cost_per_day", F.col("total_drug_cost") / F.col("total_day_supply")
+        )
+
+    stats_rows = per_day(basis if basis is not None else clean).select("drug_name", "cost_per_day")
+    medians = exact_percentiles(stats_rows, ["drug_name"], "cost_per_day", {"m": 0.5}).select(
+        "drug_name", "m"
+    ).checkpoint(eager=True)
+    deviations = stats_rows.join(medians, on="drug_name", how="inner").select(
+        "drug_name", F.abs(F.col("cost_per_day") - F.col("m")).alias("dev")
+    )
+    mads = exact_percentiles(deviations, ["drug_name"], "dev", {"mad": 0.5}).select(
+        "drug_name", "mad"
+    ).checkpoint(eager=True)
+    rows = per_day(clean).select(
+        "presc_id", "drug_name", "trx_cnt", "total_day_supply", "total_drug_cost", "cost_per_day"
     )
-    medians = exact_percentiles(rows, ["drug_name"], "cost_per_day", {"m": 0.5}).select("drug_name", "m")
-    with_m = rows.join(medians, on="drug_name", how="inner")
-    deviations = with_m.select("drug_name", F.abs(F.col("cost_per_day") - F.col("m")).alias("dev"))
-    mads = exact_percentiles(deviations, ["drug_name"], "dev", {"mad": 0.5}).select("drug_name", "mad")
-    scored = with_m.join(mads, on="drug_name", how="inner").withColumn(
+    scored = rows.join(medians, on="drug_name", how="inner").join(mads, on="drug_name", how="inner").withColumn(
         "robust_z",
         F.when(F.col("mad") > 0, (F.col("cost_per_day") - F.col("m")) / (F.lit(MAD_SCALE) * F.col("mad"))),
     )
