@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlens import schemas
@@ -238,8 +238,10 @@ def prescriber_state_moves(clean: DataFrame) -> DataFrame:
     per_state = clean.where(F.col("presc_state").isNotNull()).groupBy("presc_id", "presc_state").agg(
         F.count(F.lit(1)).alias("fact_rows"), F.sum("trx_cnt").alias("trx_counts")
     )
-    movers = per_state.groupBy("presc_id").agg(F.count(F.lit(1)).alias("states")).where(F.col("states") >= 2)
-    return per_state.join(movers, on="presc_id", how="inner").select(
+    # A window over the aggregated rows (at most one per state for each
+    # prescriber) counts the states without reading the facts a second time.
+    states = F.count(F.lit(1)).over(Window.partitionBy("presc_id"))
+    return per_state.withColumn("states", states).where(F.col("states") >= 2).select(
         "presc_id", "presc_state", "states", "fact_rows", "trx_counts"
     )
 
