@@ -26,6 +26,10 @@ Jobs and their state:
   report is computed from those partials.
 * ``csv_landing`` parses each landed claim file with its own header and
   writes good rows and quarantined lines per batch.
+
+The stateful jobs take their number of state partitions as an argument
+(default: one per core of the cluster); it is fixed for the life of the
+stream's checkpoint.
 """
 
 from __future__ import annotations
