@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from claimlens.functions import first_digits_int, full_name
 
+# Country stamped on every clean fact row.
 COUNTRY = "USA"
 
 CLEAN_PRESCRIBER_COLUMNS = [
