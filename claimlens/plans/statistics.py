@@ -98,10 +98,15 @@ FROM scored WHERE mad > 0 AND abs(robust_z) > {OUTLIER_Z}
 """)
 
 
+# Sketch accuracy of the estimated quantiles: rank error at most n/1000, ten
+# times inside the 1% the estimates are meant for, with small per-drug sketches.
+QUANTILE_ACCURACY = 1000
+
+
 def approx_drug_cost_quantiles(clean: DataFrame) -> DataFrame:
-    """Sketch-based median and 90th percentile of row cost per drug (rank error <= n/10000)."""
+    """Sketch-based median and 90th percentile of row cost per drug (rank error <= n/1000)."""
     return approx_percentiles(_costed(clean), ["drug_name"], "total_drug_cost",
-                              {"median_cost": 0.5, "p90_cost": 0.9})
+                              {"median_cost": 0.5, "p90_cost": 0.9}, accuracy=QUANTILE_ACCURACY)
 
 
 def approx_distinct_prescribers_by_city(clean: DataFrame) -> DataFrame:
