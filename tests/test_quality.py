@@ -54,3 +54,26 @@ def test_raw_row_counts(spark):
     got = {r.table_name: r.row_count for r in jobs.raw_row_counts(spark, folder).collect()}
     for table, n in got.items():
         assert n == pq.ParquetFile(os.path.join(folder, f"{table}.parquet")).metadata.num_rows
+
+
+def test_redelivery_keeps_first_arrival_and_least_file_on_ties(spark):
+    import datetime as dt
+
+    from claimlens import schemas
+    from claimlens.plans import quality
+
+    def row(source, ts, drug="D", cost=1.0):
+        # Invented claim row; only the arrival columns and a few values vary.
+        return (1, "L", "F", "C", "OH", "S", "S", drug, "G", None, 11, 1.0, 30, cost, "= 30.0", 2023, source,
+                dt.datetime.fromisoformat(ts).replace(tzinfo=dt.timezone.utc))
+
+    rows = [
+        row("b.csv", "2024-01-02 00:00:00"), row("a.csv", "2024-01-03 00:00:00"),
+        row("c.csv", "2024-01-02 00:00:00"),
+        row("z.csv", "2024-01-05 00:00:00", drug="E"), row("y.csv", "2024-01-05 00:00:00", drug="E"),
+        row("x.csv", "2024-01-01 00:00:00", drug="F", cost=float("nan")),
+        row("w.csv", "2024-01-04 00:00:00", drug="F", cost=float("nan")),
+    ]
+    out = {r.drug_name: (r.first_source_file, r.first_received_at.day, r.copies)
+           for r in quality.dedup_redelivered_claims(spark.createDataFrame(rows, schemas.CLAIMS)).collect()}
+    assert out == {"D": ("b.csv", 2, 3), "E": ("y.csv", 5, 2), "F": ("x.csv", 1, 2)}
