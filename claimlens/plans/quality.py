@@ -226,14 +226,18 @@ def column_profile(named: dict[str, DataFrame]) -> DataFrame:
 
 def drug_generic_consistency(raw_claims: DataFrame) -> DataFrame:
     """Drug names (exact text) coded with two or more distinct generic names, with rows per drug."""
-    named = raw_claims.where(F.col("drug_name").isNotNull())
+    # Hash-aggregate (drug, generic) pairs first; the string minimum and
+    # maximum then run over that small table.
+    pairs = raw_claims.where(F.col("drug_name").isNotNull()).groupBy("drug_name", "generic_name").agg(
+        F.count(F.lit(1)).alias("rows")
+    )
     return (
-        named.groupBy("drug_name")
+        pairs.groupBy("drug_name")
         .agg(
-            F.count_distinct("generic_name").alias("generic_names"),
+            F.count("generic_name").alias("generic_names"),
             F.min("generic_name").alias("first_generic"),
             F.max("generic_name").alias("last_generic"),
-            F.count(F.lit(1)).alias("raw_rows"),
+            F.sum("rows").alias("raw_rows"),
         )
         .where(F.col("generic_names") >= 2)
     )

@@ -314,11 +314,18 @@ SPECIALTY_TOP_DRUGS_SQL = _ranked_groups_sql("presc_spclt", 3)
 
 def top_prescribers_by_total_claims(clean: DataFrame, k: int = 5) -> DataFrame:
     """Per state, prescribers with the k highest distinct summed claims (20-50 years), ties kept."""
-    agg = experience_range(clean).groupBy("presc_state", "presc_id").agg(
-        F.min("presc_fullname").alias("presc_fullname"),
+    # The rows are first hash-aggregated with the name in the key; the least
+    # name (a string minimum, which Spark sorts for) is then taken over that
+    # small table only.
+    per_name = experience_range(clean).groupBy("presc_state", "presc_id", "presc_fullname").agg(
         F.sum("trx_cnt").alias("total_trx"),
         F.count(F.lit(1)).alias("fact_rows"),
     )
+    agg = per_name.groupBy("presc_state", "presc_id").agg(
+        F.min("presc_fullname").alias("presc_fullname"),
+        F.sum("total_trx").alias("total_trx"),
+        F.sum("fact_rows").alias("fact_rows"),
+    )
     return top_k_with_ties(agg, ["presc_state"], "total_trx", k, rank_col="trx_rank")
 
 
