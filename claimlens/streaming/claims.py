@@ -12,8 +12,9 @@ Jobs and their state:
   aggregations in update mode; each batch's changed groups go to a change
   log and the current result is every group's latest row.
 * ``dedup_claims`` drops exact repeats with ``dropDuplicates`` over all
-  columns (state holds one key per distinct row, kept until the stream ends
-  because late re-deliveries may arrive weeks later) into the file sink.
+  columns into the file sink. Exact by default: the state holds one key per
+  distinct row for the life of the stream, because re-deliveries may arrive
+  weeks later. An optional maximum delay bounds the state instead.
 * ``hourly_arrivals`` counts rows per state and hour with a two-hour
   watermark: an hour is emitted once, when the watermark passes its end, and
   a row arriving after its hour was closed is dropped.
@@ -176,9 +177,23 @@ def current_file_row_counts(spark: SparkSession, out: str) -> DataFrame:
 # --- deduplication and watermarked windows into the file sink ------------------------
 
 def start_dedup_claims(spark: SparkSession, source: StreamSource, out: str, checkpoint: str,
-                       available_now: bool = True, partitions: int | None = None) -> StreamingQuery:
-    """Pass the claim stream on without exact repeats (all columns compared; NaN equals NaN)."""
-    deduped = source.read(spark).dropDuplicates()
+                       available_now: bool = True, partitions: int | None = None,
+                       max_delay: str | None = None) -> StreamingQuery:
+    """Pass the claim stream on without exact repeats (all columns compared; NaN equals NaN).
+
+    By default the result is exact: the state keeps one key per distinct row
+    for the life of the stream, because a re-delivery may arrive at any
+    time. With ``max_delay`` (for example ``"30 days"``) the state is bounded
+    instead: a key is kept only until the watermark on ``received_at`` (the
+    latest time seen minus ``max_delay``) passes it, and rows older than the
+    watermark are dropped. That trade is right only when re-deliveries and
+    late rows are known to arrive within ``max_delay``.
+    """
+    stream = source.read(spark)
+    if max_delay is None:
+        deduped = stream.dropDuplicates()
+    else:
+        deduped = stream.withWatermark("received_at", max_delay).dropDuplicatesWithinWatermark()
     writer = deduped.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     with state_partitions(spark, partitions):

@@ -174,3 +174,13 @@ def test_state_partitions_leave_the_session_setting_unchanged(spark, scratch, cl
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     streams.run_to_end(query)
     assert streams.current_daily_state_claims(spark, out).count() > 0
+
+
+def test_bounded_dedup_drops_repeats_within_the_delay(spark, scratch, claims_landing):
+    folder, dest, staged = claims_landing
+    _release(staged, dest, "prescriber_claims", 4)
+    out, ckpt = os.path.join(scratch, "dedup-bounded"), os.path.join(scratch, "dedup-bounded-ckpt")
+    streams.run_to_end(streams.start_dedup_claims(spark, _source(dest), out, ckpt, max_delay="3650 days"))
+    raw = jobs._raw_claims(spark, folder)
+    # With a delay longer than the data's span nothing is late, so the result is exact.
+    assert_same_rows(spark.read.parquet(out).collect(), raw.distinct().collect())
