@@ -20,17 +20,25 @@ from claimlens import schemas
 def bind_columns(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select ``schema``'s columns by name, cast to their declared types.
 
-    Text that does not parse as the declared type (a CSV field such as
-    '123X' for a number) becomes NULL whatever the session's ANSI setting;
-    casts between typed columns are plain casts.
+    Names match as Spark resolves them (case-insensitively unless
+    ``spark.sql.caseSensitive`` is on). Text that does not parse as the
+    declared type (a CSV field such as '123X' for a number) becomes NULL
+    whatever the session's ANSI setting; casts between typed columns are
+    plain casts.
     """
-    current = {f.name: f.dataType for f in df.schema.fields}
+    case_sensitive = str(df.sparkSession.conf.get("spark.sql.caseSensitive", "false")).lower() == "true"
+
+    def key(name: str) -> str:
+        return name if case_sensitive else name.lower()
+
+    current = {key(f.name): f for f in df.schema.fields}
     cols = []
     for field in schema.fields:
-        if field.name not in current:
-            raise ValueError(f"input lacks column {field.name!r}; has {sorted(current)}")
-        c = F.col(field.name)
-        source = current[field.name]
+        found = current.get(key(field.name))
+        if found is None:
+            raise ValueError(f"input lacks column {field.name!r}; has {sorted(f.name for f in df.schema.fields)}")
+        c = F.col(f"`{found.name}`")
+        source = found.dataType
         if source != field.dataType:
             from_text = isinstance(source, T.StringType) and not isinstance(field.dataType, T.StringType)
             c = c.try_cast(field.dataType) if from_text else c.cast(field.dataType)

@@ -225,3 +225,15 @@ def test_declared_csv_read_turns_bad_numbers_into_null(spark, scratch):
         os.path.join(scratch, "c"))
     read = landing.read_detected(spark, os.path.join(scratch, "c"), schemas.CITY_USED)
     assert sorted((r.city, r.population) for r in read.collect()) == [("A", 12), ("B", None)]
+
+
+def test_binding_matches_names_as_spark_resolves_them(spark):
+    from claimlens import schemas
+    from claimlens.sources.tables import bind_columns
+
+    df = spark.createDataFrame([("A", "PR", "P", "X", 1, "00601", "extra")],
+                               "CITY string, State_Id string, state_name string, county_name string, "
+                               "Population int, zips string, other string")
+    bound = bind_columns(df, schemas.CITY_USED)
+    assert bound.columns == [f.name for f in schemas.CITY_USED.fields]
+    assert bound.first().population == 1
