@@ -37,3 +37,18 @@ def test_cli_success_and_failure(scratch):
                    "--jdbc-url", "jdbc:derby:memory:cli_bad;create=true", *common], scratch)
     assert failed.returncode == 1
     assert not os.path.exists(os.path.join(scratch, "snap2"))
+
+
+def test_cli_reads_csv_input_folders(spark, scratch):
+    src = data_dir("sf0.001")
+    for table, folder in (("cities", "cities"), ("prescriber_claims", "claims")):
+        df = spark.read.parquet(os.path.join(src, f"{table}.parquet"))
+        # Reversed column order: the run must bind CSV columns by header name.
+        df.select(*reversed(df.columns)).write.option("header", True).csv(os.path.join(scratch, folder))
+    ok = _run(["--cities", os.path.join(scratch, "cities"), "--claims", os.path.join(scratch, "claims"),
+               "--output", os.path.join(scratch, "out"), "--snapshots", os.path.join(scratch, "snap"),
+               "--database", "cli_csv", "--database-location", os.path.join(scratch, "wh", "cli_csv.db"),
+               "--jdbc-url", "jdbc:derby:memory:cli_csv;create=true",
+               "--jdbc-driver", "org.apache.derby.jdbc.EmbeddedDriver", "--run-ts", "2024-05-06T07:08:09"], scratch)
+    assert ok.returncode == 0, ok.stderr[-2000:]
+    assert os.path.exists(os.path.join(scratch, "snap", "city_report", "2024-05-06-07-08-09", "_SUCCESS"))
