@@ -550,3 +550,13 @@ def drug_generic_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 def prescriber_state_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prescribers listed under several states, with their rows and claims per state."""
     return quality.prescriber_state_moves(clean_facts(spark, data_dir))
+
+
+def city_report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """City report rows changed by claims received in the last 30 days of the data."""
+    cities = _cities(spark, data_dir)
+    claims = tables.read_claims(spark, data_dir, used_only=False)
+    newest = claims.agg(F.max("received_at").alias("t")).first().t
+    cutoff = newest - dt.timedelta(days=reports.CHANGE_WINDOW_DAYS)
+    used = tables.bind_columns(claims, schemas.with_column(schemas.CLAIMS_USED, "received_at", schemas.TIMESTAMP))
+    return reports.city_report_changes(cities, used, cutoff)

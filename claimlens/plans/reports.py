@@ -205,3 +205,51 @@ TOP_PRESCRIBERS_SQL = with_clean(f"""
 SELECT presc_id, presc_fullname, presc_state, country_name, years_of_exp, trx_cnt, total_day_supply, total_drug_cost
 FROM ranked WHERE rk <= {TOP_K}
 """)
+
+
+# --- changes between two versions of the city report ---------------------------
+
+# How far back from the newest arrival the earlier report version is cut.
+CHANGE_WINDOW_DAYS = 30
+
+
+def report_changes(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """Rows that differ between two versions of a report, as a multiset difference.
+
+    ``change`` is 'removed' for rows of ``previous`` not matched in ``current``
+    and 'added' for the reverse; a changed row appears once each way. Both
+    sides are compared whole (``exceptAll``), so repeated rows count.
+    """
+    removed = previous.exceptAll(current).withColumn("change", F.lit("removed"))
+    added = current.exceptAll(previous).withColumn("change", F.lit("added"))
+    out = removed.unionByName(added)
+    return out.select("change", *[c for c in out.columns if c != "change"])
+
+
+def city_report_changes(cities: DataFrame, claims: DataFrame, cutoff) -> DataFrame:
+    """How rows received after ``cutoff`` changed the city report.
+
+    The earlier version is the report over rows received at or before
+    ``cutoff`` (the imputation too sees only those rows); the current one
+    uses every row. Rows arriving late change totals and prescriber counts
+    of cities already published.
+    """
+    earlier = claims.where(F.col("received_at") <= F.lit(cutoff))
+    return report_changes(city_report_from_raw(cities, earlier), city_report_from_raw(cities, claims))
+
+
+def _before_cutoff_sql(sql: str) -> str:
+    cut = f"(SELECT max(received_at) - INTERVAL {CHANGE_WINDOW_DAYS} DAY FROM prescriber_claims)"
+    return sql.replace(
+        "SELECT * FROM prescriber_claims WHERE npi IS NOT NULL",
+        f"SELECT * FROM prescriber_claims WHERE received_at <= {cut} AND npi IS NOT NULL",
+    )
+
+
+CITY_REPORT_CHANGES_SQL = f"""
+WITH earlier AS ({_before_cutoff_sql(CITY_REPORT_SQL)}),
+current AS ({CITY_REPORT_SQL})
+SELECT 'removed' AS change, * FROM (SELECT * FROM earlier EXCEPT ALL SELECT * FROM current)
+UNION ALL
+SELECT 'added' AS change, * FROM (SELECT * FROM current EXCEPT ALL SELECT * FROM earlier)
+"""

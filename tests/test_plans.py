@@ -22,7 +22,7 @@ PLANNED = [
     "approx_distinct_prescribers_by_city", "approx_city_report", "approx_top_drugs", "stratified_claim_sample",
     "detect_landing_format", "new_landing_folders", "csv_claims_ingest", "csv_claims_quarantine",
     "similar_prescribers", "similar_prescribers_minhash", "fuzzy_city_matches", "drug_generic_consistency",
-    "prescriber_state_moves",
+    "prescriber_state_moves", "city_report_changes",
 ]
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
 

@@ -64,3 +64,10 @@ def test_top_k_contained_in_top_k_plus_one(spark):
     top5 = reports.top_prescribers_by_state(clean, k=5)
     top6 = reports.top_prescribers_by_state(clean, k=6)
     assert top5.exceptAll(top6).count() == 0
+
+
+def test_report_changes_is_a_multiset_difference(spark):
+    prev = spark.createDataFrame([("A", 1), ("A", 1), ("B", 2)], "city string, n int")
+    cur = spark.createDataFrame([("A", 1), ("C", 3), ("B", 5)], "city string, n int")
+    got = sorted(tuple(r) for r in reports.report_changes(prev, cur).collect())
+    assert got == [("added", "B", 5), ("added", "C", 3), ("removed", "A", 1), ("removed", "B", 2)]
