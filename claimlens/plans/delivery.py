@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from claimlens.operators.cleaning import clean_cities, clean_prescribers
 from claimlens.plans import quality
-from claimlens.plans.reports import TOP_PRESCRIBER_COLUMNS, city_report, top_prescribers_by_state
+from claimlens.plans.reports import TOP_PRESCRIBER_COLUMNS, city_report, report_changes, top_prescribers_by_state
 from claimlens.session import checkpoint_dir, join_path, work_dir
 from claimlens.sinks import outputs
 
@@ -194,6 +194,19 @@ def catalog_partition(spark: SparkSession, targets: DeliveryTargets, report: str
     return spark.table(targets.table(report)).where(F.col(outputs.DATE_COLUMN) == F.lit(date))
 
 
+def catalog_changes(spark: SparkSession, targets: DeliveryTargets, report: str, earlier: str,
+                    later: str) -> DataFrame:
+    """Rows of a report's catalog table that differ between two delivery dates.
+
+    Reads only the two date partitions (partition pruning) and compares them
+    as multisets; ``change`` is 'removed' or 'added'.
+    """
+    def version(date: str) -> DataFrame:
+        return catalog_partition(spark, targets, report, date).drop(outputs.DATE_COLUMN)
+
+    return report_changes(version(earlier), version(later))
+
+
 def city_report_delivery(spark: SparkSession, cities: DataFrame, claims: DataFrame, targets: DeliveryTargets,
                          run_ts: dt.datetime, replace: bool = False) -> DataFrame:
     """The whole city-report job; returns this run's catalog copy (report rows with delivery_date)."""

@@ -154,3 +154,20 @@ def test_jdbc_overwrite_replaces_the_table(spark):
     outputs.append_jdbc(df, url, "t", props)
     assert outputs.append_jdbc(df.limit(1), url, "t", props, mode="overwrite") == 1
     assert spark.read.jdbc(url, "t", properties=props).count() == 1
+
+
+def test_catalog_changes_between_two_dates(spark, scratch):
+    from tests.fixtures import CLAIM_ROWS
+
+    targets = _targets(scratch)
+    cities = city_frame(spark)
+    # The second night has one more invented claim row for prescriber 2 in ALDER, OR.
+    extra = [(2, "BAY", None, "ALDER", "OR", "GP", "= 50.0", "Z", 40, 1, 1.0)]
+    first = delivery.run_reports(spark, cities, claims_frame(spark), targets, RUN, reports=("city_report",))
+    assert first.count() == 4
+    later = RUN + dt.timedelta(days=1)
+    delivery.run_reports(spark, cities, claims_frame(spark, CLAIM_ROWS + extra), targets, later,
+                         reports=("city_report",))
+    changes = {(r.change, r.city, r.county_name, r.trx_counts)
+               for r in delivery.catalog_changes(spark, targets, "city_report", "2024-05-06", "2024-05-07").collect()}
+    assert changes == {("removed", "ALDER", "LANE", 390), ("added", "ALDER", "LANE", 430)}
