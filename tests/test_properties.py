@@ -36,3 +36,19 @@ def test_first_digits_and_token_count_follow_their_rules(spark, texts):
     got = {r.i: (r.y, r.n) for r in rows}
     for i, t in enumerate(texts):
         assert got[i] == (expected_years(t), expected_tokens(t)), repr(t)
+
+
+LINE_CHARS = st.sampled_from(['a', 'b', ',', '"', ' ', '1', 'é'])
+LINES = st.lists(st.text(LINE_CHARS, max_size=16), min_size=1, max_size=60)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(LINES)
+def test_csv_split_agrees_with_a_character_scanner(spark, lines):
+    from claimlens.sources.csv_lines import split_fields
+    from tests.test_sources import _split
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(lines)], "i int, t string")
+    got = {r.i: r.f for r in df.select("i", split_fields(F.col("t")).alias("f")).collect()}
+    for i, line in enumerate(lines):
+        assert got[i] == _split(line), repr(line)
