@@ -52,3 +52,32 @@ def test_csv_split_agrees_with_a_character_scanner(spark, lines):
     got = {r.i: r.f for r in df.select("i", split_fields(F.col("t")).alias("f")).collect()}
     for i, line in enumerate(lines):
         assert got[i] == _split(line), repr(line)
+
+
+GROUPS = st.lists(
+    st.tuples(st.sampled_from(["a", "b", None]), st.integers(min_value=-50, max_value=50).map(float)),
+    min_size=1, max_size=400,
+)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(GROUPS)
+def test_exact_percentiles_match_sorted_positions(spark, rows):
+    import math
+
+    from claimlens.operators.quantiles import exact_percentiles
+
+    df = spark.createDataFrame(rows, "k string, v double")
+    # A small accuracy makes groups of 50+ rows take the bracketed path.
+    got = {r.k: r for r in exact_percentiles(df, ["k"], "v", {"p25": 0.25, "p90": 0.9}, accuracy=5).collect()}
+    groups: dict = {}
+    for k, v in rows:
+        groups.setdefault(k, []).append(v)
+    assert set(got) == set(groups)
+    for k, values in groups.items():
+        xs = sorted(values)
+        for name, p in (("p25", 0.25), ("p90", 0.9)):
+            h = p * (len(xs) - 1)
+            lo = math.floor(h)
+            want = xs[lo] if h == lo else xs[lo] + (h - lo) * (xs[lo + 1] - xs[lo])
+            assert math.isclose(got[k][name], want, rel_tol=1e-12, abs_tol=1e-12), (k, name)
