@@ -81,3 +81,28 @@ def test_exact_percentiles_match_sorted_positions(spark, rows):
             lo = math.floor(h)
             want = xs[lo] if h == lo else xs[lo] + (h - lo) * (xs[lo + 1] - xs[lo])
             assert math.isclose(got[k][name], want, rel_tol=1e-12, abs_tol=1e-12), (k, name)
+
+
+RANKED = st.lists(
+    st.tuples(st.sampled_from(["OH", "oh", None]), st.one_of(st.none(), st.integers(min_value=0, max_value=9))),
+    min_size=1, max_size=120,
+)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(RANKED)
+def test_ranks_and_top_k_match_python(spark, rows):
+    from claimlens.operators.ranking import dense_rank_by_value, top_k_with_ties
+
+    df = spark.createDataFrame([(i, s, v) for i, (s, v) in enumerate(rows)], "i int, s string, v int")
+
+    def rank(state, value):
+        values = sorted({v for s, v in rows if s == state and v is not None}, reverse=True)
+        has_null = any(s == state and v is None for s, v in rows)
+        order = values + ([None] if has_null else [])
+        return order.index(value) + 1
+
+    ranked = {r.i: r.rk for r in dense_rank_by_value(df, ["s"], "v", "rk").collect()}
+    assert ranked == {i: rank(s, v) for i, (s, v) in enumerate(rows)}
+    top = sorted(r.i for r in top_k_with_ties(df, ["s"], "v", 3).collect())
+    assert top == [i for i, (s, v) in enumerate(rows) if rank(s, v) <= 3]
