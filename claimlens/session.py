@@ -8,7 +8,6 @@ the case for local development sessions and tests.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -57,14 +56,3 @@ def join_path(base: str, *parts: str) -> str:
         out = out + "/" + part.strip("/")
     return out
 
-
-def as_local_path(uri: str) -> str | None:
-    """The local file-system path of ``uri`` if it is one, else None."""
-    if uri.startswith("file:"):
-        stripped = uri[len("file:"):]
-        while stripped.startswith("//"):
-            stripped = stripped[1:]
-        return stripped
-    if "://" in uri:
-        return None
-    return os.path.abspath(uri)
