@@ -8,7 +8,7 @@ Example::
         --snapshots abfss://exports@acct.dfs.core.windows.net/prescriber --database prescriber \
         --jdbc-url jdbc:postgresql://db:5432/prescriber --jdbc-user etl --jdbc-password-env PGPASSWORD
 
-Input folders are read as Parquet or CSV according to their data files. The
+Input folders are read as Parquet or CSV according to their data files, or to ``--format``. The
 process exits with status 1 if any step fails; snapshots are then not
 published.
 """
@@ -30,6 +30,7 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     p = argparse.ArgumentParser(prog="claimlens-run", description="Build and deliver the prescriber reports.")
     p.add_argument("--cities", required=True, help="folder of the city dimension (Parquet or CSV)")
     p.add_argument("--claims", required=True, help="folder of the claims fact (Parquet or CSV)")
+    p.add_argument("--format", choices=["parquet", "csv"], default=None, help="format of both inputs (default: detected)")
     p.add_argument("--output", required=True, help="base folder of the file exports")
     p.add_argument("--snapshots", required=True, help="base URI of the timestamped snapshots")
     p.add_argument("--database", required=True, help="catalog database of the dated tables")
@@ -62,8 +63,8 @@ def main(argv: list[str] | None = None) -> int:
     )
     spark = SparkSession.builder.appName("claimlens-nightly").getOrCreate()
     try:
-        cities = read_detected(spark, args.cities, schemas.CITY_USED)
-        claims = read_detected(spark, args.claims, schemas.CLAIMS_USED)
+        cities = read_detected(spark, args.cities, schemas.CITY_USED, args.format)
+        claims = read_detected(spark, args.claims, schemas.CLAIMS_USED, args.format)
         manifest = delivery.run_reports(spark, cities, claims, targets, run_ts, replace=not args.append)
         for row in manifest.collect():
             logging.info("wrote %s to %s: %d rows (%s)", row.report, row.sink, row.rows_written, row.delivery_date)

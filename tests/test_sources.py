@@ -8,6 +8,7 @@ import re
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from claimlens import jobs
 from claimlens.sources import csv_lines, landing
@@ -237,3 +238,25 @@ def test_binding_matches_names_as_spark_resolves_them(spark):
     bound = bind_columns(df, schemas.CITY_USED)
     assert bound.columns == [f.name for f in schemas.CITY_USED.fields]
     assert bound.first().population == 1
+
+
+def test_csv_lines_of_any_length(spark):
+    """Long quoted fields, very many fields, an open quote and carriage returns (made-up lines)."""
+    lines = {
+        "long field": '"' + "x" * 50_000 + '",b', "many fields": "," * 50_000, "open quote": '"' + "y" * 50_000, "returns": "a,b\r\r",
+    }
+    df = spark.createDataFrame(list(lines.items()), "name string, line string")
+    got = {r.name: r.fields for r in df.select("name", csv_lines.split_fields(csv_lines.strip_line_end(F.col("line"))).alias("fields")).collect()}
+    assert got == {"long field": ["x" * 50_000, "b"], "many fields": [""] * 50_001, "open quote": None, "returns": ["a", "b\r"]}
+
+
+def test_csv_folder_with_different_column_orders(spark, scratch):
+    """Each file binds by its own header; a column that one file lacks is NULL there."""
+    for name, text in {"a.csv": "city,zips,n\nParis,1 2,3\n", "b.csv": "zips,city,more\n97002,Aurora,x\n"}.items():
+        with open(os.path.join(scratch, name), "w") as file:
+            file.write(text)
+    expected = {("Paris", "1 2", 3, None), ("Aurora", "97002", None, "x")}
+    got = landing.read_detected(spark, scratch)
+    assert {(r.city, r.zips, r.n, r.more) for r in got.collect()} == expected
+    typed = landing.read_detected(spark, scratch, T.StructType().add("city", "string").add("zips", "string"))
+    assert {tuple(r) for r in typed.collect()} == {("Paris", "1 2"), ("Aurora", "97002")}
