@@ -100,3 +100,14 @@ def test_fuzzy_city_matches_equal_brute_force(spark):
                 if 1 <= d <= 2:
                     want.add((st, city, dcity, d, n))
     assert got == want
+
+
+def test_minhash_finds_best_partners_among_near_identical_sets(spark):
+    """200 prescribers share 400 drugs; each has one of its own, and two that only its best partner has."""
+    rows = [(p, d) for p in range(200) for d in [*(f"common {i}" for i in range(400)), f"own {p}", f"pair {p // 2} a", f"pair {p // 2} b"]]
+    tokens = spark.createDataFrame(rows, "presc_id long, drug_name string")
+    best = {}
+    for r in similar_prescribers(tokens, method="minhash").collect():
+        if r.jaccard > best.get(r.presc_id, (0, None))[0]:
+            best[r.presc_id] = (r.jaccard, r.other_id)
+    assert {p: other for p, (_, other) in best.items()} == {p: p ^ 1 for p in range(200)}
