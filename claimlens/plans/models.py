@@ -9,6 +9,7 @@ are ever formed. Scoring is a join against those tables.
 
 from __future__ import annotations
 
+import itertools
 import math
 
 import numpy as np
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimlens.operators.cleaning import drop_missing
+from claimlens.session import checkpoint_dir
 
 # --- claim-count regression --------------------------------------------------------
 
@@ -106,8 +108,9 @@ def specialty_classifier(clean: DataFrame) -> DataFrame:
     with the prescriber (a sparse join with the weight table); a prescriber
     sharing none gets the most common training specialty.
     """
-    labels = prescriber_labels(clean)
-    drug_counts = clean.groupBy("presc_id", "drug_name").agg(F.count(F.lit(1)).alias("cnt"))
+    checkpoint_dir(clean.sparkSession)
+    labels = prescriber_labels(clean).checkpoint(eager=True)
+    drug_counts = clean.groupBy("presc_id", "drug_name").agg(F.count(F.lit(1)).alias("cnt")).checkpoint(eager=True)
     train_labels = labels.where((F.col("presc_id") % LABEL_HOLDOUT_MOD != 0) & F.col("label").isNotNull())
     train = drug_counts.join(train_labels.select("presc_id", "label"), on="presc_id", how="inner")
     vocab = train.select("drug_name").distinct()
@@ -161,9 +164,29 @@ def drug_shares(clean: DataFrame) -> DataFrame:
     return per.select("presc_id", "drug_name", share.cast("double").alias("x"))
 
 
-def prescriber_clusters(spark: SparkSession, clean: DataFrame, k: int = 8, max_iter: int = 20,
-                        seed: int = 7) -> DataFrame:
-    """Lloyd's k-means on drug-share vectors until no prescriber changes cluster (or ``max_iter``).
+def _distant_seeds(x: DataFrame, norms: DataFrame, k: int, seed: int) -> DataFrame:
+    """k prescribers drawn one after another with a chance proportional to the squared distance to those before."""
+    near = norms.select("presc_id", "xn", F.col("xn").alias("d2"))
+    chosen: list[int] = []
+    while len(chosen) < k:
+        u = (F.pmod(F.xxhash64(F.lit(seed + len(chosen)), "presc_id"), F.lit(2**52)) + 1) / F.lit(float(2**52 + 1))
+        row = near.where("d2 > 1e-12").orderBy(-F.log(u) / F.col("d2"), "presc_id").select("presc_id", "xn").first()
+        if row is None:
+            break
+        chosen.append(row.presc_id)
+        own = x.where(F.col("presc_id") == row.presc_id).select("drug_name", F.col("x").alias("c"))
+        dots = x.join(own, on="drug_name", how="inner").groupBy("presc_id").agg(F.sum(F.col("x") * F.col("c")).alias("dot"))
+        distance = F.greatest(F.col("xn") + F.lit(row.xn) - 2 * F.coalesce("dot", F.lit(0.0)), F.lit(0.0))
+        nearest = distance if len(chosen) == 1 else F.least("d2", distance)
+        near = near.join(dots, on="presc_id", how="left").select("presc_id", "xn", nearest.alias("d2")).checkpoint(eager=True)
+    return x.sparkSession.createDataFrame(list(enumerate(chosen)), "cluster int, presc_id bigint")
+
+
+def prescriber_clusters(spark: SparkSession, clean: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
+    """Lloyd's k-means on drug-share vectors until no prescriber changes cluster.
+
+    Each step lowers the total squared distance, so the steps end. The first centroids are
+    prescribers that lie far apart.
 
     Each iteration joins the sparse vectors with the k centroids on drug,
     so squared distances need the dot products of shared drugs only: a
@@ -171,17 +194,14 @@ def prescriber_clusters(spark: SparkSession, clean: DataFrame, k: int = 8, max_i
     of those only the one with the smallest ||c|| can win. Assignments are
     checkpointed every iteration to keep lineage short.
     """
-    from claimlens.session import checkpoint_dir
-
     checkpoint_dir(spark)
     x = drug_shares(clean).checkpoint(eager=True)
     norms = x.groupBy("presc_id").agg(F.sum(F.col("x") * F.col("x")).alias("xn"))
-    seeds = norms.orderBy(F.xxhash64(F.lit(seed), "presc_id"), "presc_id").limit(k).select("presc_id")
-    seeded = seeds.withColumn("cluster", F.row_number().over(Window.orderBy("presc_id")) - 1)
+    norms = norms.checkpoint(eager=True)
+    seeded = _distant_seeds(x, norms, k, seed)
     centroids = x.join(seeded, on="presc_id", how="inner").select("cluster", "drug_name", F.col("x").alias("c"))
-    assignment = None
-    iterations = 0
-    for iterations in range(1, max_iter + 1):
+    assignment, total = None, math.inf
+    for iterations in itertools.count(1):
         centroids = centroids.checkpoint(eager=True)
         cn = centroids.groupBy("cluster").agg(F.sum(F.col("c") * F.col("c")).alias("cn"))
         dots = x.join(centroids, on="drug_name", how="inner").groupBy("presc_id", "cluster").agg(
@@ -205,7 +225,9 @@ def prescriber_clusters(spark: SparkSession, clean: DataFrame, k: int = 8, max_i
             .where(F.col("cluster") != F.col("old")).count()
         )
         assignment = new
-        if changed == 0:
+        before, total = total, new.agg(F.sum(F.col("distance") * F.col("distance"))).first()[0] or 0.0
+        # Moves between equally near centroids do not lower the total; without this test they could go on forever.
+        if changed == 0 or total >= before * (1 - 1e-12):
             break
         sizes = assignment.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
         moved = x.join(assignment.select("presc_id", "cluster"), on="presc_id", how="inner").groupBy(
@@ -229,35 +251,55 @@ MIN_PEERS = 5
 def claim_anomaly_scores(clean: DataFrame) -> DataFrame:
     """Unusualness of each prescriber against peers of the same specialty and state.
 
-    Per (prescriber, specialty, state): log-scale features, robust z-scores
-    against the peer group's median and median absolute deviation (from
+    One row per prescriber, under the specialty and state that most of its rows name. Per
+    prescriber: log-scale features, robust z-scores
+    against the peers' median and median absolute deviation (from
     Spark's mergeable quantile sketch), and a score equal to the root mean
-    square of the z-scores. Groups with fewer than five peers get no score.
+    square of the z-scores. With fewer than ``MIN_PEERS`` prescribers of the
+    specialty in the state, the peers are those of the specialty in all states, and
+    failing that all prescribers; ``peer_group`` says which.
     """
-    per = clean.groupBy("presc_id", "presc_spclt", "presc_state").agg(
+    checkpoint_dir(clean.sparkSession)
+    places = clean.groupBy("presc_id", "presc_spclt", "presc_state").agg(F.count(F.lit(1)).alias("n"))
+    first = Window.partitionBy("presc_id").orderBy(F.col("n").desc(), F.col("presc_spclt").asc_nulls_last(), F.col("presc_state").asc_nulls_last())
+    place = places.withColumn("__rn", F.row_number().over(first)).where("__rn = 1").drop("__rn", "n")
+    per = clean.groupBy("presc_id").agg(
         F.count(F.lit(1)).alias("fact_rows"),
         F.sum("trx_cnt").alias("claims"),
         F.sum(F.when(~F.isnan("total_drug_cost"), F.col("total_drug_cost"))).alias("cost"),
         F.sum("total_day_supply").alias("days"),
         F.count_distinct("drug_name").alias("distinct_drugs"),
     )
-    feats = per.select(
+    feats = per.join(place, on="presc_id").select(
         "presc_id", "presc_spclt", "presc_state", "fact_rows",
         F.log1p(F.col("claims") / F.col("fact_rows")).alias("claims_per_row"),
         F.log1p(F.greatest(F.col("cost"), F.lit(0.0)) / F.greatest(F.col("claims"), F.lit(1))).alias("cost_per_claim"),
         F.log1p(F.col("days") / F.greatest(F.col("claims"), F.lit(1))).alias("days_per_claim"),
         F.log1p(F.col("distinct_drugs")).alias("distinct_drugs"),
+    ).checkpoint(eager=True)
+
+    # Every prescriber belongs to three groups, from the narrowest to the widest.
+    groups = F.array(
+        F.struct(F.lit("specialty and state").alias("level"), F.col("presc_spclt").alias("s"), F.col("presc_state").alias("t")),
+        F.struct(F.lit("specialty").alias("level"), F.col("presc_spclt").alias("s"), F.lit(None).cast("string").alias("t")),
+        F.struct(F.lit("all").alias("level"), F.lit(None).cast("string").alias("s"), F.lit(None).cast("string").alias("t")),
     )
-    peer = ["presc_spclt", "presc_state"]
-    med = feats.groupBy(*peer).agg(
+    member = feats.select("*", F.posexplode(groups).alias("width", "g"))
+    med = member.groupBy("g").agg(
         F.count(F.lit(1)).alias("peers"),
         *[F.percentile_approx(c, 0.5, 1000).alias(f"m_{c}") for c in ANOMALY_FEATURES],
+    ).checkpoint(eager=True)
+    widest = F.col("g.level") == "all"
+    fit = Window.partitionBy("presc_id").orderBy("width")
+    chosen = (
+        member.join(med, on="g").where((F.col("peers") >= MIN_PEERS) | widest)
+        .withColumn("__rn", F.row_number().over(fit)).where("__rn = 1")
     )
-    dev = feats.join(med, on=peer, how="inner")
-    mad = dev.groupBy(*peer).agg(
+    dev = member.join(med, on="g")
+    mad = dev.groupBy("g").agg(
         *[F.percentile_approx(F.abs(F.col(c) - F.col(f"m_{c}")), 0.5, 1000).alias(f"d_{c}") for c in ANOMALY_FEATURES]
     )
-    scored = dev.join(mad, on=peer, how="inner")
+    scored = chosen.join(mad, on="g", how="inner")
     zs = [
         F.when(F.col(f"d_{c}") > 0, (F.col(c) - F.col(f"m_{c}")) / (F.lit(MAD_SCALE) * F.col(f"d_{c}")))
         .otherwise(F.lit(0.0))
@@ -266,6 +308,6 @@ def claim_anomaly_scores(clean: DataFrame) -> DataFrame:
     zsq = [F.coalesce(z * z, F.lit(0.0)) for z in zs]
     rms = F.sqrt(sum(zsq[1:], zsq[0]) / F.lit(float(len(zs))))
     return scored.select(
-        "presc_id", "presc_spclt", "presc_state", "fact_rows", "peers",
-        F.when(F.col("peers") >= MIN_PEERS, rms).alias("anomaly_score"),
+        "presc_id", "presc_spclt", "presc_state", "fact_rows", F.col("g.level").alias("peer_group"), "peers",
+        rms.alias("anomaly_score"),
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import functions as F
 
 from claimlens import jobs
@@ -47,7 +49,7 @@ def test_labels_break_ties_by_binary_order(spark):
 def test_clusters_are_a_fixed_point(spark):
     folder = data_dir("sf0.001")
     clean = jobs.clean_facts(spark, folder)
-    out = models.prescriber_clusters(spark, clean, k=4, max_iter=30)
+    out = models.prescriber_clusters(spark, clean, k=4)
     rows = out.collect()
     assert len(rows) == clean.select("presc_id").distinct().count()
     assert {r.cluster for r in rows} <= set(range(4))
@@ -77,5 +79,21 @@ def test_anomaly_scores_shape(spark):
     folder = data_dir("sf0.01")
     out = jobs.claim_anomaly_scores(spark, folder)
     assert out.where("anomaly_score < 0").count() == 0
-    assert out.where("peers < 5 AND anomaly_score IS NOT NULL").count() == 0
-    assert out.select("presc_id", "presc_spclt", "presc_state").distinct().count() == out.count()
+    assert out.where("anomaly_score IS NULL OR peers < 5").count() == 0
+    prescribers = jobs.clean_prescribers(spark, folder).select("presc_id").distinct()
+    assert out.select("presc_id").distinct().count() == out.count() == prescribers.count()
+
+
+def test_anomaly_score_by_hand(spark):
+    """Five peers with 1 to 5 claims in one row each, and one prescriber alone in their specialty, who is compared with all."""
+    rows = [(i, "A", "XX", "D", i, 10 * i, 10.0 * i) for i in range(1, 6)] + [(9, "B", "XX", "D", 3, 30, 30.0)]
+    clean = spark.createDataFrame(
+        rows, "presc_id long, presc_spclt string, presc_state string, drug_name string, trx_cnt int, total_day_supply int, total_drug_cost double"
+    )
+    got = {r.presc_id: r for r in models.claim_anomaly_scores(clean).collect()}
+    assert [got[i].peer_group for i in (1, 9)] == ["specialty and state", "all"] and [got[i].peers for i in (1, 9)] == [5, 6]
+    # Only claims per row differs: its median is log 4, and the median distance from it is log 5 - log 4 or log 4 - log 3.
+    middle = sorted(abs(math.log(1 + i) - math.log(4)) for i in range(1, 6))[2]
+    for i in range(1, 6):
+        z = (math.log(1 + i) - math.log(4)) / (models.MAD_SCALE * middle)
+        assert math.isclose(got[i].anomaly_score, abs(z) / 2, rel_tol=1e-9)
