@@ -141,15 +141,18 @@ def approx_top_drugs(clean: DataFrame, k: int = 20) -> DataFrame:
     return totals.orderBy(F.col("est_trx").desc(), F.col("drug_name").asc_nulls_last()).limit(k)
 
 
-def stratified_claim_sample(claims: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+def stratified_claim_sample(claims: DataFrame, fraction: float = 0.01, seed: int = 42,
+                            row_key: tuple[str, ...] = ("_metadata.file_name", "_metadata.row_index")) -> DataFrame:
     """A reproducible Bernoulli sample of the clean rows, ``fraction`` within every state.
 
     Each kept row is drawn independently with probability ``fraction``, so
-    every state stratum gets its proportional share. The draw happens right
-    after the scan (partitioning there depends only on the input files), and
-    only sampled rows with a missing count are joined to the prescriber means,
+    every state stratum gets its proportional share. The draw is a hash of the seed and
+    ``row_key``, by default the row's file and its place there (known for Parquet inputs), so it does not depend on
+    how Spark splits the files. Only sampled rows with a missing count are joined to the prescriber means,
     which are still computed over all kept rows.
     """
-    renamed = rename_claims(drop_missing(claims, ["npi", "drug_name"]))
-    sampled = renamed.sample(withReplacement=False, fraction=fraction, seed=seed)
+    drawn = F.pmod(F.xxhash64(F.lit(seed), *row_key), F.lit(2**52)) < fraction * 2**52
+    kept = drop_missing(claims.withColumn("__drawn", drawn), ["npi", "drug_name"])
+    renamed = rename_claims(kept)
+    sampled = rename_claims(kept.where("__drawn"))
     return impute_group_mean(sampled, "trx_cnt", ["presc_id"], stats_source=renamed)

@@ -114,6 +114,13 @@ def test_stratified_sample_reproducible_and_bounded(spark):
     first = jobs.stratified_claim_sample(spark, folder)
     again = jobs.stratified_claim_sample(spark, folder)
     assert first.exceptAll(again).count() == 0 and again.exceptAll(first).count() == 0
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    rows = first.collect()
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+        assert_same_rows(jobs.stratified_claim_sample(spark, folder).collect(), rows)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
     clean = jobs.clean_facts(spark, folder)
     assert first.exceptAll(clean).count() == 0
     sizes = {r.presc_state: r["count"] for r in first.groupBy("presc_state").count().collect()}
