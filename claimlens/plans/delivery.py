@@ -166,7 +166,7 @@ def run_reports(spark: SparkSession, cities: DataFrame, claims: DataFrame, targe
     """The nightly run; returns a manifest (report, sink, rows_written, delivery_date).
 
     Snapshots are published only after every other requested write of every
-    report succeeded. ``sinks`` can restrict the run to some sinks (for
+    report succeeded, and if one of them fails, none stays. ``sinks`` can restrict the run to some sinks (for
     example to redo one delivery).
     """
     raw = {"prescriber_claims": claims}
@@ -179,8 +179,15 @@ def run_reports(spark: SparkSession, cities: DataFrame, claims: DataFrame, targe
         manifest += deliver_report(spark, name, built[name], targets, run_ts, replace,
                                    tuple(s for s in sinks if s != "snapshot"))
     if "snapshot" in sinks:
-        for name in reports:
-            manifest.append(publish(name, built[name], targets, run_ts))
+        published: list[str] = []
+        try:
+            for name in reports:
+                published.append(outputs.snapshot_path(targets.snapshot_base(name), run_ts))
+                manifest.append(publish(name, built[name], targets, run_ts))
+        except Exception:
+            # Readers take a run's snapshots together, so this run's own ones go if any fails.
+            outputs.withdraw(spark, published)
+            raise
     return manifest_frame(spark, manifest, outputs.delivery_date(run_ts))
 
 

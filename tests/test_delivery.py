@@ -171,3 +171,34 @@ def test_catalog_changes_between_two_dates(spark, scratch):
     changes = {(r.change, r.city, r.county_name, r.trx_counts)
                for r in delivery.catalog_changes(spark, targets, "city_report", "2024-05-06", "2024-05-07").collect()}
     assert changes == {("removed", "ALDER", "LANE", 390), ("added", "ALDER", "LANE", 430)}
+
+
+def test_restart_after_a_stop_inside_the_first_catalog_write(spark, scratch, monkeypatch):
+    """The first write fails half way (made up for the test) and leaves a file; the next run delivers once."""
+    targets = _targets(scratch)
+    outputs.ensure_database(spark, targets.database, targets.database_location)
+    table = targets.table("city_report")
+    good = spark.createDataFrame([(1, "a")], "n int, s string")
+    with pytest.raises(Exception):
+        bad = good.selectExpr("cast(raise_error('stopped') as int) as n", "s")
+        outputs.write_dated_table(spark, bad, table, "2024-05-06", replace=True)
+    stray = os.path.join(targets.database_location, "city_report", "_temporary", "0", "_temporary", "attempt_1_m_1_0")
+    os.makedirs(stray, exist_ok=True)
+    open(os.path.join(stray, "part-0"), "w").close()
+    assert outputs.write_dated_table(spark, good, table, "2024-05-06", replace=True) == 1
+    assert [tuple(r) for r in spark.table(table).collect()] == [(1, "a", "2024-05-06")]
+
+
+def test_failed_second_snapshot_leaves_none(spark, scratch, monkeypatch):
+    targets = _targets(scratch)
+    real = delivery.publish
+
+    def publish(name, *rest):
+        if name == "top_prescribers":
+            raise OSError("no space")
+        return real(name, *rest)
+
+    monkeypatch.setattr(delivery, "publish", publish)
+    with pytest.raises(OSError):
+        delivery.run_reports(spark, city_frame(spark), claims_frame(spark), targets, RUN, sinks=("snapshot",))
+    assert not glob.glob(os.path.join(targets.snapshot_base("city_report"), "*"))
