@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.functions import first_digits_int, full_name
+from claimlens.session import checkpoint_dir
 
 # Country stamped on every clean fact row.
 COUNTRY = "USA"
@@ -95,15 +96,6 @@ def rename_claims(claims: DataFrame, extra: list[str] | None = None) -> DataFram
     return claims.select(*cols)
 
 
-def group_mean(df: DataFrame, keys: list[str], value: str, alias: str = "group_mean") -> DataFrame:
-    """Mean of the non-NULL ``value`` per group, with known and missing row counts."""
-    return df.groupBy(*keys).agg(
-        F.avg(value).alias(alias),
-        F.count(value).alias("known_rows"),
-        F.count_if(F.col(value).isNull()).alias("missing_rows"),
-    )
-
-
 def round_half_away(value: Column) -> Column:
     """Round to a whole number with halves away from zero (96.5 -> 97), as an int."""
     return F.round(value, 0).cast("int")
@@ -116,14 +108,17 @@ def impute_group_mean(df: DataFrame, value: str, keys: list[str], stats_source:
     ``df`` itself; a sample passes its full population here). Rows with a known
     value pass through untouched; only the rows with a NULL value are joined
     to the per-group means, so the join shuffles the minority of rows and the
-    hot group's known rows are never shuffled. Adaptive execution broadcasts
-    the means when they are small at run time and otherwise splits a skewed
-    join partition. Column order and types are preserved.
+    hot group's known rows are never shuffled. The means are worked out first and
+    checkpointed: adaptive execution can broadcast them when they are small, and it can
+    split a hot group's partition, which it does not do while the join's
+    other side is an aggregation. Column order and types are preserved.
     """
     out_cols = df.columns
     value_type = dict(df.dtypes)[value]
     source = df if stats_source is None else stats_source
-    means = source.groupBy(*keys).agg(F.avg(value).alias("__mean"))
+    checkpoint_dir(df.sparkSession)
+    missing_keys = source.groupBy(*keys).agg(F.avg(value).alias("__mean"), F.count_if(F.col(value).isNull()).alias("__n"))
+    means = missing_keys.where("__n > 0" if stats_source is None else "true").drop("__n").checkpoint(eager=True)
     known = df.where(F.col(value).isNotNull())
     missing = (
         df.where(F.col(value).isNull())

@@ -44,6 +44,9 @@ def close_matches(left: DataFrame, right: DataFrame, block: str, value: str, max
     value) and ``distance``. Distinct right values are matched once.
     """
     r = right.select(F.col(block).alias("__rb"), F.col(value).alias("candidate")).distinct()
+    # Longer values cannot match; a corrupt long one would have very many variants.
+    longest = r.agg(F.max(F.char_length("candidate"))).first()[0] or 0
+    left = left.where(F.char_length(value) <= longest + max_distance)
     r_var = r.select("__rb", "candidate", F.explode(deletion_variants(F.col("candidate"), max_distance)).alias("__v"))
     l_var = left.select("*", F.explode(deletion_variants(F.col(value), max_distance)).alias("__v"))
     joined = l_var.join(r_var, (l_var[block] == r_var["__rb"]) & (l_var["__v"] == r_var["__v"]), "inner")

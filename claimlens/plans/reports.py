@@ -13,8 +13,9 @@ tables (DuckDB dialect); the test suite compares the DataFrame plans with them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from claimlens.functions import token_count
 from claimlens.operators.cleaning import (
@@ -90,10 +91,10 @@ def prescriber_city_partials(claims: DataFrame) -> DataFrame:
     )
 
 
-def fill_value(known_sum: str = "known_sum", known_rows: str = "known_rows"):
-    """Aggregate: the rounded mean of all known counts from summed partials; NULL when none is known."""
-    known = F.sum(known_rows)
-    return F.when(known > 0, round_half_away(F.sum(known_sum) / known)).alias("fill")
+def fill_value(over: WindowSpec | None = None):
+    """The rounded mean of all known counts from summed partials, NULL when none is known: an aggregate, or a window value."""
+    total, known = (F.sum(c) if over is None else F.sum(c).over(over) for c in ("known_sum", "known_rows"))
+    return F.when(known > 0, round_half_away(total / known)).alias("fill")
 
 
 def city_report_from_partials(clean_city_rows: DataFrame, partials: DataFrame) -> DataFrame:
@@ -109,8 +110,8 @@ def city_report_from_partials(clean_city_rows: DataFrame, partials: DataFrame) -
         F.sum("known_rows").alias("known_rows"),
         F.sum("missing_rows").alias("missing_rows"),
     )
-    means = parts.groupBy("presc_id").agg(fill_value())
-    filled = parts.join(means, on="presc_id", how="inner").withColumn(
+    # A prescriber has one row for each of its cities here, so the window stays small, and the facts are read once.
+    filled = parts.withColumn("fill", fill_value(Window.partitionBy("presc_id"))).withColumn(
         "trx",
         F.when(F.col("known_rows") > 0,
                F.col("known_sum") + F.coalesce(F.col("fill"), F.lit(0)) * F.col("missing_rows"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from claimlens import jobs
+from claimlens.operators.cleaning import impute_group_mean
 from tests.conftest import data_dir
 
 # Jobs that return a lazily planned DataFrame over the input tables.
@@ -61,3 +62,32 @@ def test_top_k_plans_window_group_limit(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "WindowGroupLimit" in plan
+
+
+def test_city_report_scans_the_claims_once(spark):
+    plan = _physical(jobs.city_report(spark, data_dir("sf0.001")))
+    assert sum("FileScan parquet" in line and "prescriber_claims" in line for line in plan.splitlines()) == 1
+
+
+def test_hot_prescriber_is_split_in_the_imputation(spark):
+    """One prescriber has most rows with a missing count; without broadcasts, the join still splits them."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k", "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        rows = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 10 < 7, 1L, id) as who", "if(id % 3 = 0, null, cast(id % 5 as int)) as n", "uuid() as filler")
+        filled = impute_group_mean(rows, "n", ["who"])
+        assert filled.where("who = 1 and n is null").count() == 0
+        done = filled.toPandas()
+        assert len(done) == 60_000
+        df = impute_group_mean(rows, "n", ["who"])
+        df.collect()
+        assert "skew=true" in df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
