@@ -52,6 +52,8 @@ def update_record(spark: SparkSession, record: str) -> DataFrame:
     """Take all new deliveries into the record and return it: digest, keeper (order_id, delivery, row) and group_size."""
     session = spark.newSession()
     session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    # Each open state partition reserves local disk; a run over few deliveries gains nothing from keeping them open.
+    session.conf.set("spark.sql.streaming.stateStore.unloadOnCommit", "true")
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     feed = (
         session.readStream.schema("order_id bigint, digest string, row bigint, batch_id bigint")
