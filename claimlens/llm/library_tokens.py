@@ -11,7 +11,7 @@ import itertools
 import json
 import os
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
@@ -22,6 +22,8 @@ PIECE = re.compile(rf"[ \t-\r]*[^ \t-\r]+(?:(?<=[{_ODD_SPACE}])[ \t-\r]+[^ \t-\r
 
 #: Pieces that a worker keeps: about 150 MB.
 CACHE_PIECES = 500_000
+#: Words that a worker keeps when it encodes to files: about 250 MB.
+CACHE_WORDS = 1_000_000
 _PIECES_PER_CALL = 2000
 
 
@@ -52,6 +54,10 @@ class PieceEncoder:
         self.tokenizer.no_padding()
         special = [t for t in json.loads(definition)["added_tokens"] if t["special"] and not t["lstrip"] and not t["rstrip"]]
         self.mark, self.mark_id = special[-1]["content"], special[-1]["id"]
+        vocabulary, suffix = self.tokenizer.get_vocab(), json.loads(definition)["model"].get("end_of_word_suffix")
+        self.closing = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix:
+            self.closing[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         self.ids: dict[bytes, bytes] = {}
         self.counts: dict[str, int] = {}
 
@@ -80,11 +86,38 @@ class PieceEncoder:
                 begin = end + 1
         return out
 
+    def _encode_letters(self, words: list[str]) -> Iterator[tuple[str, np.ndarray]]:
+        """Encode words of letters alone, joined by blanks: each ends with the only token that closes a word."""
+        for i in range(0, len(words), _PIECES_PER_CALL):
+            group = words[i : i + _PIECES_PER_CALL]
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(group)], add_special_tokens=False)[0].ids, np.int32)
+            ends = (np.flatnonzero(self.closing[ids]) + 1).tolist()
+            if len(ends) == len(group):
+                yield from ((word, ids[a:b]) for word, a, b in zip(group, [0, *ends[:-1]], ends, strict=True))
+            else:
+                yield from self.encode(group)
+
     def learn_ids(self, words: set[bytes]) -> dict[bytes, bytes]:
-        """The cache of ids (32-bit little-endian) of UTF-8 words, holding all of ``words``."""
-        trimmed(self.ids)
-        new = [w for w in words if w not in self.ids]
-        self.ids.update((piece.encode(), ids.tobytes()) for piece, ids in self.encode(w.decode() for w in new))
+        """The cache of ids (32-bit little-endian) of UTF-8 words, holding all of ``words``.
+
+        For tokenizers that drop white space and treat letters and other characters apart: a full stop or
+        comma after letters is a word of its own.
+        """
+        trimmed(self.ids, CACHE_WORDS)
+        letters, closed, other = set(), [], [b".", b","]
+        for word in words:
+            if word not in self.ids:
+                end = word[-1:] in b".,"
+                text = (word[:-1] if end else word).decode()
+                if not (text.isalpha() and text.lower().isalpha()):
+                    other.append(word)
+                else:
+                    letters.add(text)
+                    if end:
+                        closed.append(word)
+        self.ids.update((word.encode(), ids.tobytes()) for word, ids in self._encode_letters(list(letters)))
+        self.ids.update((word.encode(), ids.tobytes()) for word, ids in self.encode(w.decode() for w in other))
+        self.ids.update((word, self.ids[word[:-1]] + self.ids[word[-1:]]) for word in closed)
         return self.ids
 
     def learn_counts(self, pieces: set[str], known: dict[str, int]) -> dict[str, int]:
