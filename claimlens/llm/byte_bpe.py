@@ -28,7 +28,10 @@ from claimlens.llm.library_tokens import PIECE, tokenizer_path, trimmed
 from claimlens.llm.tables import documents
 from claimlens.llm.words import text_slices
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
+#: Pieces that a worker keeps (about 60 MB), and words that go through the merge rounds together.
+CACHE_PIECES = 250_000
+_WORDS_PER_CALL = 20_000
 #: How byte-level BPE files split text before merging (white space stays in front of a word).
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 
@@ -115,14 +118,17 @@ class ByteBpe:
 
     def learn(self, pieces: set[str]) -> dict[str, bytes]:
         """The cache of ids, holding all of ``pieces``."""
-        trimmed(self.ids)
+        trimmed(self.ids, CACHE_PIECES)
         new = [p for p in pieces if p not in self.ids]
         parts = []
         for piece in new:
             texts = self.at_special.split(piece) if self.at_special and self.at_special.search(piece) else [piece]
             parts.append([w for text in texts for w in ([text] if text in self.special else self.split.findall(text))])
         words = list({w for row in parts for w in row if w not in self.special})
-        known = dict(zip(words, self.merge([w.encode() for w in words]), strict=True)) if words else {}
+        known = {}
+        for i in range(0, len(words), _WORDS_PER_CALL):
+            group = words[i : i + _WORDS_PER_CALL]
+            known.update(zip(group, self.merge([w.encode() for w in group]), strict=True))
         known.update((token, np.int32(i).tobytes()) for token, i in self.special.items())
         self.ids.update((piece, b"".join(known[w] for w in row)) for piece, row in zip(new, parts, strict=True))
         return self.ids

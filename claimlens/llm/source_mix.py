@@ -35,7 +35,9 @@ MOST_PASSES = 2.0
 BLOCK_WORDS = 4096
 #: Blocks of one source; in very large sources the blocks are larger instead.
 MOST_BLOCKS = 1 << 16
-SHARD_WORDS = 16_000_000
+SHARD_WORDS = 2_000_000
+#: Output shards; beyond this number they grow instead, so that the tree stays small.
+MOST_SHARDS = 100_000
 
 _SOURCES = "source string, number int, source_size bigint, target double, blocks int, passes int, rest bigint"
 
@@ -115,7 +117,7 @@ def draw_blocks(placed: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     if not counts:
         return drawn.withColumn("shard", F.lit(0)).drop("turn")
     words = sum(r.target for r in sources.select("target").collect())
-    dealt = split_blocks([counts.get(i, 0) for i in range(max(counts) + 1)], max(1, int(words // SHARD_WORDS)), seed)
+    dealt = split_blocks([counts.get(i, 0) for i in range(max(counts) + 1)], min(MOST_SHARDS, max(1, int(words // SHARD_WORDS))), seed)
     shards = spark.createDataFrame([(i, column.tolist()) for i, column in enumerate(dealt.T)], "number int, dealt array<bigint>")
     each = F.flatten(F.transform("dealt", lambda n, shard: F.array_repeat(shard, n.cast("int"))))
     return drawn.join(shards.select("number", F.posexplode(each).alias("turn", "shard")), ["number", "turn"]).drop("turn")
