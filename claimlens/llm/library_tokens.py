@@ -11,7 +11,8 @@ import itertools
 import json
 import os
 import re
-from collections.abc import Iterable, Iterator
+from array import array
+from collections.abc import Iterable
 
 import numpy as np
 
@@ -20,6 +21,9 @@ _ODD_SPACE = "".join(map(chr, [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x202
 #: certainly no white space and an ASCII one, because some tokenizers treat a run of white space as a whole.
 PIECE = re.compile(rf"[ \t-\r]*[^ \t-\r]+(?:(?<=[{_ODD_SPACE}])[ \t-\r]+[^ \t-\r]*)*|[ \t-\r]+")
 
+#: A lower-case word of Latin letters with the ASCII marks after it, in which no rule about apostrophes or special tokens can apply.
+PLAIN_WORD = re.compile(r"([a-z\u00df-\u00f6\u00f8-\u024f]+)([!-&(-/:-@\[-`{-~]*)")
+
 #: Pieces that a worker keeps: about 150 MB.
 CACHE_PIECES = 500_000
 #: Words that a worker keeps when it encodes to files: about 250 MB.
@@ -32,6 +36,16 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def byte_symbols() -> list[str]:
+    """The printable character that stands for each byte in a byte-level vocabulary file.
+
+    Printable Latin-1 characters stand for themselves; the other bytes take the characters from U+0100 on.
+    """
+    own = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
+    other = iter(range(256, 512))
+    return [chr(b) if b in own else chr(next(other)) for b in range(256)]
+
+
 def trimmed(cache: dict, limit: int = CACHE_PIECES) -> None:
     """Shrink a full cache to its older half, where the common pieces are."""
     if len(cache) > limit:
@@ -54,10 +68,7 @@ class PieceEncoder:
         self.tokenizer.no_padding()
         special = [t for t in json.loads(definition)["added_tokens"] if t["special"] and not t["lstrip"] and not t["rstrip"]]
         self.mark, self.mark_id = special[-1]["content"], special[-1]["id"]
-        vocabulary, suffix = self.tokenizer.get_vocab(), json.loads(definition)["model"].get("end_of_word_suffix")
-        self.closing = np.zeros(max(vocabulary.values()) + 1, bool)
-        if suffix:
-            self.closing[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        self.model, self.symbols = self.tokenizer.model, dict(enumerate(byte_symbols()))
         self.ids: dict[bytes, bytes] = {}
         self.counts: dict[str, int] = {}
 
@@ -86,38 +97,33 @@ class PieceEncoder:
                 begin = end + 1
         return out
 
-    def _encode_letters(self, words: list[str]) -> Iterator[tuple[str, np.ndarray]]:
-        """Encode words of letters alone, joined by blanks: each ends with the only token that closes a word."""
-        for i in range(0, len(words), _PIECES_PER_CALL):
-            group = words[i : i + _PIECES_PER_CALL]
-            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(group)], add_special_tokens=False)[0].ids, np.int32)
-            ends = (np.flatnonzero(self.closing[ids]) + 1).tolist()
-            if len(ends) == len(group):
-                yield from ((word, ids[a:b]) for word, a, b in zip(group, [0, *ends[:-1]], ends, strict=True))
-            else:
-                yield from self.encode(group)
+    def _encode_plain(self, word: bytes) -> bytes | None:
+        """The ids of a plain word from the merge model alone; None for other words."""
+        plain = PLAIN_WORD.fullmatch(word.decode().lower())
+        if plain is None:
+            return None
+        ids = array("i")
+        for run in plain.groups():
+            if run:
+                symbols = run if run.isascii() else run.encode().decode("latin-1").translate(self.symbols)
+                ids.extend([token.id for token in self.model.tokenize(symbols)])
+        return ids.tobytes()
 
     def learn_ids(self, words: set[bytes]) -> dict[bytes, bytes]:
         """The cache of ids (32-bit little-endian) of UTF-8 words, holding all of ``words``.
 
-        For tokenizers that drop white space and treat letters and other characters apart: a full stop or
-        comma after letters is a word of its own.
+        For byte-level tokenizers that drop white space, turn text to lower case and treat letters and other characters
+        apart. Most words then need no more than the merges, which skips the library's slower steps before them.
         """
         trimmed(self.ids, CACHE_WORDS)
-        letters, closed, other = set(), [], [b".", b","]
-        for word in words:
-            if word not in self.ids:
-                end = word[-1:] in b".,"
-                text = (word[:-1] if end else word).decode()
-                if not (text.isalpha() and text.lower().isalpha()):
-                    other.append(word)
-                else:
-                    letters.add(text)
-                    if end:
-                        closed.append(word)
-        self.ids.update((word.encode(), ids.tobytes()) for word, ids in self._encode_letters(list(letters)))
-        self.ids.update((word.encode(), ids.tobytes()) for word, ids in self.encode(w.decode() for w in other))
-        self.ids.update((word, self.ids[word[:-1]] + self.ids[word[-1:]]) for word in closed)
+        other = []
+        for word in words.difference(self.ids):
+            ids = self._encode_plain(word)
+            if ids is None:
+                other.append(word.decode())
+            else:
+                self.ids[word] = ids
+        self.ids.update((word.encode(), ids.tobytes()) for word, ids in self.encode(other))
         return self.ids
 
     def learn_counts(self, pieces: set[str], known: dict[str, int]) -> dict[str, int]:
