@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from claimlens.llm.library_tokens import PIECE, tokenizer_path, trimmed
+from claimlens.llm.library_tokens import PIECE, byte_symbols, tokenizer_path, trimmed
 from claimlens.llm.tables import documents
 from claimlens.llm.words import text_slices
 
@@ -36,16 +36,6 @@ _WORDS_PER_CALL = 20_000
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 
 
-def byte_symbols() -> list[str]:
-    """The printable character that stands for each byte in a byte-level vocabulary file.
-
-    Printable Latin-1 characters stand for themselves; the other bytes take the characters from U+0100 on.
-    """
-    own = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
-    other = iter(range(256, 512))
-    return [chr(b) if b in own else chr(next(other)) for b in range(256)]
-
-
 class ByteBpe:
     """Merge tables of a tokenizer file, and the pieces this process has encoded."""
 
@@ -80,19 +70,23 @@ class ByteBpe:
             cls._loaded[definition] = cls(definition)
         return cls._loaded[definition]
 
+    def _ranks_at(self, place: np.ndarray, symbol: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """The merge ranks of the pairs that begin at some places; the number of merges where none applies."""
+        after = np.minimum(place + 1, len(word) - 1)
+        key = symbol[place].astype(np.int64) << 32 | symbol[after]
+        at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+        merges = (self.keys[at] == key) & (word[after] == word[place]) & (after > place)
+        return np.where(merges, self.ranks[at], len(self.ranks))
+
     def merge(self, words: list[bytes]) -> list[bytes]:
         """The ids (32-bit little-endian) of words that the split pattern gave."""
         sizes = np.array([len(w) for w in words], np.int64)
         symbol = self.first[np.frombuffer(b"".join(words), np.uint8)]
         word = np.repeat(np.arange(len(words)), sizes)
         none = len(self.ranks)
+        rank = self._ranks_at(np.arange(len(word)), symbol, word)
         done_word, done_symbol = [], []
         while len(symbol):
-            rank = np.full(len(symbol), none)
-            inner = np.flatnonzero(word[1:] == word[:-1])
-            key = symbol[inner].astype(np.int64) << 32 | symbol[inner + 1]
-            at = np.minimum(np.searchsorted(self.keys, key), none - 1)
-            rank[inner] = np.where(self.keys[at] == key, self.ranks[at], none)
             new = np.ones(len(word), bool)
             new[1:] = word[1:] != word[:-1]
             begin = np.flatnonzero(new)
@@ -106,31 +100,41 @@ class ByteBpe:
             begins[1:] &= ~chosen[:-1]
             place = np.arange(len(chosen))
             chosen &= (place - np.maximum.accumulate(np.where(begins, place, 0))) % 2 == 0
-            symbol = np.where(chosen, self.merged[np.minimum(rank, none - 1)], symbol)
+            symbol[chosen] = self.merged[rank[chosen]]
             left = ~over
             left[1:] &= ~chosen[:-1]
-            symbol, word = symbol[left], word[left]
+            symbol, word, rank, changed = symbol[left], word[left], rank[left], chosen[left]
+            # Only pairs with a merged symbol have a new rank.
+            changed[:-1] |= changed[1:].copy()
+            place = np.flatnonzero(changed)
+            rank[place] = self._ranks_at(place, symbol, word)
         word = np.concatenate(done_word) if done_word else np.zeros(0, np.int64)
         order = np.argsort(word, kind="stable")
         data = np.concatenate(done_symbol)[order].astype("<i4").tobytes() if done_word else b""
         ends = (4 * np.cumsum(np.bincount(word, minlength=len(words)))).tolist()
         return [data[i:j] for i, j in zip([0, *ends[:-1]], ends, strict=True)]
 
+    def _merged(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        for i in range(0, len(words), _WORDS_PER_CALL):
+            group = words[i : i + _WORDS_PER_CALL]
+            yield from zip(group, self.merge([w.encode() for w in group]), strict=True)
+
     def learn(self, pieces: set[str]) -> dict[str, bytes]:
         """The cache of ids, holding all of ``pieces``."""
         trimmed(self.ids, CACHE_PIECES)
-        new = [p for p in pieces if p not in self.ids]
-        parts = []
-        for piece in new:
-            texts = self.at_special.split(piece) if self.at_special and self.at_special.search(piece) else [piece]
-            parts.append([w for text in texts for w in ([text] if text in self.special else self.split.findall(text))])
-        words = list({w for row in parts for w in row if w not in self.special})
-        known = {}
-        for i in range(0, len(words), _WORDS_PER_CALL):
-            group = words[i : i + _WORDS_PER_CALL]
-            known.update(zip(group, self.merge([w.encode() for w in group]), strict=True))
+        whole, parts = [], {}
+        for piece in pieces.difference(self.ids):
+            if self.at_special and self.at_special.search(piece):
+                texts = self.at_special.split(piece)
+                parts[piece] = [w for text in texts for w in ([text] if text in self.special else self.split.findall(text))]
+            elif piece[1:].isalpha() and (piece[0] == " " or piece[0].isalpha()):
+                whole.append(piece)
+            else:
+                parts[piece] = self.split.findall(piece)
+        self.ids.update(self._merged(whole))
+        known = dict(self._merged(list({w for row in parts.values() for w in row}.difference(self.special))))
         known.update((token, np.int32(i).tobytes()) for token, i in self.special.items())
-        self.ids.update((piece, b"".join(known[w] for w in row)) for piece, row in zip(new, parts, strict=True))
+        self.ids.update((piece, b"".join([known[w] for w in row])) for piece, row in parts.items())
         return self.ids
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
