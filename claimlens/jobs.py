@@ -15,13 +15,14 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens import schemas
 from claimlens.operators import cleaning
-from claimlens.plans import delivery, dimension, matching, models, quality, reports, statistics, summaries
+from claimlens.plans import delivery, dimension, history, matching, models, quality, reports, statistics, summaries
 from claimlens.session import join_path, work_dir
+from claimlens.sinks import outputs
 from claimlens.sources import csv_lines, landing, tables
 from claimlens.streaming import claims as streams
 
@@ -560,3 +561,80 @@ def city_report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     cutoff = newest - dt.timedelta(days=reports.CHANGE_WINDOW_DAYS)
     used = tables.bind_columns(claims, schemas.with_column(schemas.CLAIMS_USED, "received_at", schemas.TIMESTAMP))
     return reports.city_report_changes(cities, used, cutoff)
+
+
+# --- history --------------------------------------------------------------------
+
+# Deliveries that the history comparison fills in, of which it compares the last two.
+COMPARED_DELIVERIES = ["2024-05-31", "2024-06-30", "2024-07-31"]
+
+
+def _backfilled(spark: SparkSession, data_dir: str, purpose: str, seen_by: Column, dates: list[str] | None = None) -> delivery.DeliveryTargets:
+    targets = delivery_targets(spark, purpose)
+    report = history.city_report_history(_cities(spark, data_dir), _raw_claims(spark, data_dir), seen_by, dates)
+    outputs.ensure_database(spark, targets.database, targets.database_location)
+    outputs.replace_dates(spark, report, targets.table(delivery.CITY_REPORT))
+    return targets
+
+
+def city_report_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog table of the city report rebuilt with one delivery for each month in which claims arrived."""
+    targets = _backfilled(spark, data_dir, "city-report-backfill", history.month_end())
+    return spark.table(targets.table(delivery.CITY_REPORT))
+
+
+def report_history_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that differ between two delivery dates of the city report's catalog table, with their number of copies."""
+    targets = _backfilled(spark, data_dir, "report-history", history.first_delivery(COMPARED_DELIVERIES), COMPARED_DELIVERIES)
+    earlier, later = (
+        delivery.catalog_partition(spark, targets, delivery.CITY_REPORT, date).drop(outputs.DATE_COLUMN)
+        for date in COMPARED_DELIVERIES[-2:]
+    )
+    return history.version_difference(earlier, later)
+
+
+def report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source file, what became of its rows: dropped, without a city, or in the city report."""
+    return history.report_reconciliation(_cities(spark, data_dir), _raw_claims(spark, data_dir))
+
+
+def drug_cost_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each drug's yearly change in cost, split into days supplied and price."""
+    return history.drug_cost_drivers(_raw_claims(spark, data_dir))
+
+
+def prescriber_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current record for each prescriber."""
+    return history.prescriber_directory(_raw_claims(spark, data_dir))
+
+
+def nearest_prescriber_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each city without a prescriber, the nearest city that has one."""
+    return history.nearest_prescriber_city(_cities(spark, data_dir, used_only=False), _claims(spark, data_dir))
+
+
+def replay_input_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each complete fact delivery, the city dimension that was current when it became ready."""
+    return landing.replay_inputs(tables.read_landing_files(spark, data_dir))
+
+
+def csv_reports_run(spark: SparkSession, data_dir: str, fmt: str | None = None) -> DataFrame:
+    """The nightly run of both reports on claims delivered as CSV files; returns the city report that it delivered.
+
+    The delivered files' names must show CSV data, unless ``fmt="csv"`` says so. Lines that do not parse go to
+    the quarantine table.
+    """
+    lines = tables.read_claim_csv_lines(spark, data_dir)
+    files = lines.select(
+        F.regexp_extract("file_name", "^(.*)/[^/]*$", 1).alias("folder"),
+        F.regexp_extract("file_name", "([^/]*)$", 1).alias("file_name"), F.length("line").alias("size_bytes"),
+    )
+    unreadable = None if fmt == "csv" else landing.classify_folders(files).where("format is null or format <> 'csv'").first()
+    if unreadable:
+        raise landing.UnreadableFolder(f"{unreadable.folder}: {unreadable.error or unreadable.format}")
+    claims, _ = _ingest_csv(spark, data_dir)
+    targets = delivery_targets(spark, "csv-reports-run")
+    run_ts = dt.datetime.now()
+    delivery.run_reports(spark, _cities(spark, data_dir), claims, targets, run_ts)
+    report = delivery.catalog_partition(spark, targets, delivery.CITY_REPORT, outputs.delivery_date(run_ts))
+    return report.drop(outputs.DATE_COLUMN)
