@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import itertools
+import random
 
 import pytest
 
 from claimlens import jobs
 from claimlens.operators.fuzzy import close_matches
-from claimlens.operators.similarity import similar_prescribers
+from claimlens.operators.similarity import drug_set_classes, minhash_candidates, similar_prescribers, verify_pairs
 from claimlens.plans import matching
 from tests.conftest import assert_same_rows, data_dir, duckdb_rows
 
@@ -111,3 +112,15 @@ def test_minhash_finds_best_partners_among_near_identical_sets(spark):
         if r.jaccard > best.get(r.presc_id, (0, None))[0]:
             best[r.presc_id] = (r.jaccard, r.other_id)
     assert {p: other for p, (_, other) in best.items()} == {p: p ^ 1 for p in range(200)}
+
+
+def test_crowded_minhash_buckets_lose_no_pair(spark):
+    """Every similar pair that shares a bucket of any size is also found with small buckets."""
+    rng = random.Random(5)
+    rows = [(p, f"drug {d}") for p in range(400) for d in {int(40 * rng.random() ** 2) for _ in range(8)}]
+    classes, _ = drug_set_classes(spark.createDataFrame(rows, "presc_id long, drug_name string"))
+    classes = classes.localCheckpoint()
+    whole, bounded = (
+        {(r.c1, r.c2) for r in verify_pairs(minhash_candidates(classes, max_bucket=n), classes).collect()} for n in (10**6, 4)
+    )
+    assert len(whole) > 100 and whole <= bounded
