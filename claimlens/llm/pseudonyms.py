@@ -11,7 +11,7 @@ pseudonyms, and equal values get equal ones in every document. Replaced are
 * social security numbers in valid ranges (only the digits change),
 * dates from 1900 to 2100 that exist, as 1984-05-06, 06.05.1984 or 05/06/1984; they stay existing dates,
 * e-mail addresses (the part before the @),
-* secret keys: hexadecimal strings of 32 or more digits, and upper-case access keys.
+* secret keys: hexadecimal strings of 32 or more digits in either case, and upper-case access keys.
 
 Numbers that fail their validation stay as they are. Everything is a Spark SQL expression.
 
@@ -37,7 +37,7 @@ PHONE = r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,3}|\(\d{3}\)
 SOCIAL = r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}"
 DATE = r"\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4}"
 CARD = r"\d(?:[ -]?\d){12,18}"
-HEX = r"(?=[a-f]*\d)[0-9a-f]{32,}"
+HEX = r"(?=[a-fA-F]*\d)[0-9a-fA-F]{32,}"
 ACCESS = r"A[A-Z]{3}[0-9A-Z]{16}"
 ANY = rf"{EMAIL}|(?<![\w.])(?:{HEX}|{ACCESS}|{DATE}|{ADDRESS}|{SOCIAL}|{PHONE}|{CARD})(?!\w)"
 
@@ -149,7 +149,10 @@ def pseudonym(value: Column, key: str) -> Column:
     country = F.regexp_extract(value, r"^(\+\d{1,3}[ .-]|)", 1)
     out = out.when(whole(PHONE), F.concat(country, _characters(F.substring(value, F.length(country) + 1, F.length(value)), f"{key}|phone", (_DIGITS,))))
     out = out.when(whole(CARD), F.when(_check_sum(_digits(value), 0) % 10 == 0, _card(value, key)).otherwise(value))
-    return out.when(whole(HEX), _characters(value, f"{key}|hex", (_HEX,))).otherwise(_characters(value, f"{key}|access", _ALL))
+    # Keys of one case stay in its alphabet; in mixed ones every letter keeps its case.
+    for same, alphabets in ((F.lower(value) == value, (_HEX,)), (F.upper(value) == value, (_HEX.upper(),)), (F.lit(True), (_DIGITS, "abcdef", "ABCDEF"))):
+        out = out.when(whole(HEX) & same, _characters(value, f"{key}|hex", alphabets))
+    return out.otherwise(_characters(value, f"{key}|access", _ALL))
 
 
 def pseudonymized(docs: DataFrame, key: str) -> DataFrame:
