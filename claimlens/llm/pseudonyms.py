@@ -33,13 +33,16 @@ ROUNDS = 8
 
 EMAIL = r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+"
 ADDRESS = r"(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)"
-PHONE = r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,3}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}[.-]\d{3}[.-]\d{4}"
+PHONE_START, PHONE_END = r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?", r"\d{2,4}){2,3}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}[.-]\d{3}[.-]\d{4}"
+PHONE = PHONE_START + PHONE_END
 SOCIAL = r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}"
 DATE = r"\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4}"
 CARD = r"\d(?:[ -]?\d){12,18}"
 HEX = r"(?=[a-fA-F]*\d)[0-9a-fA-F]{32,}"
 ACCESS = r"A[A-Z]{3}[0-9A-Z]{16}"
-ANY = rf"{EMAIL}|(?<![\w.])(?:{HEX}|{ACCESS}|{DATE}|{ADDRESS}|{SOCIAL}|{PHONE}|{CARD})(?!\w)"
+OTHERS = rf"{EMAIL}|(?<![\w.])(?:{HEX}|{ACCESS}|{DATE}|{ADDRESS}|{SOCIAL}|"
+#: How cards are usually printed: in one piece, or in groups of 4-4-4-4, 4-6-5 or 4-6-4 digits.
+PRINTED = r"[2-6](?:\d{12,18}|\d{3}([ -])(?:\d{4}\2\d{4}\2\d{4}|\d{6}\2\d{4,5}))"
 
 DATE_FORMATS = {r"\d{4}-\d\d-\d\d": "yyyy-MM-dd", r"\d\d\.\d\d\.\d{4}": "dd.MM.yyyy", r"\d\d/\d\d/\d{4}": "MM/dd/yyyy"}
 _DIGITS, _HEX, _ALL = "0123456789", "0123456789abcdef", ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
@@ -137,7 +140,7 @@ def _date(value: Column, key: str, pattern: str) -> Column:
 
 
 def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of one value that the pattern ``ANY`` found; a value that is not valid stays as it is."""
+    """The pseudonym of one value that ``_pattern`` found; a value that is not valid stays as it is."""
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
     name = F.substring_index(value, "@", 1)
     out = F.when(value.contains("@"), F.concat(_characters(name, f"{key}|name", _ALL), F.substring(value, F.length(name) + 1, F.length(value))))
@@ -155,11 +158,30 @@ def pseudonym(value: Column, key: str) -> Column:
     return out.otherwise(_characters(value, f"{key}|access", _ALL))
 
 
+def _pattern(text: Column) -> Column:
+    """The pattern of all values in ``text``, with its valid card numbers spelled out.
+
+    Numbers beside a card can be read as part of it, so every run of whole digit groups is tried. No other value
+    reaches into a card in its usual print, and of the runs that start at one place the longest valid one counts.
+    """
+    valid = lambda cards: F.array_distinct(F.filter(cards, lambda v: _check_sum(_digits(v), 0) % 10 == 0))
+    starts = lambda card: F.regexp_extract_all(text, F.concat(F.lit(r"(?<![\w.])(?=("), card, F.lit(r")(?!\w))\d")), F.lit(1))
+
+    def spelled(printed: Column) -> Column:
+        apart = F.when(F.size(printed) > 0, F.concat(F.lit("(?!(?:"), F.array_join(printed, "|"), F.lit(r")(?!\w))"))).otherwise("")
+        runs = [starts(F.concat(F.lit(r"\d(?:(?:[ -]"), apart, F.lit(rf")?\d){{{n - 1}}}"))) for n in range(19, 12, -1)]
+        phone = F.concat(F.lit(PHONE_START), apart, F.lit(PHONE_END))
+        return F.concat(F.lit(OTHERS), phone, F.lit("|"), F.array_join(F.concat(printed, valid(F.flatten(F.array(*runs))), F.array(F.lit("(?!)"))), "|"), F.lit(r")(?!\w)"))
+
+    return F.when(text.rlike(CARD), _with(valid(starts(F.lit(PRINTED))), spelled)).otherwise(rf"{OTHERS}{PHONE})(?!\w)")
+
+
 def pseudonymized(docs: DataFrame, key: str) -> DataFrame:
     """``doc_id``, the text with pseudonyms, and how many values were replaced."""
-    found = docs.select("doc_id", "text", F.regexp_extract_all("text", F.lit(ANY), F.lit(0)).alias("values"))
-    new = found.select("doc_id", "text", "values", F.transform("values", lambda v: pseudonym(v, key)).alias("new"))
-    between = F.split("text", ANY, -1)
+    sought = docs.select("doc_id", "text", _pattern(F.col("text")).alias("pattern"))
+    found = sought.select("doc_id", "text", "pattern", F.regexp_extract_all("text", F.col("pattern"), F.lit(0)).alias("values"))
+    new = found.select("doc_id", "text", "pattern", "values", F.transform("values", lambda v: pseudonym(v, key)).alias("new"))
+    between = F.split("text", F.col("pattern"), -1)
     joined = F.concat(F.array_join(F.zip_with(F.slice(between, 1, F.size("new")), "new", lambda a, b: F.concat(a, b)), ""), F.element_at(between, -1))
     return new.select(
         "doc_id",
