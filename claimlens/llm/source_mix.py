@@ -162,12 +162,15 @@ def _mixture(rows: DataFrame, source: Column, tag: Column, seed: int) -> tuple[D
     return sources, taken.select("row", "number", "size", "pass", "taken", "shard", place.alias("place"))
 
 
-def mixed_documents(docs: DataFrame, source: str = "source", seed: int = 1) -> DataFrame:
+def mixed_documents(docs: DataFrame, source: str = "source", seed: int = 1, whole: bool = False) -> DataFrame:
     """The mixture as documents, with the columns of ``docs``, shard by shard in random order.
 
-    A document that is taken in part keeps its first words, joined by blanks.
+    A document that is taken in part keeps its first words, joined by blanks. With ``whole`` no text is cut: the last
+    document of each source is taken whole or not at all, whichever ends nearer to the target.
     """
     _, mixed = mixture(docs, source, seed)
+    if whole:
+        mixed = mixed.where(F.col("taken") * 2 >= F.col("size")).withColumn("taken", F.col("size"))
     words = F.regexp_extract_all("row.text", F.lit(WORD), F.lit(0))
     text = F.when(F.col("taken") < F.col("size"), F.array_join(F.slice(words, F.lit(1), F.col("taken").cast("int")), " ")).otherwise(F.col("row.text"))
     return (

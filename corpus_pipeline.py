@@ -30,8 +30,8 @@ def near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The training mixture: documents repeated or left out so that each source gives its target."""
-    return source_mix.mixed_documents(docs)
+    """The training mixture: documents repeated or left out so that each source comes near its target; none is cut."""
+    return source_mix.mixed_documents(docs, whole=True)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
