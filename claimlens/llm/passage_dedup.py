@@ -1,8 +1,9 @@
 """Removal of passages that repeat earlier text, word for word.
 
-The corpus is its own reference, as in relative Lempel-Ziv parsing. It is split
-into reference blocks, and each document is parsed into factors: maximal runs
-of windows of ``window`` words that the block holds at an earlier place. Which
+The corpus is its own reference. It is split into reference blocks, and in each
+document the hashes of all windows of ``window`` words tell which ones the block
+holds at an earlier place. Runs of such windows are called factors here; unlike those of
+Lempel-Ziv parsing, they need not be copies of one contiguous passage. Which
 block can hold a window follows from the window's words alone (from the least
 hash among its ten-word sequences, its anchor), so a document is matched
 against every block although each of its phrases travels to one block only.
