@@ -67,14 +67,19 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n_lines, n_dup = np.array(lines, np.int64).T
         letters = ~WHITE_SPACE[buf] & ((buf & 0xC0) != 0x80)
         counts = [np.diff(first), _per_row(letters, offsets), _per_row(_SYMBOL[buf], offsets), n_lines, n_dup, _per_row(repeated, first)]
-        yield pa.RecordBatch.from_arrays([part.column(0), *(pa.array(c, pa.int64()) for c in counts)], ["row", *_COUNTS])
+        yield pa.RecordBatch.from_arrays([*part.columns, *(pa.array(c, pa.int64()) for c in counts)], ["row", "text", *_COUNTS])
 
 
-def rule_counts(docs: DataFrame, carried: Column, text: str = "text") -> DataFrame:
-    """The rules' counts for each row of ``docs``, beside the struct column ``carried`` as ``row``."""
+def _measure_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.drop_columns(["text"]) for batch in _measure(batches))
+
+
+def rule_counts(docs: DataFrame, carried: Column, text: str = "text", keep_text: bool = False) -> DataFrame:
+    """The rules' counts for each row of ``docs``, beside the struct column ``carried`` as ``row`` and, on request, ``text``."""
     chosen = docs.select(carried.alias("row"), F.col(text).alias("text"))
-    schema = T.StructType([chosen.schema["row"], *(T.StructField(c, T.LongType()) for c in _COUNTS)])
-    counted = chosen.mapInArrow(_measure, schema)
+    kept = list(chosen.schema) if keep_text else [chosen.schema["row"]]
+    schema = T.StructType([*kept, *(T.StructField(c, T.LongType()) for c in _COUNTS)])
+    counted = chosen.mapInArrow(_measure if keep_text else _measure_only, schema)
     base = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return counted.withColumn("base_failed", base)
 
@@ -111,7 +116,9 @@ def documents_passing_rules(docs: DataFrame, host: str = "source") -> DataFrame:
     """
     of = F.col(f"row.{host}")
     verdicts = host_verdicts(rule_counts(docs, F.struct(host)), of)
-    return judged(rule_counts(docs, F.struct("*")), of, verdicts).where("kept").select("row.*")
+    others = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text"))
+    kept = judged(rule_counts(docs, others, keep_text=True), of, verdicts).where("kept")
+    return kept.select(*("text" if c == "text" else F.col(f"row.`{c}`") for c in docs.columns))
 
 
 def host_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

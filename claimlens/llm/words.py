@@ -9,6 +9,7 @@ sees a word, on any machine, gives it the same hash.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -19,6 +20,8 @@ WHITE_SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BLOCK = 1 << 20
+#: From this length on, sums modulo 2^64 are equal for some regular patterns of letters, so a digest replaces them.
+_LONG_WORD = 128
 _tables: list[np.ndarray] = []
 
 
@@ -94,6 +97,8 @@ def word_hashes(buf: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
         s, e = starts[i:j] - base, ends[i:j] - base
         out[i:j] = mix((sums[e] - sums[s]) * inverse[s] + (e - s).astype(np.uint64) * _BASE)
         i = j
+    for i in np.flatnonzero(ends - starts >= _LONG_WORD):
+        out[i] = int.from_bytes(hashlib.blake2b(buf[starts[i] : ends[i]].tobytes(), digest_size=8).digest(), "little")
     return out
 
 
