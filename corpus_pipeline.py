@@ -2,7 +2,10 @@
 
 Each stage takes the session, the documents that its predecessor kept and the data folder,
 and returns a DataFrame that is written as Parquet and read again for the next stage. All but the last return
-documents with their columns unchanged.
+documents with their columns unchanged, whatever their names are.
+
+A document with a NULL or empty text has no words, so the quality rules reject it. Very long texts pass
+through whole. Repeated rows leave one. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -35,8 +38,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Every document's token ids, with the columns of the document other than its text."""
-    return byte_bpe.encode_texts(docs, tokenizer_path("byte_bpe_50k.json")).select("row.*", "ids")
+    """Every document's token ids, with the columns of the document other than its text. A column ``ids`` is replaced."""
+    return byte_bpe.encode_texts(docs.drop("ids"), tokenizer_path("byte_bpe_50k.json")).select("row.*", "ids")
 
 
 STAGES = [
