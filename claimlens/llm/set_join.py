@@ -11,9 +11,9 @@ candidates come from an index in which every linked pair must meet.
    share one of them.
 3. Index lists are cut into blocks of similar set sizes. An element far back in its set leaves
    too few others for a link with a larger set, so it skips the next block.
-4. In every list all sets are compared with one of them. Lists whose sets are
-   connected after that are answered.
-5. The sets of the other lists are compared with each other, family by
+4. In every list all sets are compared with one of them, unless the indexed elements alone rule
+   a link out. Lists whose other sets are connected after that are answered.
+5. The remaining sets of the other lists are compared with each other, family by
    family. A set that resembles the one before it takes over its intersections, and only
    the elements in which the two differ are looked up. Links inside a
    component are already known and are not searched again.
@@ -52,7 +52,7 @@ CELLS = 1 << 20
 BLOCK_ELEMENTS = 1_000_000
 
 _FIRST = -(2**63)
-_SETS = "order_id bigint, tag int, digest_a bigint, digest_b bigint, size bigint, own array<bigint>, next array<bigint>"
+_SETS = "order_id bigint, tag bigint, digest_a bigint, digest_b bigint, size bigint, own array<bigint>, next array<bigint>"
 
 
 def shingles(text: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -211,7 +211,7 @@ def _blocks(groups: DataFrame, keys: list[str]) -> DataFrame:
 
 def linked_documents(docs: DataFrame, percent: int = PERCENT, words: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` (the least ``doc_id`` of the component) of each row of ``docs``."""
-    texts = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_FIRST)).alias("order_id"), F.hash("text").alias("tag"), "text")
+    texts = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_FIRST)).alias("order_id"), F.xxhash64("text").alias("tag"), "text")
     counts = summed(docs.select("text").mapInArrow(_counts(words), PIECES), np.int64)
     counts = np.zeros(CELLS, np.int64) if counts is None else counts
     frequency = np.minimum(8 * np.log2(counts + 1), 511).astype(np.uint64) << np.uint64(55)
@@ -222,28 +222,50 @@ def linked_documents(docs: DataFrame, percent: int = PERCENT, words: int = SHING
         .agg(F.min("row").alias("node"), F.min("order_id").alias("first_id"), F.count("*").alias("copies")),
         "nodes",
     )
-    sets = signed.withColumnRenamed("row", "node").join(nodes.select("node", "copies"), "node").select("node", "size", "copies", "own", "next")
-    entries = saved(
-        sets.select("node", "size", "copies", F.explode("own").alias("key"), F.lit(True).alias("native"))
-        .union(sets.select("node", "size", "copies", F.explode("next"), F.lit(False))),
-        "index",
+    # An entry is the list's key and the node, doubled, with one more if the list is for the node's own size.
+    sets = signed.withColumnRenamed("row", "node").join(nodes.select("node"), "node", "left_semi")
+    entries = (
+        sets.select(F.explode("own").alias("key"), (2 * F.col("node") + 1).alias("entry"))
+        .union(sets.select(F.explode("next"), 2 * F.col("node")))
     )
-    met = entries.groupBy("key").agg(F.count("*").alias("n"), F.max("native").alias("any")).where("n > 1 and any").select("key")
-    shared = saved(entries.join(met, "key"), "shared-lists")
-    leaders = saved(shared.groupBy("key").agg(F.max(F.struct("native", "copies", "node", "size")).alias("leader")).select("key", "leader.node", "leader.size"), "leaders")
+    # One number holds how many sets a list has (below 2^40) and how many of them are of its own size.
+    met = entries.groupBy("key").agg(F.sum(1 + (F.col("entry") % 2) * 2**40).alias("n")).where(f"n > {2**40} and n % {2**40} > 1")
+    shared = entries.join(met.select("key"), "key", "left_semi")
+    shared = saved(
+        shared.select("key", F.floor(F.col("entry") / 2).alias("node"), (F.col("entry") % 2 == 1).alias("native"))
+        .join(signed.select(F.col("row").alias("node"), "size"), "node").join(nodes.select("node", "copies"), "node"),
+        "shared-lists",
+    )
+    leaders = saved(
+        shared.groupBy("key").agg(F.max(F.struct("native", "copies", "node", "size")).alias("leader"))
+        .select("key", F.col("leader.node").alias("group"), F.col("leader.size").alias("group_size")),
+        "leaders",
+    )
+    rivals = saved(
+        shared.join(leaders, "key")
+        .where((F.col("node") != F.col("group")) & (100 * F.least("size", "group_size") >= percent * F.greatest("size", "group_size")))
+        .select("group", "node", "size", "group_size", "native").distinct(),
+        "rivals",
+    )
+    # Two sets share at most their common indexed elements and all of the longer rest.
+    lists = signed.select(F.col("row").alias("node"), "own", "next")
+    first = lists.join(saved(rivals.select(F.col("group").alias("node")).distinct(), "first-sets"), "node")
+    common = F.size(F.array_intersect("indexed", "group_own"))
+    rest = F.greatest(F.col("size") - F.size("indexed"), F.col("group_size") - F.size("group_own"))
     stars = saved(
-        shared.select("key", "node", "size")
-        .join(leaders.select("key", F.col("node").alias("group"), F.col("size").alias("leader_size")), "key")
-        .where((F.col("node") != F.col("group")) & (100 * F.least("size", "leader_size") >= percent * F.greatest("size", "leader_size")))
-        .select("group", "node", "size").distinct(),
+        lists.join(rivals, "node").withColumn("indexed", F.when(F.col("native"), F.col("own")).otherwise(F.col("next"))).drop("own", "next")
+        .join(first.select(F.col("node").alias("group"), F.col("own").alias("group_own")), "group")
+        .where((100 + percent) * (common + rest) >= percent * (F.col("size") + F.col("group_size")))
+        .select("group", "node", "size"),
         "stars",
     )
 
-    where = signed.select("order_id", "tag", F.col("row").alias("node")).join(shared.select("node").distinct(), "node")
-    elements = saved(
-        texts.join(where, ["order_id", "tag"]).dropDuplicates(["node"]).select("node", "text").mapInArrow(_elements(words), "node bigint, elements binary"),
-        "elements",
-    )
+    def elements(chosen: DataFrame) -> DataFrame:
+        """The whole sets of the chosen nodes."""
+        where = saved(signed.select("order_id", "tag", F.col("row").alias("node")).join(chosen.distinct(), "node"), "chosen-sets")
+        rows = texts.join(where, ["order_id", "tag"]).dropDuplicates(["order_id", "tag"])
+        return saved(rows.select("node", "text").mapInArrow(_elements(words), "node bigint, elements binary"), "elements")
+
     none, other = F.lit(0), F.lit(0).cast("bigint").alias("other")
     parts = saved(_blocks(stars, ["group"]), "blocks")
     rays = stars.join(parts, "group").select(
@@ -253,15 +275,17 @@ def linked_documents(docs: DataFrame, percent: int = PERCENT, words: int = SHING
         "group", other, none.alias("i"), F.explode(F.sequence(none, F.col("n") - 1)).alias("j"), F.col("group").alias("node"),
         F.col("group").alias("component"), F.lit(True).alias("asks"),
     )
-    links = saved(_compared(rays.union(centres), elements, percent), "star-links")
+    links = saved(_compared(rays.union(centres), elements(stars.select(F.explode(F.array("group", "node")).alias("node"))), percent), "star-links")
     found = connected_components(links)
 
     labelled = saved(
         shared.select("key", "node", "size").join(found, "node", "left").withColumn("component", F.coalesce("component", "node")), "labelled-lists"
     )
-    undecided = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("key")
-    undecided = saved(labelled.join(undecided, "key").join(leaders.select("key", F.col("node").alias("leader")), "key"), "open-lists")
-    family = undecided.groupBy("node").agg(F.max("leader").alias("family"))
+    # A list's first set has been compared with all others, so only they may still be unanswered.
+    others = labelled.join(leaders.select("key", "group"), "key").where("node <> group")
+    undecided = others.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("key")
+    undecided = saved(others.join(undecided, "key"), "open-lists")
+    family = undecided.groupBy("node").agg(F.max("group").alias("family"))
     members = saved(undecided.join(family, "node").select("key", "node", "size", "component", "family"), "families")
     meetings = saved(
         members.join(members.select("key", F.col("family").alias("with")).distinct(), "key")
@@ -274,7 +298,7 @@ def linked_documents(docs: DataFrame, percent: int = PERCENT, words: int = SHING
         meetings.join(_blocks(meetings, pair), pair).select("*", own.alias("part"), every.alias("with"))
         .select(*pair, F.least("part", "with").alias("i"), F.greatest("part", "with").alias("j"), "node", "component", F.lit(True).alias("asks"))
     )
-    more = saved(_compared(blocks, elements, percent), "further-links")
+    more = saved(_compared(blocks, elements(meetings.select("node")), percent), "further-links")
     found = connected_components(links.union(more)) if not more.isEmpty() else found
 
     placed = nodes.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
