@@ -188,7 +188,7 @@ def joining_links(sets: list[np.ndarray], component: np.ndarray, asks: np.ndarra
 
 
 def _compared(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links inside each block of ``groups`` (group, other, i, j, node, component, asks)."""
+    """Links inside each block of ``groups`` (group, i, j, node, component, asks)."""
 
     def compare(table: pa.Table) -> pa.Table:
         nodes = table.column("node").to_numpy()
@@ -201,12 +201,12 @@ def _compared(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         a, b = zip(*((nodes[i], nodes[j]) for i, j in found), strict=True) if found else ((), ())
         return pa.table([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
-    return groups.join(sets, "node").groupBy("group", "other", "i", "j").applyInArrow(compare, "a bigint, b bigint")
+    return groups.join(sets, "node").groupBy("group", "i", "j").applyInArrow(compare, "a bigint, b bigint")
 
 
-def _blocks(groups: DataFrame, keys: list[str]) -> DataFrame:
+def _blocks(groups: DataFrame) -> DataFrame:
     """The number ``n`` of blocks that each group's elements need."""
-    return groups.groupBy(*keys).agg((F.floor(F.sum("size") / BLOCK_ELEMENTS) + 1).cast("int").alias("n"))
+    return groups.groupBy("group").agg((F.floor(F.sum("size") / BLOCK_ELEMENTS) + 1).cast("int").alias("n"))
 
 
 def linked_documents(docs: DataFrame, percent: int = PERCENT, words: int = SHINGLE_WORDS) -> DataFrame:
@@ -266,13 +266,13 @@ def linked_documents(docs: DataFrame, percent: int = PERCENT, words: int = SHING
         rows = texts.join(where, ["order_id", "tag"]).dropDuplicates(["order_id", "tag"])
         return saved(rows.select("node", "text").mapInArrow(_elements(words), "node bigint, elements binary"), "elements")
 
-    none, other = F.lit(0), F.lit(0).cast("bigint").alias("other")
-    parts = saved(_blocks(stars, ["group"]), "blocks")
+    none = F.lit(0)
+    parts = saved(_blocks(stars), "blocks")
     rays = stars.join(parts, "group").select(
-        "group", other, none.alias("i"), F.pmod(F.hash("node"), "n").alias("j"), "node", F.col("node").alias("component"), F.lit(False).alias("asks")
+        "group", none.alias("i"), F.pmod(F.hash("node"), "n").alias("j"), "node", F.col("node").alias("component"), F.lit(False).alias("asks")
     )
     centres = parts.select(
-        "group", other, none.alias("i"), F.explode(F.sequence(none, F.col("n") - 1)).alias("j"), F.col("group").alias("node"),
+        "group", none.alias("i"), F.explode(F.sequence(none, F.col("n") - 1)).alias("j"), F.col("group").alias("node"),
         F.col("group").alias("component"), F.lit(True).alias("asks"),
     )
     links = saved(_compared(rays.union(centres), elements(stars.select(F.explode(F.array("group", "node")).alias("node"))), percent), "star-links")
@@ -284,21 +284,14 @@ def linked_documents(docs: DataFrame, percent: int = PERCENT, words: int = SHING
     # A list's first set has been compared with all others, so only they may still be unanswered.
     others = labelled.join(leaders.select("key", "group"), "key").where("node <> group")
     undecided = others.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("key")
-    undecided = saved(others.join(undecided, "key"), "open-lists")
-    family = undecided.groupBy("node").agg(F.max("group").alias("family"))
-    members = saved(undecided.join(family, "node").select("key", "node", "size", "component", "family"), "families")
-    meetings = saved(
-        members.join(members.select("key", F.col("family").alias("with")).distinct(), "key")
-        .select(F.least("family", "with").alias("group"), F.greatest("family", "with").alias("other"), "node", "size", "component").distinct(),
-        "meetings",
-    )
-    pair = ["group", "other"]
+    # Lists with the same first set form a family, so sets that share many lists meet once and not in each of them.
+    families = saved(others.join(undecided, "key").select("group", "node", "size", "component").distinct(), "families")
     own, every = F.pmod(F.hash("node"), "n"), F.explode(F.sequence(none, F.col("n") - 1))
     blocks = (
-        meetings.join(_blocks(meetings, pair), pair).select("*", own.alias("part"), every.alias("with"))
-        .select(*pair, F.least("part", "with").alias("i"), F.greatest("part", "with").alias("j"), "node", "component", F.lit(True).alias("asks"))
+        families.join(_blocks(families), "group").select("*", own.alias("part"), every.alias("with"))
+        .select("group", F.least("part", "with").alias("i"), F.greatest("part", "with").alias("j"), "node", "component", F.lit(True).alias("asks"))
     )
-    more = saved(_compared(blocks, elements(meetings.select("node")), percent), "further-links")
+    more = saved(_compared(blocks, elements(families.select("node")), percent), "further-links")
     found = connected_components(links.union(more)) if not more.isEmpty() else found
 
     placed = nodes.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
