@@ -22,7 +22,7 @@ import os
 import sys
 
 from claimlens import schemas
-from claimlens.plans import delivery
+from claimlens.plans import delivery, resumable
 from claimlens.sources.landing import read_detected
 
 
@@ -41,7 +41,12 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     p.add_argument("--jdbc-password-env", default=None, help="environment variable holding the JDBC password")
     p.add_argument("--run-ts", default=None, help="run timestamp YYYY-MM-DDTHH:MM:SS (default: now, local time)")
     p.add_argument("--append", action="store_true", help="append to the catalog instead of replacing the date")
-    return p.parse_args(argv)
+    p.add_argument("--journal", default=None,
+                   help="folder for run records: a run killed part way then continues when started again with the same --run-ts")
+    args = p.parse_args(argv)
+    if args.journal and (args.append or not args.run_ts):
+        p.error("--journal needs --run-ts and replaces the date's catalog rows, so it excludes --append")
+    return args
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -65,9 +70,12 @@ def main(argv: list[str] | None = None) -> int:
     try:
         cities = read_detected(spark, args.cities, schemas.CITY_USED, args.format)
         claims = read_detected(spark, args.claims, schemas.CLAIMS_USED, args.format)
-        manifest = delivery.run_reports(spark, cities, claims, targets, run_ts, replace=not args.append)
+        if args.journal:
+            manifest = resumable.run_reports(spark, cities, claims, targets, run_ts, args.journal)
+        else:
+            manifest = delivery.run_reports(spark, cities, claims, targets, run_ts, replace=not args.append)
         for row in manifest.collect():
-            logging.info("wrote %s to %s: %d rows (%s)", row.report, row.sink, row.rows_written, row.delivery_date)
+            logging.info("wrote %s to %s: %d rows", row.report, row.sink, row.rows_written)
         return 0
     except Exception:
         logging.exception("run failed; no snapshot was published")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from claimlens import schemas
 from claimlens.operators import cleaning
-from claimlens.plans import delivery, dimension, history, matching, models, quality, reports, statistics, summaries
+from claimlens.plans import delivery, dimension, history, matching, models, quality, reports, resumable, statistics, summaries
 from claimlens.session import join_path, work_dir
 from claimlens.sinks import outputs
 from claimlens.sources import csv_lines, landing, tables
@@ -428,6 +428,14 @@ def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.catalog_partition(spark, targets, delivery.CITY_REPORT, run_ts.strftime("%Y-%m-%d"))
 
 
+def resumable_reports_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nightly run stopped after its third and its seventh write and restarted, and when readers saw each output."""
+    return resumable.interrupted_run(
+        spark, _cities(spark, data_dir), _claims(spark, data_dir), delivery_targets(spark, "resumable-reports-run"),
+        dt.datetime.now().replace(microsecond=0), work_dir(spark, "run-journal"), stop_after=[3, 7],
+    )
+
+
 # --- streams ------------------------------------------------------------------------------
 # Each job streams the table's files from the data folder (new files are new
 # input), runs until the available input is processed, and returns the
