@@ -24,7 +24,8 @@ Jobs and their state:
   exact although a prescriber's mean changes as rows arrive: each batch
   stores small partial results (per prescriber, state and city sums; per
   state top-k candidate rows and rows still to impute) and the current
-  report is computed from those partials.
+  report is computed from those partials. They are merged on the way, so the files to read stay few.
+* ``claim_store`` keeps the claims themselves, with their small files merged.
 * ``csv_landing`` parses each landed claim file with its own header and
   writes good rows and quarantined lines per batch.
 
@@ -60,6 +61,7 @@ from claimlens.plans.reports import (
 from claimlens.session import join_path
 from claimlens.sources import csv_lines
 from claimlens.streaming.batches import latest_per_key, read_batches, write_batch
+from claimlens.streaming.store import BatchStore, stored_files
 
 WATERMARK_DELAY = "2 hours"
 HOUR_WINDOW = "1 hour"
@@ -283,18 +285,26 @@ PRESCRIBER_CITY_SCHEMA = T.StructType([
 ])
 
 
+def _city_partials(spark: SparkSession, out: str) -> BatchStore:
+    def add_up(parts: DataFrame) -> DataFrame:
+        sums = ("known_sum", "known_rows", "missing_rows")
+        return parts.groupBy("presc_id", "presc_state", "presc_city").agg(*(F.sum(c).alias(c) for c in sums))
+
+    return BatchStore(spark, out, PRESCRIBER_CITY_SCHEMA, combine=add_up)
+
+
 def start_city_report(spark: SparkSession, source: StreamSource, out: str, checkpoint: str,
                       available_now: bool = True) -> StreamingQuery:
     """Keep per-(prescriber, state, city) partial sums of each batch; see :func:`current_city_report`."""
+    store = _city_partials(spark, out)
     return _start_batches(
-        source.read(spark), lambda df, bid: write_batch(prescriber_city_partials(df), out, bid),
-        checkpoint, "append", available_now,
+        source.read(spark), lambda df, bid: store.add(prescriber_city_partials(df), bid), checkpoint, "append", available_now,
     )
 
 
 def current_city_report(spark: SparkSession, out: str, clean_city_rows: DataFrame) -> DataFrame:
     """The city report over every row received so far, equal to the batch report over the same rows."""
-    return city_report_from_partials(clean_city_rows, read_batches(spark, out, PRESCRIBER_CITY_SCHEMA))
+    return city_report_from_partials(clean_city_rows, _city_partials(spark, out).read())
 
 
 PRESCRIBER_MEAN_SCHEMA = T.StructType([
@@ -309,6 +319,19 @@ def _report_rows_schema() -> T.StructType:
     return T.StructType([by_name[c] for c in TOP_PRESCRIBER_COLUMNS])
 
 
+def _top_prescriber_parts(spark: SparkSession, out: str, k: int) -> tuple[BatchStore, BatchStore, BatchStore]:
+    """Partial means, candidate rows with a known count, and rows whose count is missing."""
+    def add_up(means: DataFrame) -> DataFrame:
+        return means.groupBy("presc_id").agg(*(F.sum(c).alias(c) for c in ("known_sum", "known_rows")))
+
+    return (
+        BatchStore(spark, join_path(out, "means"), PRESCRIBER_MEAN_SCHEMA, combine=add_up),
+        BatchStore(spark, join_path(out, "known"), _report_rows_schema(),
+                   combine=lambda rows: top_k_with_ties(rows, ["presc_state"], "trx_cnt", k)),
+        BatchStore(spark, join_path(out, "missing"), _report_rows_schema()),
+    )
+
+
 def start_top_prescribers(spark: SparkSession, source: StreamSource, out: str, checkpoint: str,
                           available_now: bool = True, k: int = TOP_K) -> StreamingQuery:
     """Keep per batch: prescriber partial means, top-k candidate rows per state, and rows still to impute.
@@ -318,38 +341,52 @@ def start_top_prescribers(spark: SparkSession, source: StreamSource, out: str, c
     top-k rows with a known count (ties kept). Rows with a missing count are
     kept whole because their filled value changes as the prescriber's mean does.
     """
-    means_path, known_path, missing_path = (join_path(out, p) for p in ("means", "known", "missing"))
+    all_means, all_known, all_missing = _top_prescriber_parts(spark, out, k)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         kept = rename_claims(drop_missing(batch, ["npi", "drug_name"]))
         means = kept.groupBy("presc_id").agg(
             F.sum("trx_cnt").cast("long").alias("known_sum"), F.count("trx_cnt").alias("known_rows")
         )
-        write_batch(means, means_path, batch_id)
+        all_means.add(means, batch_id)
         in_range = kept.where(F.col("years_of_exp").between(EXPERIENCE_LOW, EXPERIENCE_HIGH)).select(
             *TOP_PRESCRIBER_COLUMNS
         )
         known = top_k_with_ties(in_range.where(F.col("trx_cnt").isNotNull()), ["presc_state"], "trx_cnt", k)
-        write_batch(known, known_path, batch_id)
-        write_batch(in_range.where(F.col("trx_cnt").isNull()), missing_path, batch_id)
+        all_known.add(known, batch_id)
+        all_missing.add(in_range.where(F.col("trx_cnt").isNull()), batch_id)
 
     return _start_batches(source.read(spark), handle, checkpoint, "append", available_now)
 
 
 def current_top_prescribers(spark: SparkSession, out: str, k: int = TOP_K) -> DataFrame:
     """The top-prescriber report over every row received so far."""
-    rows_schema = _report_rows_schema()
-    means = read_batches(spark, join_path(out, "means"), PRESCRIBER_MEAN_SCHEMA).groupBy("presc_id").agg(
-        fill_value()
-    )
-    known = read_batches(spark, join_path(out, "known"), rows_schema).drop("batch_id")
-    missing = read_batches(spark, join_path(out, "missing"), rows_schema).drop("batch_id")
+    means, known, missing = (store.read() for store in _top_prescriber_parts(spark, out, k))
+    means = means.groupBy("presc_id").agg(fill_value())
     filled = missing.join(means, on="presc_id", how="left").withColumn("trx_cnt", F.col("fill")).select(
         *TOP_PRESCRIBER_COLUMNS
     )
     return top_k_with_ties(known.unionByName(filled), ["presc_state"], "trx_cnt", k)
 
 
+# --- the claims themselves, stored as they arrive ------------------------------------------
+
+def claim_store(spark: SparkSession, out: str) -> BatchStore:
+    """The stored claims, partitioned by service year; ``read`` gives every row delivered so far."""
+    return BatchStore(spark, out, schemas.CLAIMS, partition="service_year")
+
+
+def start_claim_store(spark: SparkSession, source: StreamSource, out: str, checkpoint: str,
+                      available_now: bool = True) -> StreamingQuery:
+    """Store every arriving row, all columns unchanged, and merge small files on the way."""
+    return _start_batches(source.read(spark), claim_store(spark, out).add, checkpoint, "append", available_now)
+
+
+def claim_store_files(spark: SparkSession, out: str) -> DataFrame:
+    """Per service year: stored rows and claims, and the files that a reader of that year opens."""
+    return stored_files(claim_store(spark, out).read(), "service_year")
+
+
 # --- landing CSV files ---------------------------------------------------------------------
 
 def start_csv_landing(spark: SparkSession, source: StreamSource, out: str, checkpoint: str,
