@@ -20,11 +20,25 @@ from pyspark.sql import functions as F
 
 from claimlens import schemas
 from claimlens.operators import cleaning
-from claimlens.plans import delivery, dimension, history, matching, models, quality, reports, resumable, statistics, summaries
+from claimlens.plans import (
+    access,
+    delivery,
+    dimension,
+    history,
+    matching,
+    models,
+    monthly,
+    quality,
+    reports,
+    resumable,
+    statistics,
+    summaries,
+)
 from claimlens.session import join_path, work_dir
 from claimlens.sinks import outputs
-from claimlens.sources import csv_lines, landing, tables
+from claimlens.sources import csv_lines, landing, schema_history, tables
 from claimlens.streaming import claims as streams
+from claimlens.streaming.store import BatchStore
 
 
 def _cities(spark: SparkSession, data_dir: str, used_only: bool = True) -> DataFrame:
@@ -428,6 +442,17 @@ def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.catalog_partition(spark, targets, delivery.CITY_REPORT, run_ts.strftime("%Y-%m-%d"))
 
 
+def catalog_new_report_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog table after two deliveries of the city report, the second with other column order and a new column."""
+    targets = delivery_targets(spark, "catalog-new-column")
+    report = reports.city_report(clean_cities(spark, data_dir), clean_facts(spark, data_dir), {"fact_rows": F.count("*")}).checkpoint()
+    outputs.ensure_database(spark, targets.database, targets.database_location)
+    table = targets.table(delivery.CITY_REPORT)
+    outputs.write_dated_table(spark, report.drop("fact_rows"), table, "2024-03-01", replace=True)
+    outputs.write_dated_table(spark, report.select(*reversed(report.columns)), table, "2024-03-02", replace=True)
+    return spark.table(table)
+
+
 def resumable_reports_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nightly run stopped after its third and its seventh write and restarted, and when readers saw each output."""
     return resumable.interrupted_run(
@@ -646,3 +671,38 @@ def csv_reports_run(spark: SparkSession, data_dir: str, fmt: str | None = None)
     delivery.run_reports(spark, _cities(spark, data_dir), claims, targets, run_ts)
     report = delivery.catalog_partition(spark, targets, delivery.CITY_REPORT, outputs.delivery_date(run_ts))
     return report.drop(outputs.DATE_COLUMN)
+
+
+def csv_schema_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New, lost and retyped columns of each delivered CSV file against the file before it, from the stored schemas."""
+    store = BatchStore(spark, work_dir(spark, "csv-schemas"), schema_history.FILE_SCHEMAS)
+    store.add(schema_history.file_schemas(tables.read_claim_csv_lines(spark, data_dir)), 0)
+    return schema_history.schema_changes(store.read())
+
+
+# --- stored monthly summaries ---------------------------------------------------
+
+def active_prescribers_trailing_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's estimated active prescribers over the last twelve months, month by month."""
+    path = work_dir(spark, "prescriber-months")
+    monthly.load_prescriber_months(_raw_claims(spark, data_dir), path)
+    return monthly.active_prescribers(spark, path)
+
+
+def delivery_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 95th percentile of each month's claim values beside those of all earlier months."""
+    path = work_dir(spark, "value-months")
+    monthly.load_value_months(_raw_claims(spark, data_dir), path)
+    return monthly.value_drift(spark, path)
+
+
+# --- access to care ---------------------------------------------------------------
+
+def county_access_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Residents and distinct prescribers of each county."""
+    return access.county_access(_cities(spark, data_dir, used_only=False), cleaning.clean_rows_without_imputation(_claims(spark, data_dir)))
+
+
+def prescriber_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state and year, how many prescribers were kept, returned, joined and lost."""
+    return access.prescriber_turnover(cleaning.clean_rows_without_imputation(_raw_claims(spark, data_dir), ["service_year"]))

@@ -51,7 +51,7 @@ def clean_cities(cities: DataFrame) -> DataFrame:
 
 
 def drop_missing(df: DataFrame, required: list[str]) -> DataFrame:
-    """Drop rows where any ``required`` column is NULL (empty strings stay).
+    """Drop rows where any ``required`` column is NULL or, in float columns, NaN (empty strings stay).
 
     Written as ``isNotNull`` conjuncts rather than ``dropna`` so the predicate
     is pushed into the Parquet scan.
@@ -59,6 +59,8 @@ def drop_missing(df: DataFrame, required: list[str]) -> DataFrame:
     cond: Column | None = None
     for name in required:
         c = F.col(name).isNotNull()
+        if df.schema[name].dataType.typeName() in ("float", "double"):
+            c = c & ~F.isnan(name)
         cond = c if cond is None else cond & c
     return df if cond is None else df.where(cond)
 

@@ -13,7 +13,7 @@ tables (DuckDB dialect); the test suite compares the DataFrame plans with them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
@@ -37,29 +37,31 @@ EXPERIENCE_HIGH = 50
 TOP_K = 5
 
 
-def city_facts_summary(clean_facts: DataFrame) -> DataFrame:
-    """Distinct prescribers and total claims per (presc_state, presc_city) as written."""
+def city_facts_summary(clean_facts: DataFrame, more: dict[str, Column] | None = None) -> DataFrame:
+    """Distinct prescribers, total claims and ``more`` named aggregates per (presc_state, presc_city) as written."""
     return clean_facts.groupBy("presc_state", "presc_city").agg(
         F.count_distinct("presc_id").alias("presc_counts"),
         F.sum("trx_cnt").alias("trx_counts"),
+        *(value.alias(name) for name, value in (more or {}).items()),
     )
 
 
-def city_report(clean_city_rows: DataFrame, clean_facts: DataFrame) -> DataFrame:
+def city_report(clean_city_rows: DataFrame, clean_facts: DataFrame, more: dict[str, Column] | None = None) -> DataFrame:
     """Join the per-city fact summary to the clean dimension, exactly and case-sensitively.
 
     The facts are aggregated *before* the join, so the join sees one row per
     fact city; a repeated dimension key gives each of its rows the full totals
-    and cities without a match are absent.
+    and cities without a match are absent. ``more`` named aggregates of the
+    facts follow the report's columns.
     """
-    summary = city_facts_summary(clean_facts)
+    summary = city_facts_summary(clean_facts, more)
     dim = clean_city_rows.withColumn("zip_counts", token_count(F.col("zips")))
     joined = dim.join(
         summary,
         (dim["state_id"] == summary["presc_state"]) & (dim["city"] == summary["presc_city"]),
         "inner",
     )
-    return joined.select(*CITY_REPORT_COLUMNS)
+    return joined.select(*CITY_REPORT_COLUMNS, *(more or {}))
 
 
 def experience_range(clean_facts: DataFrame, low: int = EXPERIENCE_LOW, high: int = EXPERIENCE_HIGH) -> DataFrame:

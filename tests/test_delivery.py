@@ -202,3 +202,37 @@ def test_failed_second_snapshot_leaves_none(spark, scratch, monkeypatch):
     with pytest.raises(OSError):
         delivery.run_reports(spark, city_frame(spark), claims_frame(spark), targets, RUN, sinks=("snapshot",))
     assert not glob.glob(os.path.join(targets.snapshot_base("city_report"), "*"))
+
+
+def test_catalog_stores_by_name_and_takes_new_columns(spark, scratch):
+    db = f"n_{uuid.uuid4().hex[:8]}"
+    outputs.ensure_database(spark, db, os.path.join(scratch, db))
+    table = f"{db}.report"
+    write = lambda rows, schema, date, **how: outputs.write_dated_table(spark, spark.createDataFrame(rows, schema), table, date, **how)
+    write([(1, 2)], "a int, b int", "d1", replace=True)
+    first = _data_files(os.path.join(scratch, db, "report", "delivery_date=d1"))
+    write([("new", 2, 1)], "c string, b int, a int", "d2", replace=True)
+    write([(2, 1)], "b int, a int", "d3")
+    write([("x", 1)], "c string, A int", "d3")
+    found = sorted((r.delivery_date, r.a, r.b, r.c) for r in spark.table(table).where("b is not null").collect())
+    assert found == [("d1", 1, 2, None), ("d2", 1, 2, "new"), ("d3", 1, 2, None)]
+    assert [tuple(r) for r in spark.table(table).where("b is null").select("a", "c").collect()] == [(1, "x")]
+    assert _data_files(os.path.join(scratch, db, "report", "delivery_date=d1")) == first
+
+
+def test_new_report_column_on_tables(spark):
+    folder = data_dir("odd")
+    found = jobs.catalog_new_report_column(spark, folder)
+    assert found.columns[-2:] == ["fact_rows", "delivery_date"]
+    first, second = (found.where(f"delivery_date = '2024-03-0{d}'") for d in (1, 2))
+    assert first.where("fact_rows is not null").isEmpty() and second.where("fact_rows is null").isEmpty()
+    report = jobs.city_report(spark, folder).collect()
+    assert_same_rows(first.drop("fact_rows", "delivery_date").collect(), report)
+    assert_same_rows(second.drop("fact_rows", "delivery_date").collect(), report)
+
+
+def test_rows_with_a_nan_id_are_dropped(spark):
+    from claimlens.operators.cleaning import drop_missing
+
+    df = spark.createDataFrame([(1.0, "a"), (float("nan"), "b"), (None, "c"), (2.0, None)], "id double, drug string")
+    assert [r.drug for r in drop_missing(df, ["id", "drug"]).collect()] == ["a"]

@@ -82,7 +82,7 @@ def brute_force_parse(rows):
         for no, line in lines:
             if no == 1:
                 text = line[:-1] if line.endswith("\r") else line
-                header = _split(text.lstrip("﻿") if text.startswith("﻿") else text)
+                header = _split(text.lstrip("\ufeff") if text.startswith("\ufeff") else text)
         for no, line in lines:
             if no == 1:
                 continue
@@ -117,7 +117,7 @@ def test_csv_ingest_and_quarantine_equal_brute_force(spark, scale):
 
 def test_csv_parsing_edge_lines(spark):
     # Invented lines: quoting, a BOM header with CR endings, reordered and extra columns.
-    header = "﻿drug_name,npi,total_drug_cost,extra,nppes_provider_city\r"
+    header = "\ufeffdrug_name,npi,total_drug_cost,extra,nppes_provider_city\r"
     rows = [
         ("f1", 1, header),
         ("f1", 2, '"A ""X""",12,-3.50,,"SAN, JOSE"\r'),
