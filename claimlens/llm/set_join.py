@@ -50,6 +50,8 @@ SLICE_BYTES = 4 << 20
 CELLS = 1 << 20
 #: Elements of one block of a family.
 BLOCK_ELEMENTS = 1_000_000
+#: Lists of chosen sets travel to all tasks up to this many rows (some 160 MB there); longer ones are joined by shuffles.
+BROADCAST_ROWS = 2_000_000
 
 _FIRST = -(2**63)
 _SETS = "order_id bigint, tag bigint, digest_a bigint, digest_b bigint, size bigint, own array<bigint>, next array<bigint>"
@@ -209,6 +211,12 @@ def _blocks(groups: DataFrame) -> DataFrame:
     return groups.groupBy("group").agg((F.floor(F.sum("size") / BLOCK_ELEMENTS) + 1).cast("int").alias("n"))
 
 
+def _chosen(rows: DataFrame) -> DataFrame:
+    """``rows``, stored, and marked for broadcast if there are few enough."""
+    rows = saved(rows, "chosen-sets")
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
 def linked_documents(docs: DataFrame, percent: int = PERCENT, words: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` (the least ``doc_id`` of the component) of each row of ``docs``."""
     texts = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_FIRST)).alias("order_id"), F.xxhash64("text").alias("tag"), "text")
@@ -249,11 +257,12 @@ def linked_documents(docs: DataFrame, percent: int = PERCENT, words: int = SHING
     )
     # Two sets share at most their common indexed elements and all of the longer rest.
     lists = signed.select(F.col("row").alias("node"), "own", "next")
-    first = lists.join(saved(rivals.select(F.col("group").alias("node")).distinct(), "first-sets"), "node")
+    first = lists.join(_chosen(rivals.select(F.col("group").alias("node")).distinct()), "node")
+    second = lists.join(_chosen(rivals.select("node").distinct()), "node")
     common = F.size(F.array_intersect("indexed", "group_own"))
     rest = F.greatest(F.col("size") - F.size("indexed"), F.col("group_size") - F.size("group_own"))
     stars = saved(
-        lists.join(rivals, "node").withColumn("indexed", F.when(F.col("native"), F.col("own")).otherwise(F.col("next"))).drop("own", "next")
+        second.join(rivals, "node").withColumn("indexed", F.when(F.col("native"), F.col("own")).otherwise(F.col("next"))).drop("own", "next")
         .join(first.select(F.col("node").alias("group"), F.col("own").alias("group_own")), "group")
         .where((100 + percent) * (common + rest) >= percent * (F.col("size") + F.col("group_size")))
         .select("group", "node", "size"),
@@ -262,7 +271,7 @@ def linked_documents(docs: DataFrame, percent: int = PERCENT, words: int = SHING
 
     def elements(chosen: DataFrame) -> DataFrame:
         """The whole sets of the chosen nodes."""
-        where = saved(signed.select("order_id", "tag", F.col("row").alias("node")).join(chosen.distinct(), "node"), "chosen-sets")
+        where = _chosen(signed.select("order_id", "tag", F.col("row").alias("node")).join(chosen.distinct(), "node"))
         rows = texts.join(where, ["order_id", "tag"]).dropDuplicates(["order_id", "tag"])
         return saved(rows.select("node", "text").mapInArrow(_elements(words), "node bigint, elements binary"), "elements")
 

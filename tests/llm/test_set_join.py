@@ -55,6 +55,7 @@ def families(seed, groups=12, copies=9):
 @pytest.mark.parametrize("seed, block", [(1, 1_000_000), (2, 300)])
 def test_chains_of_drifting_copies(spark, corpus, seed, block, monkeypatch):
     monkeypatch.setattr(set_join, "BLOCK_ELEMENTS", block)
+    monkeypatch.setattr(set_join, "BROADCAST_ROWS", 0 if block < 1_000 else 1_000)
     rows = families(seed)
     found = sorted(tuple(r) for r in linked_documents(corpus(rows).repartition(4)).collect())
     assert found == brute_force(rows)
