@@ -45,11 +45,11 @@ from claimlens.llm.words import mix, ngram_hashes, text_buffer, text_slices, wit
 
 SHINGLE_WORDS = 4
 PERCENT = 85
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 #: Sequences are counted in this many cells. Sharing a cell only changes the order of the elements.
 CELLS = 1 << 20
 #: Elements of one block of a family.
-BLOCK_ELEMENTS = 1_000_000
+BLOCK_ELEMENTS = 500_000
 #: Lists of chosen sets travel to all tasks up to this many rows (some 160 MB there); longer ones are joined by shuffles.
 BROADCAST_ROWS = 2_000_000
 
