@@ -1,27 +1,28 @@
 """Removal of passages that repeat earlier text, word for word.
 
-The corpus is its own reference. It is split into reference blocks, and in each
-document the hashes of all windows of ``window`` words tell which ones the block
-holds at an earlier place. Runs of such windows are called factors here; unlike those of
-Lempel-Ziv parsing, they need not be copies of one contiguous passage. Which
-block can hold a window follows from the window's words alone (from the least
-hash among its ten-word sequences, its anchor), so a document is matched
-against every block although each of its phrases travels to one block only.
-Neighbouring windows mostly share an anchor and travel together. Windows that
-cross the boundary between two factors are looked up like any other, so the
-covered words are exactly those of all repeated windows.
+The corpus is its own reference, in the manner of relative Lempel-Ziv parsing. It is
+split into indexed blocks, and each document is factored against all of them: a factor is a
+passage of ``window`` words or more that an earlier place holds as a whole, and it goes on
+for as long as the earliest copy does. The index of a block finds the copy by a hash, and the words of
+both are compared before anything is removed. The next factor begins at the first window that leaves the
+copy, so it overlaps the last one and repeats across the boundary of two factors are found too. The covered words are
+exactly those of all repeated windows.
+
+Which block can hold a window follows from the window's words alone (from the least
+hash among its ten-word sequences, its anchor), so each phrase travels to one block
+only. Neighbouring windows mostly share an anchor and travel together, as text.
 
 Earlier means a smaller ``doc_id``, or an earlier start in the same document. Cases:
 
-* NULL text counts as empty; texts shorter than the window lose nothing.
+* NULL text counts as empty; texts shorter than the window lose nothing. Very long texts are read whole.
 * A NULL ``doc_id`` comes before all others. Rows that share a ``doc_id`` are
   ordered by a hash of their text; rows equal in both are one document, and each
   gets that document's result.
 * An empty table gives an empty result. Columns other than the id and the text are
   neither read nor returned, so their names cannot clash.
 
-Hot passages: each task first keeps one copy of the windows it sees, so a passage
-sends one copy for each slice of input instead of one for each document. Ten-word
+Hot passages: each task first removes the repeats inside its slice of input, so a passage
+sends one copy for each slice instead of one for each document. Ten-word
 sequences that begin or end very many different windows (a frequent line) would
 overfill a block; their windows are spread over all blocks by their own hash.
 """
@@ -33,19 +34,20 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.llm.tables import documents
-from claimlens.llm.words import ngram_hashes, text_buffer, text_slices, within_rows, word_bounds, word_hashes
+from claimlens.llm.words import ngram_hashes, spaced_words, text_buffer, text_slices, within_rows, word_bounds, word_hashes
 
 ANCHOR_WORDS = 10
 SLICE_BYTES = 4 << 20
-BLOCK_WINDOWS = 1_500_000
+BLOCK_WINDOWS = 500_000
 #: A task reports an anchor that holds at least this share of a slice's windows.
 FREQUENT_SHARE = 1 / 1024
 
-_PHRASES = "block int, ids binary, tags binary, starts binary, counts binary, prints binary"
+_PHRASES = "block int, ids binary, tags binary, starts binary, counts binary, words binary"
 _SPANS = "doc_id bigint, tag int, start int, length int"
 
 
@@ -59,21 +61,54 @@ def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(least[:count], least[width - size : width - size + count])
 
 
-def _windows(text: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """First word (in the slice) of each window, its hash, its anchor, and the rows' first words."""
+def repeated_windows(words: bytes, begin: np.ndarray, at: np.ndarray, prints: np.ndarray, place: np.ndarray, window: int) -> np.ndarray:
+    """Marks the windows that repeat an earlier one word for word.
+
+    Word ``i`` and the space after it are ``words[begin[i]:begin[i + 1]]``. The windows are given in the
+    order of the corpus: their first words ``at``, their hashes, and their places. Windows of one place are the same.
+    """
+    by_print = np.argsort(prints, kind="stable")
+    new = np.ones(len(prints), bool)
+    new[1:] = prints[by_print[1:]] != prints[by_print[:-1]]
+    source = np.empty(len(prints), np.int64)
+    source[by_print] = by_print[np.maximum.accumulate(np.where(new, np.arange(len(prints)), 0))]
+    repeated = place[source] != place
+    chosen = np.flatnonzero(repeated)
+    if not len(chosen):
+        return repeated
+    # A factor goes on while both the text and its earliest copy do.
+    target, copy = at[chosen], at[source[chosen]]
+    edge = np.ones(len(chosen), bool)
+    edge[1:] = (np.diff(chosen) != 1) | (np.diff(target) != 1) | (np.diff(copy) != 1)
+    first = np.flatnonzero(edge)
+    last = np.append(first[1:], len(chosen)) - 1
+    bounds = (begin[target[first]], begin[target[last] + window], begin[copy[first]], begin[copy[last] + window])
+    unequal = [n for n, (i, j, k, m) in enumerate(zip(*(x.tolist() for x in bounds), strict=True)) if words[i:j] != words[k:m]]
+    if unequal:
+        # Different windows have equal hashes: the words alone decide about all windows with these hashes.
+        factor = np.cumsum(edge) - 1
+        doubtful = np.flatnonzero(np.isin(prints, prints[chosen[np.isin(factor, unequal)]]))
+        earliest = {}
+        for n, i, j in zip(doubtful.tolist(), begin[at[doubtful]].tolist(), begin[at[doubtful] + window].tolist(), strict=True):
+            repeated[n] = earliest.setdefault(words[i:j], place[n]) != place[n]
+    return repeated
+
+
+def _anchored(text: pa.Array, window: int) -> tuple[np.ndarray, ...]:
+    """First word of each window in a slice, its hash, its anchor, the rows' first words, and the words with their starts."""
     buf, offsets = text_buffer(text)
     starts, ends, first = word_bounds(buf, offsets)
     hashes = word_hashes(buf, starts, ends)
     anchor_words = min(ANCHOR_WORDS, window)
     at = np.flatnonzero(within_rows(first, window))
     anchors = _sliding_min(ngram_hashes(hashes, anchor_words), window - anchor_words + 1)
-    return at, ngram_hashes(hashes, window)[at], anchors[at], first
+    return at, ngram_hashes(hashes, window)[at], anchors[at], first, *spaced_words(buf, starts, ends)
 
 
 def _frequent_anchors(window: int) -> Callable:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text", SLICE_BYTES):
-            _, _, anchors, _ = _windows(part.column(0), window)
+            anchors = _anchored(part.column(0), window)[2]
             values, counts = np.unique(anchors, return_counts=True)
             often = counts >= max(8, len(anchors) * FREQUENT_SHARE)
             yield pa.RecordBatch.from_arrays(
@@ -90,8 +125,8 @@ def _frequent_anchors(window: int) -> Callable:
 def _phrases(window: int, blocks: int, frequent: np.ndarray) -> Callable:
     """Windows of each slice, packed by reference block."""
 
-    def packed(block, ids, tags, starts, counts, prints=b""):
-        return [block, ids.tobytes(), tags.tobytes(), starts.astype(np.int32).tobytes(), counts.astype(np.int32).tobytes(), prints]
+    def packed(block, ids, tags, starts, counts, words=b""):
+        return [block, ids.tobytes(), tags.tobytes(), starts.astype(np.int32).tobytes(), counts.astype(np.int32).tobytes(), words]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text", SLICE_BYTES):
@@ -101,15 +136,12 @@ def _phrases(window: int, blocks: int, frequent: np.ndarray) -> Callable:
             new = np.ones(len(ids), bool)
             new[1:] = (ids[1:] != ids[:-1]) | (tags[1:] != tags[:-1])
             ids, tags = ids[new], tags[new]
-            at, prints, anchors, first = _windows(part.column(2).take(pa.array(order[new])), window)
+            at, prints, anchors, first, words, begins = _anchored(part.column(2).take(pa.array(order[new])), window)
             if not len(at):
                 continue
             if len(frequent):
                 anchors = np.where(np.isin(anchors, frequent), prints, anchors)
-            by_print = np.argsort(prints, kind="stable")
-            again = by_print[1:][prints[by_print[1:]] == prints[by_print[:-1]]]
-            known = np.zeros(len(at), bool)
-            known[again] = True
+            known = repeated_windows(words, begins, at, prints, at, window)
             row = np.searchsorted(first, at, side="right") - 1
             rows = []
 
@@ -131,59 +163,54 @@ def _phrases(window: int, blocks: int, frequent: np.ndarray) -> Callable:
             begin, counts, offset = runs(fresh, block)
             numbers, cuts = np.unique(block[offset], return_index=True)
             cuts = np.append(cuts, len(offset))
-            offset = np.append(offset, len(fresh))
-            sent = prints[fresh]
             for number, i, j in zip(numbers.tolist(), cuts[:-1], cuts[1:], strict=True):
                 b = begin[i:j]
-                rows.append(packed(number, ids[row[b]], tags[row[b]], at[b] - first[row[b]], counts[i:j], sent[offset[i] : offset[j]].tobytes()))
+                bounds = zip(begins[at[b]].tolist(), begins[at[b] + counts[i:j] + window - 1].tolist(), strict=True)
+                sent = b"".join([words[k:m] for k, m in bounds])
+                rows.append(packed(number, ids[row[b]], tags[row[b]], at[b] - first[row[b]], counts[i:j], sent))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), [pa.int32()] + [pa.binary()] * 5, strict=True)],
-                ["block", "ids", "tags", "starts", "counts", "prints"],
+                ["block", "ids", "tags", "starts", "counts", "words"],
             )
 
     return cut
 
 
-def _factors(table: pa.Table) -> pa.Table:
-    """Runs of windows that occur earlier in the block, and the repeats found within single slices."""
-    found = []
-    fresh = {k: [] for k in table.column_names}
-    for batch in table.to_batches():
-        for row in zip(*(batch.column(i).to_pylist() for i in range(batch.num_columns)), strict=True):
-            values = dict(zip(table.column_names, row, strict=True))
-            if values["prints"]:
-                for k, v in values.items():
-                    fresh[k].append(v)
-            else:
-                found.append([np.frombuffer(values[k], t) for k, t in (("ids", np.int64), ("tags", np.int32), ("starts", np.int32), ("counts", np.int32))])
-    if fresh["prints"]:
-        ids, tags, starts, counts, prints = (
-            np.frombuffer(b"".join(fresh[k]), t)
-            for k, t in (("ids", np.int64), ("tags", np.int32), ("starts", np.int32), ("counts", np.int32), ("prints", np.uint64))
-        )
-        del fresh
-        offset = np.cumsum(counts) - counts
-        order = np.lexsort((starts, tags, ids))
-        ids, tags, starts, counts, offset = ids[order], tags[order], starts[order], counts[order], offset[order]
-        phrase = np.repeat(np.arange(len(ids), dtype=np.int32), counts)
-        within = np.arange(len(phrase)) - np.repeat(np.cumsum(counts) - counts, counts)
-        prints = prints[offset[phrase] + within]
-        position = (starts[phrase] + within).astype(np.int32)
-        by_print = np.argsort(prints, kind="stable")
-        new = np.ones(len(prints), bool)
-        new[1:] = prints[by_print[1:]] != prints[by_print[:-1]]
-        earliest = by_print[np.maximum.accumulate(np.where(new, np.arange(len(prints)), 0))]
-        a, b = phrase[by_print], phrase[earliest]
-        later = (ids[a] != ids[b]) | (tags[a] != tags[b]) | (position[by_print] != position[earliest])
-        chosen = np.sort(by_print[later])
-        if len(chosen):
-            a = phrase[chosen]
-            edge = np.ones(len(chosen), bool)
-            edge[1:] = (np.diff(position[chosen]) != 1) | (np.diff(ids[a]) != 0) | (np.diff(tags[a]) != 0)
-            begin = np.flatnonzero(edge)
-            found.append([ids[a[begin]], tags[a[begin]], position[chosen[begin]], np.diff(np.append(begin, len(chosen))).astype(np.int32)])
-    columns = [np.concatenate(c) for c in zip(*found, strict=True)] if found else [np.zeros(0, t) for t in (np.int64, np.int32, np.int32, np.int32)]
-    return pa.table(columns, names=["doc_id", "tag", "start", "length"])
+def _runs(ids: np.ndarray, tags: np.ndarray, position: np.ndarray) -> list[np.ndarray]:
+    """Document, first window and length of each run of neighbouring windows."""
+    edge = np.ones(len(ids), bool)
+    edge[1:] = (np.diff(position) != 1) | (np.diff(ids) != 0) | (np.diff(tags) != 0)
+    begin = np.flatnonzero(edge)
+    return [ids[begin], tags[begin], position[begin], np.diff(np.append(begin, len(ids))).astype(np.int32)]
+
+
+def _spans(window: int) -> Callable:
+    def match(table: pa.Table) -> pa.Table:
+        """Spans of windows that occur earlier in the block, and those found within single slices."""
+        types = {"ids": np.int64, "tags": np.int32, "starts": np.int32, "counts": np.int32}
+        local = pc.equal(pc.binary_length(table.column("words")), 0)
+        read = lambda rows: [np.frombuffer(b"".join(rows.column(k).to_pylist()), t) for k, t in types.items()]
+        found = read(table.filter(local))
+        table = table.filter(pc.invert(local))
+        if table.num_rows:
+            ids, tags, starts, counts = read(table)
+            words = b"".join(table.column("words").to_pylist())
+            del table
+            buf = np.frombuffer(words, np.uint8)
+            begin, end, _ = word_bounds(buf, np.array([0, len(buf)]))
+            prints = ngram_hashes(word_hashes(buf, begin, end), window)
+            first = np.cumsum(counts + window - 1) - (counts + window - 1)
+            order = np.lexsort((starts, tags, ids))
+            ids, tags, starts, counts, first = ids[order], tags[order], starts[order], counts[order], first[order]
+            document = np.cumsum(np.append(0, (np.diff(ids) != 0) | (np.diff(tags) != 0)))
+            phrase = np.repeat(np.arange(len(ids), dtype=np.int32), counts)
+            within = np.arange(len(phrase)) - np.repeat(np.cumsum(counts) - counts, counts)
+            at, position = first[phrase] + within, (starts[phrase] + within).astype(np.int32)
+            again = repeated_windows(words, np.append(begin, len(buf)), at, prints[at], document[phrase] << 32 | position, window)
+            found = [np.concatenate(c) for c in zip(found, _runs(ids[phrase[again]], tags[phrase[again]], position[again]), strict=True)]
+        return pa.table(found, names=["doc_id", "tag", "start", "length"])
+
+    return match
 
 
 def _kept_text(window: int) -> Callable:
@@ -235,7 +262,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     blocks = max(1, -(-total // BLOCK_WINDOWS))
     spans = (
         texts.mapInArrow(_phrases(window, blocks, frequent), _PHRASES)
-        .groupBy("block").applyInArrow(_factors, _SPANS)
+        .groupBy("block").applyInArrow(_spans(window), _SPANS)
         .groupBy(F.col("doc_id").alias("span_id"), F.col("tag").alias("span_tag"))
         .agg(F.collect_list(F.struct("start", "length")).alias("spans"))
     )

@@ -83,6 +83,16 @@ def word_bounds(buf: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, ends, np.searchsorted(starts, offsets)
 
 
+def spaced_words(buf: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes, np.ndarray]:
+    """All words with one space after each, and where each begins in them (one more at the end)."""
+    begin = np.concatenate([[0], np.cumsum(ends - starts + 1)])
+    out = np.full(begin[-1], 32, np.uint8)
+    inside = np.ones(len(out), bool)
+    inside[begin[1:] - 1] = False
+    out[inside] = buf[~WHITE_SPACE[buf]]
+    return out.tobytes(), begin
+
+
 def word_hashes(buf: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each word's bytes, worked out block by block to bound memory."""
     out = np.empty(len(starts), np.uint64)

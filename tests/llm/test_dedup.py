@@ -4,12 +4,14 @@ import collections
 import hashlib
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from claimlens.llm import components, exact_dedup, near_dedup, passage_dedup
+from claimlens.llm.words import spaced_words, word_bounds
 from claimlens.session import work_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -63,6 +65,31 @@ def test_repeated_passages_with_repeated_rows_and_empty_table(corpus):
     assert passage_dedup.remove_repeated_passages(corpus([])).count() == 0
 
 
+@pytest.mark.parametrize("hashes", [1, 7, 2**40])
+def test_words_decide_about_windows_with_equal_hashes(hashes):
+    # Made-up words from a small vocabulary, with a copied passage, hashed into very few values.
+    rng = random.Random(hashes)
+    words = [rng.choice("ab") * rng.randrange(1, 3) for _ in range(300)]
+    words[200:260] = words[20:80]
+    window = 6
+    text, begin = spaced_words(*(lambda b: (b, *word_bounds(b, np.array([0, len(b)]))[:2]))(np.frombuffer("  ".join(words).encode(), np.uint8)))
+    at = np.arange(len(words) - window + 1)
+    keys = [tuple(words[i : i + window]) for i in at]
+    prints = np.array([zlib.crc32(repr(k).encode()) % hashes for k in keys], np.uint64)
+    got = passage_dedup.repeated_windows(text, begin, at, prints, at, window)
+    assert got.tolist() == [k in keys[:i] for i, k in enumerate(keys)]
+
+
+def test_long_words_of_regular_letters_are_no_repeats(corpus):
+    # Made-up words of 1,024 letters that follow the two halves of a known pattern.
+    a, b = "a", "b"
+    for _ in range(10):
+        a, b = a + b, b + a
+    rest = " ".join(f"w{i}" for i in range(19))
+    got = passage_dedup.remove_repeated_passages(corpus([(1, f"{a} {rest}"), (2, f"{b} {rest}")])).collect()
+    assert [r.n_removed for r in got] == [0, 0]
+
+
 def classes_by_brute_force(rows, threshold=0.8):
     sets = {}
     for i, text in rows:
