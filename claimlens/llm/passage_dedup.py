@@ -9,8 +9,8 @@ copy, so it overlaps the last one and repeats across the boundary of two factors
 exactly those of all repeated windows.
 
 Which block can hold a window follows from the window's words alone (from the least
-hash among its ten-word sequences, its anchor), so each phrase travels to one block
-only. Neighbouring windows mostly share an anchor and travel together, as text.
+hash among its six-word sequences, its anchor), so each phrase travels to one block
+only. Neighbouring windows mostly share an anchor and travel together, as compressed text.
 
 Earlier means a smaller ``doc_id``, or an earlier start in the same document. Cases:
 
@@ -22,7 +22,7 @@ Earlier means a smaller ``doc_id``, or an earlier start in the same document. Ca
   neither read nor returned, so their names cannot clash.
 
 Hot passages: each task first removes the repeats inside its slice of input, so a passage
-sends one copy for each slice instead of one for each document. Ten-word
+sends one copy for each slice instead of one for each document. Six-word
 sequences that begin or end very many different windows (a frequent line) would
 overfill a block; their windows are spread over all blocks by their own hash.
 """
@@ -41,13 +41,13 @@ from pyspark.sql import functions as F
 from claimlens.llm.tables import documents
 from claimlens.llm.words import ngram_hashes, spaced_words, text_buffer, text_slices, within_rows, word_bounds, word_hashes
 
-ANCHOR_WORDS = 10
+ANCHOR_WORDS = 6
 SLICE_BYTES = 4 << 20
 BLOCK_WINDOWS = 500_000
 #: A task reports an anchor that holds at least this share of a slice's windows.
 FREQUENT_SHARE = 1 / 1024
 
-_PHRASES = "block int, ids binary, tags binary, starts binary, counts binary, words binary"
+_PHRASES = "block int, ids binary, tags binary, starts binary, counts binary, words binary, size int"
 _SPANS = "doc_id bigint, tag int, start int, length int"
 
 
@@ -126,7 +126,7 @@ def _phrases(window: int, blocks: int, frequent: np.ndarray) -> Callable:
     """Windows of each slice, packed by reference block."""
 
     def packed(block, ids, tags, starts, counts, words=b""):
-        return [block, ids.tobytes(), tags.tobytes(), starts.astype(np.int32).tobytes(), counts.astype(np.int32).tobytes(), words]
+        return [block, ids.tobytes(), tags.tobytes(), starts.astype(np.int32).tobytes(), counts.astype(np.int32).tobytes(), words and pa.compress(words, "zstd", asbytes=True), len(words)]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text", SLICE_BYTES):
@@ -169,8 +169,8 @@ def _phrases(window: int, blocks: int, frequent: np.ndarray) -> Callable:
                 sent = b"".join([words[k:m] for k, m in bounds])
                 rows.append(packed(number, ids[row[b]], tags[row[b]], at[b] - first[row[b]], counts[i:j], sent))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), [pa.int32()] + [pa.binary()] * 5, strict=True)],
-                ["block", "ids", "tags", "starts", "counts", "words"],
+                [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), [pa.int32(), *[pa.binary()] * 5, pa.int32()], strict=True)],
+                ["block", "ids", "tags", "starts", "counts", "words", "size"],
             )
 
     return cut
@@ -188,13 +188,14 @@ def _spans(window: int) -> Callable:
     def match(table: pa.Table) -> pa.Table:
         """Spans of windows that occur earlier in the block, and those found within single slices."""
         types = {"ids": np.int64, "tags": np.int32, "starts": np.int32, "counts": np.int32}
-        local = pc.equal(pc.binary_length(table.column("words")), 0)
+        local = pc.equal(table.column("size"), 0)
         read = lambda rows: [np.frombuffer(b"".join(rows.column(k).to_pylist()), t) for k, t in types.items()]
         found = read(table.filter(local))
         table = table.filter(pc.invert(local))
         if table.num_rows:
             ids, tags, starts, counts = read(table)
-            words = b"".join(table.column("words").to_pylist())
+            packets = zip(table.column("words").to_pylist(), table.column("size").to_pylist(), strict=True)
+            words = b"".join([pa.decompress(packet, size, "zstd", asbytes=True) for packet, size in packets])
             del table
             buf = np.frombuffer(words, np.uint8)
             begin, end, _ = word_bounds(buf, np.array([0, len(buf)]))
