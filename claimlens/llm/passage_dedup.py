@@ -47,7 +47,9 @@ BLOCK_WINDOWS = 500_000
 #: A task reports an anchor that holds at least this share of a slice's windows.
 FREQUENT_SHARE = 1 / 1024
 
-_PHRASES = "block int, ids binary, tags binary, starts binary, counts binary, words binary, size int"
+#: Runs of windows of one block, column by column and compressed: document, first window and number of windows of each run, and their words.
+_TYPES = {"ids": np.int64, "tags": np.int32, "starts": np.int32, "counts": np.int32, "words": np.uint8}
+_PHRASES = "block int, runs int, size int, ids binary, tags binary, starts binary, counts binary, words binary"
 _SPANS = "doc_id bigint, tag int, start int, length int"
 
 
@@ -126,7 +128,9 @@ def _phrases(window: int, blocks: int, frequent: np.ndarray) -> Callable:
     """Windows of each slice, packed by reference block."""
 
     def packed(block, ids, tags, starts, counts, words=b""):
-        return [block, ids.tobytes(), tags.tobytes(), starts.astype(np.int32).tobytes(), counts.astype(np.int32).tobytes(), words and pa.compress(words, "zstd", asbytes=True), len(words)]
+        codec = pa.Codec("zstd", compression_level=3)
+        columns = [ids, tags, starts.astype(np.int32), counts.astype(np.int32), words]
+        return [block, len(ids), len(words), *(codec.compress(bytes(c), asbytes=True) for c in columns)]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text", SLICE_BYTES):
@@ -169,8 +173,8 @@ def _phrases(window: int, blocks: int, frequent: np.ndarray) -> Callable:
                 sent = b"".join([words[k:m] for k, m in bounds])
                 rows.append(packed(number, ids[row[b]], tags[row[b]], at[b] - first[row[b]], counts[i:j], sent))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), [pa.int32(), *[pa.binary()] * 5, pa.int32()], strict=True)],
-                ["block", "ids", "tags", "starts", "counts", "words", "size"],
+                [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), [pa.int32()] * 3 + [pa.binary()] * 5, strict=True)],
+                ["block", "runs", "size", *_TYPES],
             )
 
     return cut
@@ -184,20 +188,26 @@ def _runs(ids: np.ndarray, tags: np.ndarray, position: np.ndarray) -> list[np.nd
     return [ids[begin], tags[begin], position[begin], np.diff(np.append(begin, len(ids))).astype(np.int32)]
 
 
+def _unpacked(table: pa.Table) -> list[np.ndarray]:
+    """The columns of all packets, each joined into one array."""
+    runs, size = table.column("runs").to_pylist(), table.column("size").to_pylist()
+    out = []
+    for name, kind in _TYPES.items():
+        bytes_each = size if name == "words" else [n * np.dtype(kind).itemsize for n in runs]
+        packets = zip(table.column(name).to_pylist(), bytes_each, strict=True)
+        out.append(np.frombuffer(b"".join([pa.decompress(packet, n, "zstd", asbytes=True) for packet, n in packets]), kind))
+    return out
+
+
 def _spans(window: int) -> Callable:
     def match(table: pa.Table) -> pa.Table:
         """Spans of windows that occur earlier in the block, and those found within single slices."""
-        types = {"ids": np.int64, "tags": np.int32, "starts": np.int32, "counts": np.int32}
         local = pc.equal(table.column("size"), 0)
-        read = lambda rows: [np.frombuffer(b"".join(rows.column(k).to_pylist()), t) for k, t in types.items()]
-        found = read(table.filter(local))
+        found = _unpacked(table.filter(local))[:-1]
         table = table.filter(pc.invert(local))
         if table.num_rows:
-            ids, tags, starts, counts = read(table)
-            packets = zip(table.column("words").to_pylist(), table.column("size").to_pylist(), strict=True)
-            words = b"".join([pa.decompress(packet, size, "zstd", asbytes=True) for packet, size in packets])
-            del table
-            buf = np.frombuffer(words, np.uint8)
+            ids, tags, starts, counts, buf = _unpacked(table)
+            words = buf.tobytes()
             begin, end, _ = word_bounds(buf, np.array([0, len(buf)]))
             prints = ngram_hashes(word_hashes(buf, begin, end), window)
             first = np.cumsum(counts + window - 1) - (counts + window - 1)
