@@ -32,6 +32,7 @@ from claimlens.plans import (
     reports,
     resumable,
     statistics,
+    stored_facts,
     summaries,
 )
 from claimlens.session import join_path, work_dir
@@ -706,3 +707,21 @@ def county_access_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def prescriber_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per state and year, how many prescribers were kept, returned, joined and lost."""
     return access.prescriber_turnover(cleaning.clean_rows_without_imputation(_raw_claims(spark, data_dir), ["service_year"]))
+
+
+# --- stored clean facts --------------------------------------------------------
+
+def stored_prescriber_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prescriber summary from clean facts that were stored by prescriber."""
+    targets = delivery_targets(spark, "facts-by-prescriber")
+    outputs.ensure_database(spark, targets.database, targets.database_location)
+    table = targets.table("clean_facts")
+    stored_facts.store_by_prescriber(clean_facts(spark, data_dir), table)
+    return stored_facts.per_prescriber(spark, table, stored_facts.prescriber_summary)
+
+
+def stored_top_prescribers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top-prescriber report from clean facts that were stored by state and experience."""
+    path = work_dir(spark, "facts-by-state")
+    stored_facts.store_by_state_and_experience(clean_facts(spark, data_dir), path)
+    return reports.top_prescribers_by_state(spark.read.parquet(path))
