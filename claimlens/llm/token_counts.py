@@ -13,6 +13,7 @@ empty result. Columns other than the id and the text are not read.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -31,8 +32,12 @@ SLICE_BYTES = 4 << 20
 
 def frequent_lengths(docs: DataFrame, encoder: PieceEncoder) -> dict[str, int]:
     """Token counts of the most frequent words of all texts, each with one blank before it."""
-    words = docs.select(F.explode(F.split("text", " ")).alias("word")).where("word <> ''")
-    top = words.agg(F.expr(f"approx_top_k(word, {FREQUENT}, {TRACKED})").alias("top")).first().top or []
+    # Every input task makes a sketch of its own. They are merged in two levels, so that no task gets them all.
+    groups = math.isqrt(docs.rdd.getNumPartitions()) + 1
+    words = docs.select(F.pmod(F.spark_partition_id(), F.lit(groups)).alias("part"), F.explode(F.split("text", " ")).alias("word")).where("word <> ''")
+    sketches = words.groupBy("part").agg(F.expr(f"approx_top_k_accumulate(word, {TRACKED})").alias("sketch"))
+    merged = sketches.groupBy(F.lit(0).alias("all")).agg(F.expr(f"approx_top_k_combine(sketch, {TRACKED})").alias("sketch"))
+    top = [r for found in merged.select(F.expr(f"approx_top_k_estimate(sketch, {FREQUENT})").alias("top")).collect() for r in found.top]
     pieces = {" " + r[0] for r in top if r[0] is not None and len(PIECE.findall(" " + r[0])) == 1}
     return {piece: len(ids) for piece, ids in encoder.encode(pieces)}
 
