@@ -79,7 +79,8 @@ def exact_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256) -
     spark = docs.sparkSession
     record = work_dir(spark, "exact-dedup")
     deliver_digests(docs, record, 0, digest)
-    held = update_record(spark, record)
+    # Stored first, because Spark splits the copies of one text among tasks only if no aggregation feeds the join.
+    held = saved(update_record(spark, record), "held")
     feed = spark.read.parquet(join_path(record, "feed"))
     found = feed.join(held, "digest").select(
         "order_id", "digest", F.col("keeper.order_id").alias("keep_id"), "group_size", (F.col("row") == F.col("keeper.row")).alias("kept")
