@@ -124,3 +124,13 @@ def test_crowded_minhash_buckets_lose_no_pair(spark):
         {(r.c1, r.c2) for r in verify_pairs(minhash_candidates(classes, max_bucket=n), classes).collect()} for n in (10**6, 4)
     )
     assert len(whole) > 100 and whole <= bounded
+
+
+def test_minhash_candidates_leave_out_pairs_that_cannot_be_similar(spark):
+    """Pairs that meet in a bucket by chance are ruled out before they are stored, and no similar pair is lost."""
+    rng = random.Random(6)
+    sets = {p: {f"drug {int(300 * rng.random() ** 2)}" for _ in range(12)} for p in range(500)}
+    classes, _ = drug_set_classes(spark.createDataFrame([(p, d) for p, ds in sets.items() for d in ds], "presc_id long, drug_name string"))
+    found = {(r.c1, r.c2) for r in minhash_candidates(classes.localCheckpoint(), max_bucket=500).collect()}
+    similar = {(a, b) for a, b in itertools.combinations(sets, 2) if 2 * len(sets[a] & sets[b]) >= len(sets[a] | sets[b])}
+    assert similar <= found and len(found) < 1000
