@@ -24,6 +24,8 @@ from claimlens.sinks.journal import Journal
 # Small folders of one partition that are merged into one, and the size from which a folder's files are left alone.
 MERGE_AT = 8
 FULL_FILE_BYTES = 128 * 1024 * 1024
+# About what a value takes in a compressed file.
+BYTES_PER_VALUE = 2
 
 
 class BatchStore:
@@ -81,12 +83,19 @@ class BatchStore:
             found.append({"path": leaf, "key": leaf.partition("/")[2].partition("=")[2], "bytes": sum(parts), "files": len(parts)})
         return found
 
+    def _expected_sizes(self, df: DataFrame) -> dict[str, int]:
+        """Roughly the stored bytes of each partition of a new batch, so that a large one is written by several tasks."""
+        if not self.partition:
+            return {}
+        rows = df.groupBy(F.col(self.partition).cast("string").alias("key")).agg(F.count("*").alias("n")).where("key is not null").collect()
+        return {r.key: r.n * BYTES_PER_VALUE * len(self.schema) for r in rows}
+
     def add(self, df: DataFrame, batch_id: int) -> None:
         """Store micro-batch ``batch_id``; batches come in order, and one that is stored already is skipped."""
         number, version = self._current()
         if batch_id <= version["batch"]:
             return
-        folders = version["folders"] + self._write(df, {})
+        folders = version["folders"] + self._write(df, self._expected_sizes(df))
         small: dict[str, list[dict]] = {}
         for f in folders:
             if f["bytes"] < FULL_FILE_BYTES * max(1, f["files"]):
