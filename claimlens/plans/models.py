@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import itertools
 import math
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -164,22 +166,72 @@ def drug_shares(clean: DataFrame) -> DataFrame:
     return per.select("presc_id", "drug_name", share.cast("double").alias("x"))
 
 
-def _distant_seeds(x: DataFrame, norms: DataFrame, k: int, seed: int) -> DataFrame:
-    """k prescribers drawn one after another with a chance proportional to the squared distance to those before."""
-    near = norms.select("presc_id", "xn", F.col("xn").alias("d2"))
-    chosen: list[int] = []
+def _share_vectors(shares: DataFrame) -> tuple[DataFrame, int]:
+    """One row per prescriber with its drugs' numbers and shares side by side, and how many drugs there are."""
+    names = [r.drug_name for r in shares.select("drug_name").distinct().orderBy("drug_name").collect()]
+    numbers = shares.sparkSession.createDataFrame(list(enumerate(names)), "drug int, drug_name string")
+    entries = F.array_sort(F.collect_list(F.struct("drug", "x")))
+    vectors = shares.join(F.broadcast(numbers), on="drug_name").groupBy("presc_id").agg(entries.alias("e"))
+    return vectors.select("presc_id", F.col("e.drug").alias("drugs"), F.col("e.x").alias("shares")), len(names)
+
+
+def _nearest(batch: pa.RecordBatch, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each vector of ``batch``, the number of its nearest centroid (the least of equally near ones) and the squared distance."""
+    drugs, x = (batch.column(c).flatten().to_numpy() for c in ("drugs", "shares"))
+    lengths = batch.column("drugs").value_lengths().to_numpy()
+    starts = np.cumsum(lengths) - lengths
+    dots = np.add.reduceat(x[:, None] * centroids.T[drugs], starts, axis=0)
+    d2 = np.add.reduceat(x * x, starts)[:, None] + (centroids * centroids).sum(axis=1) - 2 * dots
+    best = d2.argmin(axis=1)
+    return best, np.maximum(d2[np.arange(len(best)), best], 0.0)
+
+
+def _assigned(vectors: DataFrame, centroids: np.ndarray) -> DataFrame:
+    """Each prescriber's nearest centroid and its squared distance ``d2``."""
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            best, d2 = _nearest(batch, centroids)
+            yield pa.RecordBatch.from_arrays([batch.column("presc_id"), pa.array(best, pa.int32()), pa.array(d2)], ["presc_id", "cluster", "d2"])
+
+    return vectors.mapInArrow(assign, "presc_id bigint, cluster int, d2 double")
+
+
+def _distant_seeds(vectors: DataFrame, drugs: int, k: int, seed: int) -> np.ndarray:
+    """The vectors of k prescribers drawn one after another with a chance proportional to the squared distance to those before."""
+    chosen: list[np.ndarray] = []
     while len(chosen) < k:
         u = (F.pmod(F.xxhash64(F.lit(seed + len(chosen)), "presc_id"), F.lit(2**52)) + 1) / F.lit(float(2**52 + 1))
-        row = near.where("d2 > 1e-12").orderBy(-F.log(u) / F.col("d2"), "presc_id").select("presc_id", "xn").first()
+        near = _assigned(vectors, np.array(chosen or [np.zeros(drugs)]))
+        row = near.where("d2 > 1e-12").orderBy(-F.log(u) / F.col("d2"), "presc_id").first()
         if row is None:
             break
-        chosen.append(row.presc_id)
-        own = x.where(F.col("presc_id") == row.presc_id).select("drug_name", F.col("x").alias("c"))
-        dots = x.join(own, on="drug_name", how="inner").groupBy("presc_id").agg(F.sum(F.col("x") * F.col("c")).alias("dot"))
-        distance = F.greatest(F.col("xn") + F.lit(row.xn) - 2 * F.coalesce("dot", F.lit(0.0)), F.lit(0.0))
-        nearest = distance if len(chosen) == 1 else F.least("d2", distance)
-        near = near.join(dots, on="presc_id", how="left").select("presc_id", "xn", nearest.alias("d2")).checkpoint(eager=True)
-    return x.sparkSession.createDataFrame(list(enumerate(chosen)), "cluster int, presc_id bigint")
+        own = vectors.where(F.col("presc_id") == row.presc_id).first()
+        chosen.append(np.zeros(drugs))
+        chosen[-1][own.drugs] = own.shares
+    return np.array(chosen or [np.zeros(drugs)])
+
+
+def _cluster_sums(vectors: DataFrame, centroids: np.ndarray, before: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, int, float]:
+    """Per cluster the summed vectors and their number, the prescribers that had another cluster ``before``, and the total squared distance."""
+    k, drugs = centroids.shape
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The last two places hold the number of changes and the total distance.
+        sums, sizes, rest = np.zeros(k * drugs), np.zeros(k), np.zeros(2)
+        for batch in filter(len, batches):
+            best, d2 = _nearest(batch, centroids)
+            places = np.repeat(best * drugs, batch.column("drugs").value_lengths().to_numpy()) + batch.column("drugs").flatten().to_numpy()
+            sums += np.bincount(places, batch.column("shares").flatten().to_numpy(), k * drugs)
+            sizes += np.bincount(best, minlength=k)
+            rest += [len(best) if before is None else (best != _nearest(batch, before)[0]).sum(), d2.sum()]
+        values = np.concatenate([sums, sizes, rest])
+        used = np.flatnonzero(values)
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(values[used])], ["place", "value"])
+
+    found = vectors.mapInArrow(add_up, "place bigint, value double").groupBy("place").agg(F.sum("value").alias("value")).toArrow()
+    values = np.zeros(k * drugs + k + 2)
+    values[found["place"].to_numpy()] = found["value"].to_numpy()
+    return values[:k * drugs].reshape(k, drugs), values[k * drugs:-2], int(values[-2]), float(values[-1])
 
 
 def prescriber_clusters(spark: SparkSession, clean: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
@@ -188,56 +240,23 @@ def prescriber_clusters(spark: SparkSession, clean: DataFrame, k: int = 8, seed:
     Each step lowers the total squared distance, so the steps end. The first centroids are
     prescribers that lie far apart.
 
-    Each iteration joins the sparse vectors with the k centroids on drug,
-    so squared distances need the dot products of shared drugs only: a
-    cluster sharing no drug with a prescriber is at ||x||^2 + ||c||^2, and
-    of those only the one with the smallest ||c|| can win. Assignments are
-    checkpointed every iteration to keep lineage short.
+    The vectors are stored once, one row per prescriber. Each step sends the k centroids to the
+    tasks, which find every prescriber's nearest one and add up the new centroids, so only those sums
+    (k times the number of drugs for each task) are shuffled, however many prescribers there are.
     """
     checkpoint_dir(spark)
-    x = drug_shares(clean).checkpoint(eager=True)
-    norms = x.groupBy("presc_id").agg(F.sum(F.col("x") * F.col("x")).alias("xn"))
-    norms = norms.checkpoint(eager=True)
-    seeded = _distant_seeds(x, norms, k, seed)
-    centroids = x.join(seeded, on="presc_id", how="inner").select("cluster", "drug_name", F.col("x").alias("c"))
-    assignment, total = None, math.inf
+    vectors, drugs = _share_vectors(drug_shares(clean).checkpoint(eager=True))
+    vectors = vectors.checkpoint(eager=True)
+    centroids, earlier, total = _distant_seeds(vectors, drugs, k, seed), None, math.inf
     for iterations in itertools.count(1):
-        centroids = centroids.checkpoint(eager=True)
-        cn = centroids.groupBy("cluster").agg(F.sum(F.col("c") * F.col("c")).alias("cn"))
-        dots = x.join(centroids, on="drug_name", how="inner").groupBy("presc_id", "cluster").agg(
-            F.sum(F.col("x") * F.col("c")).alias("dot")
-        )
-        smallest = cn.orderBy("cn", "cluster").first()
-        matched = dots.join(cn, on="cluster", how="inner").join(norms, on="presc_id", how="inner").select(
-            "presc_id", "cluster", (F.col("xn") + F.col("cn") - 2 * F.col("dot")).alias("d2")
-        )
-        unmatched = norms.select(
-            "presc_id", F.lit(smallest.cluster).alias("cluster"), (F.col("xn") + F.lit(smallest.cn)).alias("d2")
-        )
-        cand = matched.unionByName(unmatched).groupBy("presc_id").agg(
-            F.min_by(F.struct("d2", "cluster"), F.struct("d2", "cluster")).alias("__b")
-        )
-        new = cand.select("presc_id", F.col("__b.cluster").alias("cluster"),
-                          F.sqrt(F.greatest(F.col("__b.d2"), F.lit(0.0))).alias("distance")).checkpoint(eager=True)
-        changed = (
-            new.count() if assignment is None else
-            new.join(assignment.select("presc_id", F.col("cluster").alias("old")), on="presc_id", how="inner")
-            .where(F.col("cluster") != F.col("old")).count()
-        )
-        assignment = new
-        before, total = total, new.agg(F.sum(F.col("distance") * F.col("distance"))).first()[0] or 0.0
+        sums, sizes, changed, distance = _cluster_sums(vectors, centroids, earlier)
+        before, total = total, distance
         # Moves between equally near centroids do not lower the total; without this test they could go on forever.
         if changed == 0 or total >= before * (1 - 1e-12):
             break
-        sizes = assignment.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
-        moved = x.join(assignment.select("presc_id", "cluster"), on="presc_id", how="inner").groupBy(
-            "cluster", "drug_name"
-        ).agg(F.sum("x").alias("s")).join(sizes, on="cluster", how="inner").select(
-            "cluster", "drug_name", (F.col("s") / F.col("size")).alias("c")
-        )
-        kept_old = centroids.join(sizes.select("cluster"), on="cluster", how="left_anti")
-        centroids = moved.unionByName(kept_old)
-    return assignment.withColumn("iterations", F.lit(iterations))
+        earlier = centroids
+        centroids = np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], centroids)
+    return _assigned(vectors, centroids).select("presc_id", "cluster", F.sqrt("d2").alias("distance"), F.lit(iterations).alias("iterations"))
 
 
 # --- peer-relative anomaly scores -------------------------------------------------------------

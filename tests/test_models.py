@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from claimlens import jobs
@@ -97,3 +98,13 @@ def test_anomaly_score_by_hand(spark):
     for i in range(1, 6):
         z = (math.log(1 + i) - math.log(4)) / (models.MAD_SCALE * middle)
         assert math.isclose(got[i].anomaly_score, abs(z) / 2, rel_tol=1e-9)
+
+
+def test_a_cluster_step_returns_only_sums(spark):
+    """Two clusters and three drugs: a step gives the summed vectors, the sizes, the moves and the total distance."""
+    shares = spark.createDataFrame([(1, "A", 1.0), (2, "A", 0.5), (2, "B", 0.5), (3, "C", 1.0)], "presc_id long, drug_name string, x double")
+    vectors, drugs = models._share_vectors(shares)
+    first, second = np.array([[0.0, 1.0, 0.0], [0.0, 0.0, 1.0]]), np.array([[1.0, 0.0, 0.0], [0.0, 0.0, 1.0]])
+    sums, sizes, moved, distance = models._cluster_sums(vectors, second, first)
+    assert drugs == 3 and sums.tolist() == [[1.5, 0.5, 0.0], [0.0, 0.0, 1.0]] and sizes.tolist() == [2, 1]
+    assert (moved, distance) == (0, 0.5)
