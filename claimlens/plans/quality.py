@@ -79,10 +79,13 @@ FROM prescriber_claims GROUP BY years_of_exp
 def duplicate_claim_rows(raw_claims: DataFrame) -> DataFrame:
     """Distinct raw row contents that occur two or more times, with their number of copies.
 
-    Grouping treats NULL as equal to NULL and NaN as equal to NaN.
+    Grouping treats NULL as equal to NULL and NaN as equal to NaN. Few rows have copies, so rows
+    whose hash is unique are left out first; only the others are grouped by all their columns.
     """
+    hashed = raw_claims.withColumn("__hash", F.xxhash64(*RAW_CLAIM_COLUMNS))
+    repeated = hashed.groupBy("__hash").agg(F.count(F.lit(1)).alias("n")).where("n >= 2").select("__hash")
     return (
-        raw_claims.groupBy(*RAW_CLAIM_COLUMNS)
+        hashed.join(repeated, on="__hash", how="left_semi").groupBy(*RAW_CLAIM_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
     )

@@ -7,8 +7,10 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from claimlens import jobs
+from claimlens import jobs, schemas
+from claimlens.plans import quality
 from tests.conftest import data_dir
 
 SIMPLE = {"int64": "bigint", "int32": "int", "double": "double", "string": "string", "large_string": "string"}
@@ -77,3 +79,13 @@ def test_redelivery_keeps_first_arrival_and_least_file_on_ties(spark):
     out = {r.drug_name: (r.first_source_file, r.first_received_at.day, r.copies)
            for r in quality.dedup_redelivered_claims(spark.createDataFrame(rows, schemas.CLAIMS)).collect()}
     assert out == {"D": ("b.csv", 2, 3), "E": ("y.csv", 5, 2), "F": ("x.csv", 1, 2)}
+
+
+def test_rows_without_copies_are_not_grouped_by_all_columns(spark):
+    """Unique rows are left out by their hash before the grouping; NULL, NaN and signed zeros still count as equal."""
+    rows = [(1, None, float("nan")), (1, None, float("nan")), (2, "A", 0.0), (2, "A", -0.0), (3, "B", 1.0), (3, None, 1.0)]
+    made_up = spark.createDataFrame(rows, "npi long, drug_name string, total_drug_cost double")
+    raw = made_up.select(*(F.col(f.name) if f.name in made_up.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.CLAIMS.fields))
+    found = quality.duplicate_claim_rows(raw)
+    assert sorted((r.npi, r.copies) for r in found.collect()) == [(1, 2), (2, 2)]
+    assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
