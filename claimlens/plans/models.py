@@ -180,8 +180,10 @@ def _nearest(batch: pa.RecordBatch, centroids: np.ndarray) -> tuple[np.ndarray,
     drugs, x = (batch.column(c).flatten().to_numpy() for c in ("drugs", "shares"))
     lengths = batch.column("drugs").value_lengths().to_numpy()
     starts = np.cumsum(lengths) - lengths
-    dots = np.add.reduceat(x[:, None] * centroids.T[drugs], starts, axis=0)
-    d2 = np.add.reduceat(x * x, starts)[:, None] + (centroids * centroids).sum(axis=1) - 2 * dots
+    # All three sums run over equally long pieces, so a vector that equals its centroid is at distance 0 without a rounding error.
+    dots = np.column_stack([np.add.reduceat(x * c[drugs], starts) for c in centroids])
+    squares = np.array([np.add.reduceat(np.append(c[c != 0] ** 2, [] if c.any() else 0.0), [0])[0] for c in centroids])
+    d2 = np.add.reduceat(x * x, starts)[:, None] + squares - 2 * dots
     best = d2.argmin(axis=1)
     return best, np.maximum(d2[np.arange(len(best)), best], 0.0)
 
