@@ -9,7 +9,7 @@ import pytest
 
 from claimlens import jobs
 from claimlens.operators.fuzzy import close_matches
-from claimlens.operators.similarity import drug_set_classes, minhash_candidates, similar_prescribers, verify_pairs
+from claimlens.operators.similarity import drug_set_classes, minhash_candidates, prefix_candidates, similar_prescribers, verify_pairs
 from claimlens.plans import matching
 from tests.conftest import assert_same_rows, data_dir, duckdb_rows
 
@@ -134,3 +134,17 @@ def test_minhash_candidates_leave_out_pairs_that_cannot_be_similar(spark):
     found = {(r.c1, r.c2) for r in minhash_candidates(classes.localCheckpoint(), max_bucket=500).collect()}
     similar = {(a, b) for a, b in itertools.combinations(sets, 2) if 2 * len(sets[a] & sets[b]) >= len(sets[a] | sets[b])}
     assert similar <= found and len(found) < 1000
+
+
+@pytest.mark.parametrize("threshold", [0.2, 0.5, 0.8])
+def test_prefix_filter_finds_every_similar_pair_of_any_sizes(spark, threshold):
+    """Sets of 1 to 60 drugs, many of them parts of each other, so that partners lie in different size bands."""
+    rng = random.Random(7)
+    ranges = [(rng.randrange(4), rng.randint(4, 63)) for _ in range(250)]
+    sets = {p: frozenset(f"drug {d}" for d in range(low, high + 1)) for p, (low, high) in enumerate(ranges)}
+    classes, _ = drug_set_classes(spark.createDataFrame([(p, d) for p, ds in sets.items() for d in ds], "presc_id long, drug_name string"))
+    found = {(r.c1, r.c2) for r in verify_pairs(prefix_candidates(classes.localCheckpoint(), threshold), classes, threshold).collect()}
+    first = {ds: p for p, ds in reversed(sets.items())}
+    similar = {(a, b) for a, b in itertools.combinations(sorted(first.values()), 2)
+               if len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= threshold}
+    assert found == similar
