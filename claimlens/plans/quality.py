dedup_redelivered_claims: shuffle the claims once

Symptom: All columns of the claims were shuffled more than once, and a run over 0.11 GB used more than 0.756 GB of disk and was stopped.
Evidence: The file names were numbered and joined to the claims. The size of that small table is not known when the join is planned, so the claims were shuffled by file name first and by content afterwards: 94 MB over 0.01 GB.
Fix: One aggregation after the shuffle by content takes the least arrival time and file name together. The numbering, its extra scan and both joins are gone.
Effect: at 1 GB of input CPU 848 -> 653 s, shuffle 9.39 -> 4.78 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.14 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 453 -> 252 MB; at 6 GB of input CPU 3783 -> 2850 s, shuffle 56.38 -> 28.71 GB, spill 0.00 -> 0.00 GB, read 6.90 -> 6.85 GB, longest task 44 -> 19 s, peak JVM execution memory of a task 1344 -> 705 MB; with hot keys, at 1 GB of input CPU 745 -> 714 s, shuffle 9.35 -> 4.76 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.13 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 453 -> 252 MB.

@@ -100,38 +100,23 @@ GROUP BY ALL HAVING count(*) >= 2
 def dedup_redelivered_claims(raw_claims: DataFrame) -> DataFrame:
     """One row per content (all columns but file and arrival time), keeping the first arrival.
 
-    The earliest arrival wins, and among equal times the least file name.
-    Every aggregation buffer is fixed-width, so Spark hash-aggregates
-    instead of sorting 16-column keys:
-
-    1. each file name gets an order-preserving number (a distributed sort of
-       the distinct names, checkpointed so both joins see the same numbers);
-    2. per (content, received_at): the least file number and the row count;
-    3. per content: the earliest time, the file number at that time
-       (``min_by``; each time occurs once per content after step 2) and the
-       copies.
-
-    Rows are repartitioned by content once, which serves both aggregations.
-    """
-    from claimlens.session import checkpoint_dir
+    The earliest arrival wins, and among equal times the least file name. Rows without a file
+    name are left out, and so are contents that have no arrival time at all.
 
-    checkpoint_dir(raw_claims.sparkSession)
-    files = (
-        raw_claims.select("source_file").distinct().orderBy("source_file")
-        .withColumn("__file", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
-    numbered = raw_claims.join(files, on="source_file", how="inner")
-    per_time = numbered.repartition(*CONTENT_COLUMNS).groupBy(*CONTENT_COLUMNS, "received_at").agg(
-        F.min("__file").alias("__file"), F.count(F.lit(1)).alias("__n")
+    The claims are shuffled once, by content. Copies seldom lie in the same part of the input, so combining them before the shuffle would only cost a sort.
+    """
+    arrival = F.when(F.col("received_at").isNotNull(), F.struct("received_at", "source_file"))
+    per_content = (
+        raw_claims.where(F.col("source_file").isNotNull())
+        .repartition(*CONTENT_COLUMNS)
+        .groupBy(*CONTENT_COLUMNS)
+        .agg(F.min(arrival).alias("first"), F.count(F.lit(1)).alias("copies"))
+        .where(F.col("first").isNotNull())
     )
-    per_content = per_time.groupBy(*CONTENT_COLUMNS).agg(
-        F.min("received_at").alias("first_received_at"),
-        F.min_by("__file", "received_at").alias("__file"),
-        F.sum("__n").alias("copies"),
+    return per_content.select(
+        *CONTENT_COLUMNS, F.col("first.source_file").alias("first_source_file"),
+        F.col("first.received_at").alias("first_received_at"), "copies",
     )
-    named = per_content.join(files.withColumnRenamed("source_file", "first_source_file"), on="__file", how="inner")
-    return named.select(*CONTENT_COLUMNS, "first_source_file", "first_received_at", "copies")
 
 
 DEDUP_REDELIVERED_CLAIMS_SQL = f"""

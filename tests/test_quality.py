@@ -81,6 +81,21 @@ def test_redelivery_keeps_first_arrival_and_least_file_on_ties(spark):
     assert out == {"D": ("b.csv", 2, 3), "E": ("y.csv", 5, 2), "F": ("x.csv", 1, 2)}
 
 
+def test_redelivery_shuffles_the_claims_once(spark):
+    """Also with missing arrivals: rows without a file are left out, rows without a time only count as copies."""
+    import datetime as dt
+
+    day = dt.datetime(2024, 1, 2, tzinfo=dt.timezone.utc)
+    rows = [
+        ("A", "a.csv", None), ("A", "b.csv", day), ("A", None, day), ("B", "a.csv", None), ("C", None, day),
+        (None, "c.csv", day), (None, "b.csv", day), ("D", "", day), ("D", "a.csv", day),
+    ]
+    raw = spark.createDataFrame([{"drug_name": d, "source_file": f, "received_at": t} for d, f, t in rows], schemas.CLAIMS)
+    found = quality.dedup_redelivered_claims(raw)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert {(r.drug_name, r.first_source_file, r.copies) for r in found.collect()} == {("A", "b.csv", 2), (None, "b.csv", 2), ("D", "", 2)}
+
+
 def test_rows_without_copies_are_not_grouped_by_all_columns(spark):
     """Unique rows are left out by their hash before the grouping; NULL, NaN and signed zeros still count as equal."""
     rows = [(1, None, float("nan")), (1, None, float("nan")), (2, "A", 0.0), (2, "A", -0.0), (3, "B", 1.0), (3, None, 1.0)]
