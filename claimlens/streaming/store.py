@@ -28,6 +28,11 @@ FULL_FILE_BYTES = 128 * 1024 * 1024
 BYTES_PER_VALUE = 2
 
 
+def _estimated_bytes(df: DataFrame) -> int:
+    """The size by Spark's statistics: for a micro-batch of files, that of the files; very large if nothing is known."""
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 class BatchStore:
     """The batches under ``folder``, optionally partitioned by a column.
 
@@ -84,8 +89,12 @@ class BatchStore:
         return found
 
     def _expected_sizes(self, df: DataFrame) -> dict[str, int]:
-        """Roughly the stored bytes of each partition of a new batch, so that a large one is written by several tasks."""
-        if not self.partition:
+        """Roughly the stored bytes of each partition of a new batch, so that a large one is written by several tasks.
+
+        Counting the rows reads the batch once more, with all its columns, as Spark cannot prune those of a micro-batch.
+        If the whole batch is smaller than a full file, each partition gets one file without a count.
+        """
+        if not self.partition or _estimated_bytes(df) < FULL_FILE_BYTES:
             return {}
         rows = df.groupBy(F.col(self.partition).cast("string").alias("key")).agg(F.count("*").alias("n")).where("key is not null").collect()
         return {r.key: r.n * BYTES_PER_VALUE * len(self.schema) for r in rows}

@@ -60,6 +60,27 @@ def test_large_partitions_are_split_and_left_alone(spark, scratch, monkeypatch):
     assert found.fact_rows == 20_000 and found.data_files <= 10 + found.stored_bytes // 2_000
 
 
+@pytest.mark.parametrize("full, passes", [(stores.FULL_FILE_BYTES, 1), (100, 2)])
+def test_small_micro_batches_are_read_once(spark, scratch, monkeypatch, full, passes):
+    """Only a micro-batch that may fill a file is counted before it is written; NULL years and repeated rows are stored too."""
+    monkeypatch.setattr(stores, "FULL_FILE_BYTES", full)
+    made_up = [(2020, 1), (2020, 1), (None, 2), (2021, None), (None, None)]
+    spark.createDataFrame(made_up, SCHEMA).coalesce(1).write.parquet(f"{scratch}/in")
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def noted(value):
+        read.add(1)
+        return value
+
+    store = BatchStore(spark, f"{scratch}/out", SCHEMA, partition="year")
+    stream = spark.readStream.schema(SCHEMA).parquet(f"{scratch}/in").withColumn("total_claim_count", noted("total_claim_count"))
+    writer = stream.writeStream.foreachBatch(store.add).option("checkpointLocation", f"{scratch}/ckpt")
+    streams.run_to_end(writer.trigger(availableNow=True).start())
+    assert_same_rows(store.read().collect(), made_up)
+    assert read.value == passes * len(made_up)
+
+
 def test_partial_sums_shrink_in_merges(spark, scratch):
     combine = lambda df: df.groupBy("year").agg(F.sum("total_claim_count").cast("int").alias("total_claim_count"))
     store = BatchStore(spark, scratch, SCHEMA, combine=combine)
