@@ -6,6 +6,7 @@ import itertools
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from claimlens import jobs
 from claimlens.operators.fuzzy import close_matches
@@ -148,3 +149,21 @@ def test_prefix_filter_finds_every_similar_pair_of_any_sizes(spark, threshold):
     similar = {(a, b) for a, b in itertools.combinations(sorted(first.values()), 2)
                if len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= threshold}
     assert found == similar
+
+
+def test_classes_and_membership_come_from_one_read(spark):
+    """A missing id is a prescriber too, and prescribers without any named drug share the empty set."""
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def noted(drug):
+        read.add(1)
+        return drug
+
+    made_up = [(1, "A"), (1, "B"), (2, "B"), (3, "B"), (3, "A"), (4, "C"), (5, None), (6, None), (6, None), (None, "C"), (None, "D"), (7, "A"), (7, None)]
+    tokens = spark.createDataFrame(made_up, "presc_id long, drug_name string").withColumn("drug_name", noted("drug_name"))
+    classes, membership = drug_set_classes(tokens)
+    found = {r.class_id: (r.size, r.members, r.drugs) for r in classes.collect()}
+    assert found == {1: (2, 2, ["A", "B"]), 2: (1, 1, ["B"]), 4: (1, 1, ["C"]), 5: (0, 2, []), 7: (1, 1, ["A"]), None: (2, 1, ["C", "D"])}
+    assert {tuple(r) for r in membership.collect()} == {(1, 1), (3, 1), (2, 2), (4, 4), (5, 5), (6, 5), (7, 7), (None, None)}
+    assert read.value == len(made_up)
